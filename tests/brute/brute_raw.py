@@ -1,0 +1,36 @@
+import json, math, sys, duckdb, datetime as dt, collections
+def nan_const(c): return float(c)
+def parse_rt(s):
+    if s is None: return None
+    try:
+        t = dt.datetime.fromisoformat(s)
+    except Exception: return None
+    if t.tzinfo: t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return t
+def rows(D):
+    con = duckdb.connect()
+    raw = set(con.execute(f"select run_status, run_id, run_validation from '{D}/validation_raw.parquet'").fetchall())
+    out = []
+    for st, rid, rv in raw:
+        r = json.loads(rid); doc = json.loads(rv)
+        out.append((st, rid, rv, r.get('run_name'), parse_rt(r.get('run_time')), doc))
+    return out
+def dumps(v): return json.dumps(v, separators=(',', ':'), sort_keys=True, allow_nan=True)
+def flat(run):
+    st, rid, rv, name, rt, doc = run
+    out = []
+    for it in doc if isinstance(doc, list) else []:
+        if not isinstance(it, dict): continue
+        res = it.get('results')
+        if not isinstance(res, list): continue
+        rti = parse_rt(((it.get('meta') or {}).get('run_id') or {}).get('run_time'))
+        for r in res:
+            ec = r.get('expectation_config') if isinstance(r, dict) else None
+            et = ec.get('expectation_type') if isinstance(ec, dict) else None
+            kw = ec.get('kwargs') if isinstance(ec, dict) else None
+            cfg = dumps({k: v for k, v in kw.items() if k != 'batch_id'}) if isinstance(kw, dict) else '{}'
+            res_ = r.get('result') if isinstance(r, dict) else None
+            ov = dumps(res_['observed_value']) if isinstance(res_, dict) and 'observed_value' in res_ and res_['observed_value'] is not None else 'null'
+            succ = r.get('success') if isinstance(r, dict) else None
+            out.append((name, et, rti, cfg, ov, bool(succ) if succ is not None else False))
+    return out

@@ -1,0 +1,45 @@
+import json, math, sys, duckdb, itertools
+D = sys.argv[1]
+con = duckdb.connect()
+NL = {'nan','none','null',''}
+def norm(s): return s.lower().strip()
+def equiv(a,b):
+    a,b = norm(a), norm(b); return a==b or (a in NL and b in NL)
+def render_json(v, present=True):
+    if not present or v is None: return 'None'
+    if isinstance(v, str): return v
+    return json.dumps(v)
+def render_rep(v):
+    if v is None: return 'None'
+    if isinstance(v, bool): return 'true' if v else 'false'
+    if isinstance(v, float): return repr(v) if not math.isnan(v) else 'NaN'
+    return str(v)
+def get(d, path):
+    cur = d
+    for p in path.split('.'):
+        if not isinstance(cur, dict) or p not in cur: return None, False
+        cur = cur[p]
+    return cur, True
+def strict(doc):
+    try:
+        return json.loads(doc, parse_constant=lambda c: (_ for _ in ()).throw(ValueError()), object_pairs_hook=lambda kv: (len(set(k for k,_ in kv))==len(kv) or (_ for _ in ()).throw(ValueError())) and dict(kv))
+    except Exception: return None
+def reconcile(coll, docs_t, rep_t):
+    pairs = sorted(set(con.execute(f"select source_column, target_column from '{D}/column_mappings.parquet' where collection_name='{coll}' and source_column is not null and target_column is not null").fetchall()))
+    docs = con.execute(f"select doc_key, doc from '{D}/{docs_t}.parquet' where collection='{coll}'").fetchall()
+    cols = [t for _,t in pairs]
+    rep = con.execute(f"select object_id, {', '.join(cols)} from '{D}/{rep_t}.parquet'").fetchall()
+    by = {}
+    for r in rep: by.setdefault(r[0], []).append(r)
+    out = set()
+    for k, doc in docs:
+        d = strict(doc)
+        if not isinstance(d, dict): continue
+        for r in by.get(k, []):
+            for i,(s,t) in enumerate(pairs):
+                v, pres = get(d, s)
+                vs = render_json(v, pres); vt = render_rep(r[1+i])
+                if not equiv(vs, vt): out.add((k, vs, vt, t))
+    return out
+if __name__ == "__main__":
+    r = reconcile('vouchers','source_docs','voucher_replica'); print(len(r))
