@@ -67,8 +67,9 @@ def render_value(c: Column, dtype: T.DataType, null_text: str | None = "None") -
 
 
 # A chunk of compact JSON up to the next structural comma or colon; string
-# literals are consumed whole so separators inside them are kept.
-_JSON_SEPARATOR = r'((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+)([,:])'
+# literals are consumed whole so separators inside them are kept, and \G
+# makes each chunk start where the previous one ended.
+_JSON_SEPARATOR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+)([,:])'
 
 
 def spaced_json(compact: Column) -> Column:

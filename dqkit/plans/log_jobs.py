@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import difflog as D
-from dqkit.sources.sinks import location, overwrite_partitions, read_current, replace_table
+from dqkit.sources.sinks import append_once, location, read_current, replace_table
 from dqkit.sources.tables import read_table
 
 LOG_TABLE = "diff_log"
@@ -80,10 +80,11 @@ SELECT 'taxonomies' AS source, EXISTS (
 def evaluate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of the 2024-06-02 evaluation, written to the outbox and returned."""
     alerts = D.evaluate_alerts(log(spark, tables_dir), ALERT_START, ALERT_END, LOG_TABLE)
-    outbox = location(spark, "alert_outbox")
+    outbox = location(spark, "alert_outbox", tables_dir)
     tag = ALERT_END.strftime("%Y%m%dT%H%M%S")
-    overwrite_partitions(alerts.withColumn("evaluation", F.lit(tag)), outbox, ["evaluation"])
-    return spark.read.parquet(outbox).filter(F.col("evaluation") == tag).drop("evaluation")
+    append_once(alerts.withColumn("evaluation", F.lit(tag)), outbox, {"evaluation": tag}, ["evaluation"])
+    schema = "source string, difference_count bigint, subject string, message string, evaluation string"
+    return spark.read.schema(schema).parquet(outbox).filter(F.col("evaluation") == tag).drop("evaluation")
 
 
 EVALUATE_ALERTS_SQL = """
@@ -159,7 +160,7 @@ FROM r LEFT JOIN kept k USING (source, timestamp_checked)
 
 def dedupe_difference_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the log without repeated rows, replacing the table atomically, partitioned by source."""
-    target = location(spark, "difference_log_deduplicated")
+    target = location(spark, "difference_log_deduplicated", tables_dir)
     replace_table(D.dedupe(log(spark, tables_dir)), target, ["source"])
     return read_current(spark, target).select(*log(spark, tables_dir).columns)
 

@@ -151,10 +151,10 @@ def register_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = flags.filter(F.col("null_field") | F.col("conflict")).select(
         *keys, F.when(F.col("null_field"), "null_field").otherwise("conflicting_target").alias("reason")
     )
-    target = location(spark, "column_mappings")
+    target = location(spark, "column_mappings", tables_dir)
     ensure_table(spark, target + "_empty", MAPPING_SCHEMA)
     replace_table(accepted, target)
-    replace_table(rejected, location(spark, "column_mapping_rejects"))
+    replace_table(rejected, location(spark, "column_mapping_rejects", tables_dir))
     return read_current(spark, target)
 
 

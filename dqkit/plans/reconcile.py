@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dqkit.operators import reconcile as R
 from dqkit.sources.documents import parse_documents, quarantine
-from dqkit.sources.sinks import overwrite_partitions
+from dqkit.sources.sinks import append, append_once, ensure_table
 
 RUN_SCHEMA = "source string, timestamp_checked timestamp_ntz, outcome string, differences bigint"
 
@@ -33,40 +33,61 @@ class Outcome:
     error: str | None = None
 
 
-def write_differences(diffs: DataFrame, log_path: str) -> int:
-    """Write stamped differences to the log in one write, replacing only their runs."""
-    return overwrite_partitions(
-        diffs.select(*R.DIFF_COLUMNS, run_tag(F.col("timestamp_checked")).alias("run")), log_path, ["source", "run"]
+LOG_SCHEMA = R.DIFF_SCHEMA + ", run string"
+
+
+def tag(checked_at: dt.datetime) -> str:
+    return checked_at.strftime("%Y%m%dT%H%M%S%f")
+
+
+def logged(spark: SparkSession, log_path: str, source: str, checked_at: dt.datetime) -> bool:
+    from dqkit.sources.sinks import exists, partition_path
+
+    return exists(spark, partition_path(log_path, {"source": source, "run": tag(checked_at)}))
+
+
+def write_differences(diffs: DataFrame, log_path: str, source: str, checked_at: dt.datetime) -> int | None:
+    """Append one run's stamped differences to the log in one write.
+
+    The log is partitioned by source and run; a run already logged is left
+    as it is (``None`` is returned) rather than appended twice.
+    """
+    ensure_table(diffs.sparkSession, log_path, LOG_SCHEMA, ["source", "run"])
+    return append_once(
+        diffs.select(*R.DIFF_COLUMNS, run_tag(F.col("timestamp_checked")).alias("run")),
+        log_path,
+        {"source": source, "run": tag(checked_at)},
+        ["source", "run"],
     )
 
 
 def read_differences(spark: SparkSession, log_path: str) -> DataFrame:
-    """The difference log with its six columns."""
-    return spark.read.parquet(log_path).select(*R.DIFF_COLUMNS)
+    """The difference log with its six columns (empty when nothing was logged yet)."""
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path).select(*R.DIFF_COLUMNS)
 
 
 def read_run(spark: SparkSession, log_path: str, source: str, checked_at: dt.datetime) -> DataFrame:
     """One run's rows; the filter prunes to that run's partition."""
-    tag = checked_at.strftime("%Y%m%dT%H%M%S%f")
     return (
-        spark.read.parquet(log_path)
-        .filter((F.col("source") == source) & (F.col("run") == tag))
+        spark.read.schema(LOG_SCHEMA)
+        .parquet(log_path)
+        .filter((F.col("source") == source) & (F.col("run") == tag(checked_at)))
         .select(*R.DIFF_COLUMNS)
     )
 
 
 def write_summaries(spark: SparkSession, outcomes: list[Outcome], checked_at: dt.datetime, runs_path: str) -> None:
     """One summary row per collection and run, clean runs included."""
-    rows = [(o.collection, checked_at, o.outcome, o.differences) for o in outcomes]
-    df = spark.createDataFrame(rows, RUN_SCHEMA)
-    overwrite_partitions(df.withColumn("run", run_tag(F.col("timestamp_checked"))), runs_path, ["source", "run"])
+    for o in outcomes:
+        df = spark.createDataFrame([(o.collection, checked_at, o.outcome, o.differences)], RUN_SCHEMA)
+        append_once(df.withColumn("run", F.lit(tag(checked_at))), runs_path, {"source": o.collection, "run": tag(checked_at)}, ["source", "run"])
 
 
 def write_quarantine(docs: DataFrame, collection: str, checked_at: dt.datetime, path: str) -> int:
     """Lines of the export that are not one JSON object, kept with their key for follow-up."""
     bad = quarantine(parse_documents(docs), ["doc_key", "collection", "exported_at"])
-    bad = bad.withColumn("source", F.lit(collection)).withColumn("run", F.lit(checked_at.strftime("%Y%m%dT%H%M%S%f")))
-    return overwrite_partitions(bad, path, ["source", "run"])
+    bad = bad.withColumn("source", F.lit(collection)).withColumn("run", F.lit(tag(checked_at)))
+    return append_once(bad, path, {"source": collection, "run": tag(checked_at)}, ["source", "run"])
 
 
 def reconcile_collection(
@@ -86,7 +107,9 @@ def reconcile_collection(
     diffs = R.stamp_run(R.differences(docs, replica, mappings, collection), collection, checked_at)
     if quarantine_path:
         write_quarantine(docs, collection, checked_at, quarantine_path)
-    n = write_differences(diffs, log_path)
+    n = write_differences(diffs, log_path, collection, checked_at)
+    if n is None:
+        n = read_run(docs.sparkSession, log_path, collection, checked_at).count()
     out = Outcome(collection, "clean" if n == 0 else "differences", n)
     write_summaries(docs.sparkSession, [out], checked_at, runs_path)
     return out
@@ -108,22 +131,26 @@ def reconcile_catalogue(
     """
     names = [r.collection_name for r in mappings.select("collection_name").distinct().collect() if r.collection_name is not None]
     outcomes: dict[str, Outcome] = {}
-    frames = []
+    frames: dict[str, DataFrame] = {}
     for name in sorted(names):
         if name not in catalogue:
             outcomes[name] = Outcome(name, "error", None, "no documents and replica for this collection")
             continue
         docs, replica = catalogue[name]
         try:
-            frames.append(R.stamp_run(R.differences(docs, replica, mappings, name), name, checked_at))
+            frames[name] = R.stamp_run(R.differences(docs, replica, mappings, name), name, checked_at)
             outcomes[name] = Outcome(name, "pending", None)
         except R.MappingError as e:
             outcomes[name] = Outcome(name, "error", None, str(e))
-    if frames:
-        allf = frames[0]
-        for f in frames[1:]:
+    # Runs already in the log keep their first result; the others go in one write.
+    new = [f for n, f in frames.items() if not logged(spark, log_path, n, checked_at)]
+    ensure_table(spark, log_path, LOG_SCHEMA, ["source", "run"])
+    if new:
+        allf = new[0]
+        for f in new[1:]:
             allf = allf.unionByName(f)
-        write_differences(allf, log_path)
+        append(allf.select(*R.DIFF_COLUMNS, run_tag(F.col("timestamp_checked")).alias("run")), log_path, ["source", "run"])
+    if any(o.outcome == "pending" for o in outcomes.values()):
         written = (
             read_differences(spark, log_path)
             .filter(F.col("timestamp_checked") == F.lit(checked_at).cast("timestamp_ntz"))

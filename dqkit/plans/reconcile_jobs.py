@@ -43,7 +43,7 @@ def mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _reconcile(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:
-    log = location(spark, "difference_log")
+    log = location(spark, "difference_log", tables_dir)
     P.reconcile_collection(
         documents(spark, tables_dir, collection),
         replica(spark, tables_dir, collection),
@@ -51,8 +51,8 @@ def _reconcile(spark: SparkSession, tables_dir: str, collection: str) -> DataFra
         collection,
         CHECKED_AT,
         log,
-        location(spark, "reconciliation_runs"),
-        location(spark, "document_quarantine"),
+        location(spark, "reconciliation_runs", tables_dir),
+        location(spark, "document_quarantine", tables_dir),
     )
     return P.read_run(spark, log, collection, CHECKED_AT)
 
@@ -75,8 +75,8 @@ def reconcile_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame
         mappings(spark, tables_dir),
         cat,
         CHECKED_AT,
-        location(spark, "difference_log"),
-        location(spark, "reconciliation_runs"),
+        location(spark, "difference_log", tables_dir),
+        location(spark, "reconciliation_runs", tables_dir),
     )
     return spark.createDataFrame(
         [(o.collection, o.outcome, o.differences) for o in outcomes],

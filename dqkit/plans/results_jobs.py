@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import results as RS
-from dqkit.sources.sinks import append, location
+from dqkit.sources.sinks import append_once, location
+
+log = logging.getLogger("dqkit")
 from dqkit.sources.tables import read_table
 
 
@@ -14,18 +18,18 @@ def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RS.parse_runs(read_table(spark, tables_dir, "validation_raw"))
 
 
-def _store_flat(spark: SparkSession, flat: DataFrame) -> DataFrame:
-    """Append flat rows to the flat report table in one write; returns what was written."""
-    path = location(spark, "validation_clean")
-    written = append(flat.select(*RS.FLAT_COLUMNS), path)
-    spark.conf.set("spark.dqkit.lastFlatRows", str(written))
+def _store_flat(spark: SparkSession, tables_dir: str, flat: DataFrame, job: str) -> DataFrame:
+    """Append flat rows to the flat report table in one write, once per job; logs the rows written."""
+    path = location(spark, "validation_clean", tables_dir)
+    written = append_once(flat.select(*RS.FLAT_COLUMNS).withColumn("job", F.lit(job)), path, {"job": job}, ["job"])
+    log.info("flat report rows written by %s: %s", job, "already present" if written is None else written)
     return flat
 
 
 def reprocess_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the latest stored run into flat report rows (and append them to the report)."""
     flat = RS.flatten(RS.latest_run(runs(spark, tables_dir))).select(*RS.FLAT_COLUMNS)
-    return _store_flat(spark, flat)
+    return _store_flat(spark, tables_dir, flat, "latest_run")
 
 
 def reprocess_first_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def reprocess_first_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flatten_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the whole stored history at once (and append it to the report)."""
     flat = RS.flatten(runs(spark, tables_dir)).select("run_name", *RS.FLAT_COLUMNS)
-    return _store_flat(spark, flat)
+    return _store_flat(spark, tables_dir, flat, "all_runs")
 
 
 def list_expectation_types(spark: SparkSession, tables_dir: str) -> DataFrame:

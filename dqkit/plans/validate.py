@@ -24,7 +24,7 @@ from dqkit.operators import results as RS
 from dqkit.operators.catalogue import CATALOGUE
 from dqkit.operators.checks import Result, RuleError, Suite
 from dqkit.operators.rules import normalize_rules
-from dqkit.sources.sinks import overwrite_partitions
+from dqkit.sources.sinks import append_once
 
 RESULT_SCHEMA = (
     "expectation string, column_name string, parameters string, success boolean, observed_value string, "
@@ -188,9 +188,9 @@ def validate_table(
         [(doc["success"], json.dumps(doc["meta"]["run_id"]), json.dumps([doc], allow_nan=True))], RAW_SCHEMA
     )
     if raw_path:
-        overwrite_partitions(raw.withColumn("run", F.lit(run_name)), raw_path, ["run"])
+        append_once(raw.withColumn("run", F.lit(run_name)), raw_path, {"run": run_name}, ["run"])
     if clean_path:
         flat = RS.flatten(RS.parse_runs(raw)).select(*RS.FLAT_COLUMNS)
-        overwrite_partitions(flat.withColumn("run", F.lit(run_name)), clean_path, ["run"])
+        append_once(flat.withColumn("run", F.lit(run_name)), clean_path, {"run": run_name}, ["run"])
     result_rows = spark.createDataFrame([o.row() for o in outcomes], RESULT_SCHEMA)
     return outcomes, result_rows

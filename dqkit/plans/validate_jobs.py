@@ -25,7 +25,7 @@ def rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    base = location(spark, f"validation/{TABLES[table]}")
+    base = location(spark, f"validation/{TABLES[table]}", tables_dir)
     _, rows = V.validate_table(
         read_table(spark, tables_dir, TABLES[table]), rules(spark, tables_dir), table, RUN_TIME, base + "_raw", base + "_clean"
     )
@@ -57,7 +57,7 @@ def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             out.append((name, counts[name], None, "error"))
             continue
         try:
-            base = location(spark, f"validation/{TABLES[name]}")
+            base = location(spark, f"validation/{TABLES[name]}", tables_dir)
             outcomes, _ = V.validate_table(read_table(spark, tables_dir, TABLES[name]), r, name, RUN_TIME, base + "_raw", base + "_clean")
             failed = sum(1 for o in outcomes if not o.result.success)
             out.append((name, counts[name], failed, "passed" if failed == 0 else "failed"))

@@ -39,27 +39,46 @@ def workspace(spark: SparkSession) -> str:
     return root
 
 
-def location(spark: SparkSession, name: str) -> str:
-    return workspace(spark).rstrip("/") + "/" + name
+def location(spark: SparkSession, name: str, tables_dir: str | None = None) -> str:
+    """A folder in the workspace; with ``tables_dir``, one kept apart for jobs over that input.
 
+    Jobs over different input folders (say, two copies of the tables) must
+    not share logs: a run already logged for one would be taken as done for
+    the other.
+    """
+    base = workspace(spark).rstrip("/")
+    if tables_dir is not None:
+        import hashlib
+
+        base += "/inputs/" + hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    return base + "/" + name
+
+
+# Characters Spark escapes in partition folder names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_partition_value(v: str) -> str:
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in v)
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> int:
-    """Write ``df`` replacing only the partitions it holds; returns the rows written.
 
-    A rerun of the same run rewrites its own partitions instead of appending
-    a second copy, so retries and replays are harmless. An empty frame writes
-    nothing.
+def partition_path(path: str, values: dict[str, str]) -> str:
+    return path.rstrip("/") + "".join(f"/{k}={escape_partition_value(str(v))}" for k, v in values.items())
+
+
+def append_once(df: DataFrame, path: str, values: dict[str, str], partition_by: list[str]) -> int | None:
+    """Append ``df`` as the partition ``values`` unless that partition already exists.
+
+    Returns the rows written, or ``None`` when the partition was already
+    there: a run is identified by its partition (for example source and check
+    time), so a retried run leaves the first result in place instead of
+    appending a copy, and nothing is ever overwritten or deleted. An empty
+    frame writes no files.
     """
-    obs = Observation(f"write_{uuid.uuid4().hex}")
-    (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(fmt)
-        .save(path)
-    )
-    return int(obs.get.get("rows", 0))
+    spark = df.sparkSession
+    if exists(spark, partition_path(path, values)):
+        return None
+    return append(df, path, partition_by)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:

@@ -10,9 +10,6 @@ its sinks.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +28,7 @@ TS = "timestamp_checked"
 
 def stream_home(spark: SparkSession, job: str, tables_dir: str) -> str:
     """Checkpoint and sink folder of one job over one input folder."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
-    return location(spark, f"streams/{job}/{tag}")
+    return location(spark, f"streams/{job}", tables_dir)
 
 
 def schema_of(spark: SparkSession, tables_dir: str, table: str):
