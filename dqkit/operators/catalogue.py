@@ -178,6 +178,14 @@ def java_regex(pattern) -> str:
         raise RuleError("a pattern must be text")
     out = pattern.replace("(?P<", "(?<")
     out = re.sub(r"\(\?P=(\w+)\)", r"\\k<\1>", out)
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    if sc is not None:
+        try:
+            sc._jvm.java.util.regex.Pattern.compile(out)
+        except Exception as e:
+            raise RuleError(f"pattern {pattern!r} does not compile: {str(e).splitlines()[0][:200]}") from None
     return out
 
 

@@ -179,3 +179,97 @@ def mapping_lint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_cols.select(
         "collection_name", "source_column", "target_column", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")
     ).distinct()
+
+
+_VOUCHER_COLUMNS = ["object_id", "code", "status", "amount", "currency", "merchant_id", "issued_at", "expires_at", "redeemed", "tags", "owner_email", "note", "loaded_at"]
+_TEXT_COLUMNS = {"object_id", "code", "status", "currency", "tags", "owner_email", "note"}
+# Outer white space as Python's str.strip() sees it, for the SQL statements.
+_WS = r"[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _strip_sql(c: str) -> str:
+    return "regexp_replace(" + c + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+
+def _as_text_sql(c: str) -> str:
+    if c == "amount":
+        return "CASE WHEN isnan(amount) THEN 'NaN' ELSE CAST(amount AS VARCHAR) END"
+    if c == "redeemed":
+        return "CASE WHEN redeemed THEN 'true' ELSE 'false' END"
+    return f"CAST({c} AS VARCHAR)"
+
+
+NULL_LIKE_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS sql_nulls, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND lower({_strip_sql(_as_text_sql(c))}) IN ('nan', 'none', 'null', '')) AS null_like_texts, "
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_strip_sql(c)} <> {c})" if c in _TEXT_COLUMNS else "0")
+    + " AS padded FROM voucher_replica"
+    for c in _VOUCHER_COLUMNS
+)
+
+REPLICA_FRESHNESS_SQL = """
+WITH l AS (SELECT merchant_id, epoch_us(loaded_at) / 1e6 - epoch_us(issued_at) / 1e6 AS lag FROM voucher_replica
+           WHERE loaded_at IS NOT NULL AND issued_at IS NOT NULL)
+SELECT merchant_id, count(*) AS rows, count(*) FILTER (WHERE lag > 604800) AS late_rows,
+       max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds FROM l GROUP BY merchant_id
+"""
+
+HEAVY_HITTER_MERCHANTS_SQL = """
+SELECT merchant_id, count(*) / (SELECT count(*) FROM voucher_replica) AS share FROM voucher_replica
+GROUP BY merchant_id HAVING count(*) / (SELECT count(*) FROM voucher_replica) >= 0.01
+"""
+
+UNEXPECTED_SUMMARY_SQL = r"""
+WITH v AS (SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM voucher_replica)
+SELECT 'object_id_not_null' AS check_name, count(*) AS element_count, count(*) FILTER (WHERE object_id IS NULL) AS missing_count,
+       count(*) FILTER (WHERE object_id IS NULL) AS unexpected_count,
+       100.0 * count(*) FILTER (WHERE object_id IS NULL) / nullif(count(*), 0) AS unexpected_percent FROM v
+UNION ALL SELECT 'status_in_set', count(*), count(*) FILTER (WHERE status IS NULL),
+       count(*) FILTER (WHERE status NOT IN ('active', 'redeemed', 'expired', 'cancelled', 'pending')),
+       100.0 * count(*) FILTER (WHERE status NOT IN ('active', 'redeemed', 'expired', 'cancelled', 'pending')) / nullif(count(status), 0) FROM v
+UNION ALL SELECT 'amount_between', count(*), count(*) FILTER (WHERE a IS NULL), count(*) FILTER (WHERE NOT (a BETWEEN 0 AND 20000)),
+       100.0 * count(*) FILTER (WHERE NOT (a BETWEEN 0 AND 20000)) / nullif(count(a), 0) FROM v
+UNION ALL SELECT 'email_regex', count(*), count(*) FILTER (WHERE owner_email IS NULL),
+       count(*) FILTER (WHERE NOT regexp_matches(owner_email, '^[^@\s]+@[^@\s]+\.[a-z]+$')),
+       100.0 * count(*) FILTER (WHERE NOT regexp_matches(owner_email, '^[^@\s]+@[^@\s]+\.[a-z]+$')) / nullif(count(owner_email), 0) FROM v
+"""
+
+UNEXPECTED_SAMPLES_SQL = """
+SELECT value, occurrences, rank FROM (
+  SELECT status AS value, count(*) AS occurrences, row_number() OVER (ORDER BY count(*) DESC, status ASC) AS rank
+  FROM voucher_replica WHERE status IS NOT NULL AND status NOT IN ('active', 'redeemed', 'expired', 'cancelled', 'pending')
+  GROUP BY status) WHERE rank <= 20
+"""
+
+MAPPING_LINT_SQL = """
+WITH m AS (SELECT collection_name, source_column, target_column, count(*) AS copies FROM column_mappings GROUP BY ALL),
+s AS (SELECT collection_name, target_column, count(DISTINCT source_column) AS n FROM column_mappings GROUP BY ALL),
+r AS (SELECT 'vouchers' AS c, column_name AS t FROM (DESCRIBE voucher_replica)
+      UNION ALL SELECT 'taxonomies', column_name FROM (DESCRIBE taxonomy_replica)),
+f AS (SELECT m.*, s.n, m.collection_name IN ('vouchers', 'taxonomies') AS known,
+             EXISTS (SELECT 1 FROM r WHERE r.c = m.collection_name AND r.t = m.target_column) AS has_target
+      FROM m LEFT JOIN s ON s.collection_name IS NOT DISTINCT FROM m.collection_name AND s.target_column IS NOT DISTINCT FROM m.target_column)
+SELECT collection_name, source_column, target_column, 'repeated_row' AS problem FROM f WHERE copies > 1
+UNION SELECT collection_name, source_column, target_column, 'no_replica' FROM f WHERE NOT coalesce(known, false)
+UNION SELECT collection_name, source_column, target_column, 'target_missing' FROM f WHERE coalesce(known, false) AND NOT has_target
+UNION SELECT collection_name, source_column, target_column, 'conflicting_target' FROM f WHERE n > 1
+UNION SELECT collection_name, source_column, target_column, 'null_field' FROM f
+  WHERE collection_name IS NULL OR source_column IS NULL OR target_column IS NULL
+"""
+
+TAXONOMY_DEPTH_CONSISTENCY_SQL = """
+WITH RECURSIVE n AS (
+  SELECT object_id, CASE WHEN parent_id IS NULL OR parent_id = 'None' THEN NULL ELSE parent_id END AS parent, level
+  FROM (SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY updated_at ASC NULLS LAST, name ASC NULLS LAST) AS rn
+        FROM taxonomy_replica WHERE object_id IS NOT NULL) WHERE rn = 1),
+e AS (SELECT n.object_id, CASE WHEN p.object_id IS NULL THEN NULL ELSE n.parent END AS parent, n.level, n.parent AS raw_parent,
+             n.parent IS NOT NULL AND p.object_id IS NULL AS dangling
+      FROM n LEFT JOIN (SELECT object_id FROM n) p ON p.object_id = n.parent),
+walk(object_id, cur, depth) AS (
+  SELECT object_id, object_id, 1 FROM e
+  UNION ALL SELECT w.object_id, e.parent, w.depth + 1 FROM walk w JOIN e ON e.object_id = w.cur
+  WHERE e.parent IS NOT NULL AND w.depth <= (SELECT count(*) FROM e)),
+ends AS (SELECT w.object_id, w.cur AS root_id, w.depth FROM walk w JOIN e ON e.object_id = w.cur WHERE e.parent IS NULL)
+SELECT e.object_id, ends.root_id, ends.depth, e.level, coalesce(ends.depth = e.level, false) AS consistent, e.dangling
+FROM e LEFT JOIN ends USING (object_id)
+"""

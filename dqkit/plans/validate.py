@@ -104,7 +104,7 @@ def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
     try:
         suite.run()
         shared_ok = True
-    except PySparkException:
+    except Exception:
         shared_ok = False
     for i, rule, kwargs in pending:
         finish = outcomes[i].result
@@ -115,8 +115,8 @@ def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
                 finish, _ = _bind(single, rule)
                 single.run(parallelism=1)
             outcomes[i].result = finish()
-        except (RuleError, ValueError, PySparkException) as e:
-            outcomes[i] = _error(rule, str(e).splitlines()[0] if str(e) else type(e).__name__)
+        except Exception as e:
+            outcomes[i] = _error(rule, str(e).splitlines()[0][:500] if str(e) else type(e).__name__)
     return [o for o in outcomes if o is not None]
 
 
