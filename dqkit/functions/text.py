@@ -95,10 +95,14 @@ def render_json_value(v: Column) -> Column:
     ``.0`` that writers always put on whole floats, and exponent forms use
     the writers' ``1e-05`` spelling.
     """
-    j = F.to_json(v)
+    return render_json_text(v, F.to_json(v))
+
+
+def render_json_text(v: Column, j: Column) -> Column:
+    """:func:`render_json_value` for a variant ``v`` whose compact JSON text ``j`` is already at hand."""
     kind = F.schema_of_variant(v)
     return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit("None"))
+        F.when(v.isNull() | (j == "null"), F.lit("None"))
         .when(j.startswith('"'), F.try_variant_get(v, "$", "string"))
         .when(j.startswith("[") | j.startswith("{"), spaced_json(j))
         .when(kind.startswith("DECIMAL") & ~j.contains("."), F.concat(j, F.lit(".0")))

@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqkit.functions.jsonpath import field, starts_object, strict_json
-from dqkit.functions.text import render_json_value
+from dqkit.functions.jsonpath import field, starts_object
+from dqkit.functions.text import render_json_text
 
 PARSED = "_parsed"
 
 
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """Add the parsed document (a variant) and whether the line is one complete JSON object."""
+    """Add the parsed document (a variant) and whether the line is one complete JSON object.
+
+    The parse is produced by a one-row generator so that it is computed once
+    per line: a filter on the result stays above the generator instead of
+    being pushed below it with the parse copied into its condition.
+    """
     text = F.col(doc_col)
-    v = strict_json(text)
-    return docs.withColumn(PARSED, v).withColumn(
-        "is_document", F.coalesce(v.isNotNull() & starts_object(text), F.lit(False))
+    member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    staged = docs.select("*", F.inline(F.array(F.struct(member.alias("_member")))))
+    # The element form is parsed only for lines the member form accepted.
+    ok = F.col("_member").isNotNull() & starts_object(text) & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return staged.select(
+        *docs.columns,
+        F.when(ok, F.try_variant_get(F.col("_member"), "$.k", "variant")).alias(PARSED),
+        F.coalesce(ok, F.lit(False)).alias("is_document"),
     )
 
 
@@ -33,7 +43,13 @@ def project_fields(parsed: DataFrame, paths: dict[str, str], keep: list[str]) ->
     never materialised, and an absent field is ``None`` rather than dropped.
     """
     v = F.col(PARSED)
-    return parsed.select(*keep, *[render_json_value(field(v, p)).alias(out) for out, p in paths.items()])
+    items = list(paths.items())
+    # Each field's variant and its JSON text are materialised once, in their
+    # own projections, before the rendering rules read them several times.
+    fields = parsed.select(*keep, *[field(v, p).alias(f"_v{i}") for i, (_, p) in enumerate(items)])
+    kept = fields.columns[: len(fields.columns) - len(items)]
+    texts = fields.select(*kept, *[F.col(f"_v{i}") for i in range(len(items))], *[F.to_json(F.col(f"_v{i}")).alias(f"_j{i}") for i in range(len(items))])
+    return texts.select(*kept, *[render_json_text(F.col(f"_v{i}"), F.col(f"_j{i}")).alias(out) for i, (out, _) in enumerate(items)])
 
 
 def quarantine(parsed: DataFrame, keep: list[str], doc_col: str = "doc") -> DataFrame:
