@@ -545,9 +545,10 @@ def _stdev(suite, col, args, opts):
 def _median(suite, col, args, opts):
     C._need_numeric(suite, col)
     test = C._numeric_between_test(args)
+    keys = C.rank_inputs(suite, col)
 
     def finish():
-        m = C.median_value(suite, col)
+        m = C.median_value(suite, col, keys)
         return Result(m is not None and test(m), observed=m, has_observed=True)
 
     return finish
@@ -563,8 +564,10 @@ def _quantiles(suite, col, args, opts):
     if len(qs) != len(ranges) or any(value_family(x) != "numeric" or not 0 <= x <= 1 for x in qs):
         raise RuleError("quantiles must be numbers in [0, 1], one range each")
 
+    keys = C.rank_inputs(suite, col)
+
     def finish():
-        _, vals = C.quantile_values(suite, col, qs)
+        vals = C.quantile_values(suite, col, qs, keys)
         out = [vals[x] for x in qs]
         ok = all(v is not None and C._in_range(v, r[0], r[1]) for v, r in zip(out, ranges))
         return Result(ok, observed={"quantiles": qs, "values": out}, has_observed=True)

@@ -264,20 +264,29 @@ def _bucket(c: Column, splits: list[float], lo: int, hi: int) -> Column:
     return F.when(c > F.lit(splits[mid]), _bucket(c, splits, mid + 1, hi)).otherwise(_bucket(c, splits, lo, mid))
 
 
-def exact_ranks(values: DataFrame, ranks: list[int], buckets: int = 256) -> dict[int, Any]:
+BUCKETS = 256
+
+
+def bucket_cuts(c: Column, buckets: int = BUCKETS) -> Column:
+    """An aggregate giving approximate quantile cut points of ``c``, for :func:`exact_ranks`."""
+    return F.percentile_approx(c.cast("double"), [i / buckets for i in range(1, buckets)], 10000)
+
+
+def exact_ranks(values: DataFrame, ranks: list[int], buckets: int = BUCKETS, cuts: list | None = None) -> dict[int, Any]:
     """Values at 0-based ranks of the sorted column ``v`` of ``values`` (no nulls), repeats kept.
 
     No global sort: value counts are grouped into range buckets cut at
-    approximate quantiles, the small table of bucket sizes locates each rank,
-    and only the buckets holding a wanted rank are ordered, each within its
-    own partition.
+    approximate quantiles (``cuts``, computed here unless a shared scan
+    already produced them with :func:`bucket_cuts`), the small table of bucket
+    sizes locates each rank, and only the buckets holding a wanted rank are
+    ordered, each within its own partition.
     """
     if not ranks:
         return {}
     vc = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    qs = [i / buckets for i in range(1, buckets)]
-    approx = values.agg(F.percentile_approx(F.col("v").cast("double"), qs, 10000).alias("s")).collect()[0]["s"]
-    splits = sorted(set(x for x in (approx or []) if x is not None and not math.isnan(x)))
+    if cuts is None:
+        cuts = values.agg(bucket_cuts(F.col("v"), buckets).alias("s")).collect()[0]["s"]
+    splits = sorted(set(x for x in (cuts or []) if x is not None and not math.isnan(x)))
     b = _bucket(F.col("v").cast("double"), splits, 0, len(splits)) if splits else F.lit(0)
     vb = vc.withColumn("b", b)
     sizes = sorted((r["b"], r["rows"]) for r in vb.groupBy("b").agg(F.sum("n").alias("rows")).collect())
@@ -307,25 +316,31 @@ def _round_half_even(x: float) -> int:
     return int(round(x))
 
 
-def quantile_values(suite: Suite, name: str, qs: list[float]) -> tuple[int, dict[float, Any]]:
+def rank_inputs(suite: Suite, name: str) -> tuple[int, int]:
+    """Register the non-null count and the bucket cuts of a column on the shared scan."""
     c = suite.col(name)
-    vals = suite.df.select(c.alias("v")).filter(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return 0, {x: None for x in qs}
+    return suite.agg(F.count(c)), suite.agg(bucket_cuts(c))
+
+
+def quantile_values(suite: Suite, name: str, qs: list[float], keys: tuple[int, int]) -> dict[float, Any]:
+    """Exact values at the rank ``round-half-even(q * (n - 1))`` of each quantile ``q``."""
+    n, cuts = suite.value(keys[0]), suite.value(keys[1])
+    if not n:
+        return {x: None for x in qs}
+    vals = suite.df.select(suite.col(name).alias("v")).filter(F.col("v").isNotNull())
     ranks = {x: _round_half_even(x * (n - 1)) for x in qs}
-    got = exact_ranks(vals, sorted(set(ranks.values())))
-    return n, {x: got.get(r) for x, r in ranks.items()}
+    got = exact_ranks(vals, sorted(set(ranks.values())), cuts=cuts)
+    return {x: got.get(r) for x, r in ranks.items()}
 
 
-def median_value(suite: Suite, name: str):
-    c = suite.col(name)
-    vals = suite.df.select(c.alias("v")).filter(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
+def median_value(suite: Suite, name: str, keys: tuple[int, int]):
+    """The middle value, or the mean of the two middle values."""
+    n, cuts = suite.value(keys[0]), suite.value(keys[1])
+    if not n:
         return None
+    vals = suite.df.select(suite.col(name).alias("v")).filter(F.col("v").isNotNull())
     lo, hi = (n - 1) // 2, n // 2
-    got = exact_ranks(vals, sorted({lo, hi}))
+    got = exact_ranks(vals, sorted({lo, hi}), cuts=cuts)
     a, b = got.get(lo), got.get(hi)
     if a is None or b is None:
         return None

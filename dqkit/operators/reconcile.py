@@ -62,10 +62,21 @@ def check_targets(replica: DataFrame, pairs: list[tuple[str, str]]) -> None:
         raise MappingError(f"replica lacks mapped columns {missing}")
 
 
-def document_rows(docs: DataFrame, pairs: list[tuple[str, str]], key: str = "doc_key") -> DataFrame:
-    """Parseable documents as ``object_id`` plus one rendered text column per pair (``_c0`` ...)."""
-    parsed = parse_documents(docs.select(key, "doc")).filter("is_document")
-    return project_fields(parsed, {f"_c{i}": s for i, (s, _) in enumerate(pairs)}, [F.col(key).alias("object_id")])
+def document_rows(docs: DataFrame, pairs: list[tuple[str, str]], key: str = "doc_key", keep: list[str] | None = None) -> DataFrame:
+    """Parseable documents as ``object_id`` plus one rendered text column per pair (``_c0`` ...).
+
+    With ``keep``, every line is returned (with ``is_document`` and the
+    ``keep`` columns), so one parse can serve both the comparison and the
+    quarantine of bad lines.
+    """
+    extra = keep or []
+    parsed = parse_documents(docs.select(key, "doc", *extra))
+    if keep is None:
+        parsed = parsed.filter("is_document")
+        cols = [F.col(key).alias("object_id")]
+    else:
+        cols = [F.col(key).alias("object_id"), "is_document", *extra, F.length("doc").alias("doc_length")]
+    return project_fields(parsed, {f"_c{i}": s for i, (s, _) in enumerate(pairs)}, cols)
 
 
 def replica_rows(replica: DataFrame, pairs: list[tuple[str, str]], key: str = "object_id") -> DataFrame:

@@ -19,7 +19,7 @@ from dqkit.operators.catalogue import CATALOGUE, distinct_within_row, matches_st
 from dqkit.operators.checks import Result, Suite
 from dqkit.functions.jsonpath import strict_json
 from dqkit.plans.validate import normalize_temporal
-from dqkit.sources.tables import read_table
+from dqkit.sources.tables import read_table, spread
 
 # Expected statuses and currencies of vouchers.
 STATUSES = ["active", "redeemed", "expired", "cancelled", "pending"]
@@ -27,7 +27,7 @@ CURRENCIES = ["UYU", "USD", "ARS", "BRL"]
 
 
 def voucher(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "voucher_replica")
+    return spread(read_table(spark, tables_dir, "voucher_replica"))
 
 
 def taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ VOUCHER_DOC_SCHEMA = {
 def check_json_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON text that must parse, and exported documents against a small schema."""
     v = Suite(voucher(spark, tables_dir))
-    docs = read_table(spark, tables_dir, "source_docs")
+    docs = spread(read_table(spark, tables_dir, "source_docs"))
     d = Suite(docs)
     dv = Suite(docs.filter(F.col("collection") == "vouchers"))
     res = run([
@@ -251,13 +251,15 @@ AMOUNT_QUANTILES = [(0.05, (0, 200)), (0.25, (100, 400)), (0.5, (150, 700)), (0.
 def check_median_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and quantiles of amounts, all located in one pass over value counts."""
     v = Suite(voucher(spark, tables_dir))
+    keys = C.rank_inputs(v, "amount")
+    v.run()
+    n, cuts = v.value(keys[0]), v.value(keys[1])
     vals = v.df.select(v.col("amount").alias("v")).filter(F.col("v").isNotNull())
-    n = vals.count()
     rows = []
     if n:
         ranks = {q: C._round_half_even(q * (n - 1)) for q, _ in AMOUNT_QUANTILES}
         mid = sorted({(n - 1) // 2, n // 2})
-        got = C.exact_ranks(vals, sorted(set(ranks.values()) | set(mid)))
+        got = C.exact_ranks(vals, sorted(set(ranks.values()) | set(mid)), cuts=cuts)
         median = sum(float(got[r]) for r in ((n - 1) // 2, n // 2)) / 2.0
         rows.append(("median", median, C._in_range(median, 100, 1000)))
         for q, (lo, hi) in AMOUNT_QUANTILES:

@@ -10,7 +10,7 @@ from dqkit.operators import profile as PR
 from dqkit.operators.aggregates import join_on_keys
 from dqkit.plans.reconcile_jobs import CATALOGUE as COLLECTIONS
 from dqkit.sources.sinks import ensure_table, location, read_current, replace_table
-from dqkit.sources.tables import read_table
+from dqkit.sources.tables import read_table, spread
 
 STATUSES = ["active", "redeemed", "expired", "cancelled", "pending"]
 # A well-formed holder address.
@@ -34,7 +34,7 @@ def null_like_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level fields of exported vouchers and their JSON types."""
-    docs = read_table(spark, tables_dir, "source_docs").filter(F.col("collection") == "vouchers")
+    docs = spread(read_table(spark, tables_dir, "source_docs").filter(F.col("collection") == "vouchers"))
     return PR.field_presence(docs)
 
 

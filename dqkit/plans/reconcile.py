@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +105,22 @@ def reconcile_collection(
 
     Mapping problems raise :class:`MappingError` before anything is written.
     """
-    diffs = R.stamp_run(R.differences(docs, replica, mappings, collection), collection, checked_at)
-    if quarantine_path:
-        write_quarantine(docs, collection, checked_at, quarantine_path)
-    n = write_differences(diffs, log_path, collection, checked_at)
+    pairs = R.mapped_pairs(mappings, collection)
+    target = R.replica_rows(replica, pairs)
+    # One parse of the export serves the quarantine and the comparison.
+    rendered = R.document_rows(docs, pairs, keep=["collection", "exported_at"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path:
+            bad = rendered.filter(~F.col("is_document")).select(
+                F.col("object_id").alias("doc_key"), "collection", "exported_at", "doc_length",
+                F.lit(collection).alias("source"), F.lit(tag(checked_at)).alias("run"),
+            )
+            append_once(bad, quarantine_path, {"source": collection, "run": tag(checked_at)}, ["source", "run"])
+        good = rendered.filter("is_document").select("object_id", *[f"_c{i}" for i in range(len(pairs))])
+        diffs = R.stamp_run(R.cell_differences(R.cell_pairs(good, target, pairs)), collection, checked_at)
+        n = write_differences(diffs, log_path, collection, checked_at)
+    finally:
+        rendered.unpersist()
     if n is None:
         n = read_run(docs.sparkSession, log_path, collection, checked_at).count()
     out = Outcome(collection, "clean" if n == 0 else "differences", n)

@@ -17,7 +17,7 @@ from dqkit.operators import reconcile as R
 from dqkit.plans import reconcile as P
 from dqkit.sources.documents import parse_documents
 from dqkit.sources.sinks import location
-from dqkit.sources.tables import read_table
+from dqkit.sources.tables import read_table, spread
 
 # The daily check time of the reconciliation these jobs replay.
 CHECKED_AT = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -31,11 +31,11 @@ CATALOGUE = {
 
 def documents(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:
     docs_table, _ = CATALOGUE[collection]
-    return read_table(spark, tables_dir, docs_table).filter(F.col("collection") == collection)
+    return spread(read_table(spark, tables_dir, docs_table).filter(F.col("collection") == collection))
 
 
 def replica(spark: SparkSession, tables_dir: str, collection: str) -> DataFrame:
-    return read_table(spark, tables_dir, CATALOGUE[collection][1])
+    return spread(read_table(spark, tables_dir, CATALOGUE[collection][1]))
 
 
 def mappings(spark: SparkSession, tables_dir: str) -> DataFrame:

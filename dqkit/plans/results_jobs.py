@@ -11,11 +11,11 @@ from dqkit.operators import results as RS
 from dqkit.sources.sinks import append_once, location
 
 log = logging.getLogger("dqkit")
-from dqkit.sources.tables import read_table
+from dqkit.sources.tables import read_table, spread
 
 
 def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.parse_runs(read_table(spark, tables_dir, "validation_raw"))
+    return RS.parse_runs(spread(read_table(spark, tables_dir, "validation_raw")))
 
 
 def _store_flat(spark: SparkSession, tables_dir: str, flat: DataFrame, job: str) -> DataFrame:
@@ -71,4 +71,4 @@ def rule_failure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_log_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of the stored runs: copies, strict JSON and missing parts."""
-    return RS.integrity(read_table(spark, tables_dir, "validation_raw"))
+    return RS.integrity(spread(read_table(spark, tables_dir, "validation_raw")))

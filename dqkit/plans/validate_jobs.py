@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dqkit.operators import rules as RU
 from dqkit.plans import validate as V
 from dqkit.sources.sinks import location
-from dqkit.sources.tables import DESCRIBE_SCHEMA, read_table
+from dqkit.sources.tables import DESCRIBE_SCHEMA, read_table, spread
 from dqkit.sources.tables import describe_columns as describe_table
 
 # The run time these validation runs are stamped with.
@@ -27,7 +27,7 @@ def rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _validate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     base = location(spark, f"validation/{TABLES[table]}", tables_dir)
     _, rows = V.validate_table(
-        read_table(spark, tables_dir, TABLES[table]), rules(spark, tables_dir), table, RUN_TIME, base + "_raw", base + "_clean"
+        spread(read_table(spark, tables_dir, TABLES[table])), rules(spark, tables_dir), table, RUN_TIME, base + "_raw", base + "_clean"
     )
     return rows
 
@@ -58,7 +58,7 @@ def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             continue
         try:
             base = location(spark, f"validation/{TABLES[name]}", tables_dir)
-            outcomes, _ = V.validate_table(read_table(spark, tables_dir, TABLES[name]), r, name, RUN_TIME, base + "_raw", base + "_clean")
+            outcomes, _ = V.validate_table(spread(read_table(spark, tables_dir, TABLES[name])), r, name, RUN_TIME, base + "_raw", base + "_clean")
             failed = sum(1 for o in outcomes if not o.result.success)
             out.append((name, counts[name], failed, "passed" if failed == 0 else "failed"))
         except Exception:

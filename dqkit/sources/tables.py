@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal the rows of a small or unsplittable input over all cores.
+
+    A Parquet file with one row group is read by a single task however many
+    cores there are, and CPU-heavy row work (JSON parsing, patterns) then runs
+    on one core. When the input has fewer partitions than the session's
+    parallelism its rows are dealt round-robin; a large input, already split
+    into many partitions, is left as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Read a table as a file stream.
 
