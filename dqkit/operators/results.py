@@ -62,19 +62,22 @@ def parse_runs(raw: DataFrame) -> DataFrame:
     run document as ``array<variant>``; null when it is not an array).
     """
     rid = strict_json(F.col("run_id"))
-    doc = tolerant_json(F.col("run_validation"))
-    return (
-        raw.select("run_status", "run_id", "run_validation")
-        .distinct()
-        .select(
-            "run_status",
-            "run_id",
-            "run_validation",
-            F.try_variant_get(rid, "$.run_name", "string").alias("run_name"),
-            utc_timestamp(F.try_variant_get(rid, "$.run_time", "string")).alias("run_time"),
-            strict_json(F.col("run_validation")).isNotNull().alias("strict_json"),
-            F.try_variant_get(doc, "$", "array<variant>").alias("items"),
-        )
+    text = F.col("run_validation")
+    # The strict parse is made once, behind a one-row generator, and reused
+    # for the validity flag; only documents it rejects are patched and parsed again.
+    staged = raw.select("run_status", "run_id", "run_validation").distinct().select(
+        "*", F.inline(F.array(F.struct(strict_json(text).alias("_strict"), rid.alias("_rid"))))
+    )
+    patched = F.regexp_replace(text, _NON_FINITE, "$1\"" + _NON_FINITE_MARK + "$2\"")
+    doc = F.coalesce(F.col("_strict"), strict_json(patched))
+    return staged.select(
+        "run_status",
+        "run_id",
+        "run_validation",
+        F.try_variant_get(F.col("_rid"), "$.run_name", "string").alias("run_name"),
+        utc_timestamp(F.try_variant_get(F.col("_rid"), "$.run_time", "string")).alias("run_time"),
+        F.col("_strict").isNotNull().alias("strict_json"),
+        F.try_variant_get(doc, "$", "array<variant>").alias("items"),
     )
 
 
