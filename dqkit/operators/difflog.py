@@ -53,8 +53,11 @@ def latest_difference_count(log: DataFrame) -> DataFrame:
 
 
 def has_new_differences(log: DataFrame, source: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """One row: whether the source logged any difference inside the window."""
-    hits = log.filter((F.col("source") == source) & in_window(start, end)).agg(F.count(F.lit(1)).alias("n"))
+    """One row: whether the source logged any difference inside the window.
+
+    Only existence matters, so each task stops at its first matching row.
+    """
+    hits = log.filter((F.col("source") == source) & in_window(start, end)).limit(1).agg(F.count(F.lit(1)).alias("n"))
     return hits.select(F.lit(source).alias("source"), (F.col("n") > 0).alias("has_new"))
 
 

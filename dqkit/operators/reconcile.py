@@ -188,6 +188,26 @@ def unmatched_keys(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+def key_near_misses(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
+    """Keys on one side only that would match a key of the other side after stripping and lower-casing.
+
+    The comparison joins on exact key text, so an upper-cased or padded copy
+    of an id shows up as one missing and one extra row. This pairs such keys:
+    only unmatched keys are normalised and joined, a small share of all keys.
+    """
+    p = key_presence(source_keys, target_keys).filter(F.col("object_id").isNotNull())
+    norm = normalized(F.col("object_id"))
+    src = p.filter(F.col("target_copies") == 0).select(F.col("object_id").alias("source_key"), norm.alias("k"))
+    tgt = p.filter(F.col("source_copies") == 0).select(F.col("object_id").alias("target_key"), norm.alias("k"))
+    pairs = src.join(tgt, "k")
+    issue = (
+        F.when((F.col("target_key") != F.col("source_key")) & (strip_outer(F.col("target_key")) == strip_outer(F.col("source_key"))), "padding")
+        .when(F.lower(F.col("target_key")) == F.lower(F.col("source_key")), "case")
+        .otherwise("case_and_padding")
+    )
+    return pairs.select("target_key", "source_key", issue.alias("issue"))
+
+
 def extract_fields(docs: DataFrame, mappings: DataFrame, collection: str) -> DataFrame:
     """Parseable documents as flat text rows: ``object_id`` from ``_id``, one column per mapped target."""
     pairs = mapped_pairs(mappings, collection)

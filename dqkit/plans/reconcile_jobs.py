@@ -96,6 +96,13 @@ def unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.unmatched_keys(src, tgt)
 
 
+def key_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched voucher ids that differ from an id of the other side only in case or padding."""
+    src = documents(spark, tables_dir, "vouchers").select(F.col("doc_key").alias("object_id"))
+    tgt = replica(spark, tables_dir, "vouchers").select("object_id")
+    return R.key_near_misses(src, tgt)
+
+
 def reconcile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row of a voucher reconciliation, clean or not."""
     docs = parse_documents(documents(spark, tables_dir, "vouchers")).filter("is_document")

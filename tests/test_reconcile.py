@@ -156,3 +156,22 @@ def test_catalogue_outcomes(spark):
     base = tempfile.mkdtemp(prefix="dqkit-catalogue-")
     out = P.reconcile_catalogue(spark, maps, {"c": (docs, replica), "d": (docs, replica)}, t0, base + "/log", base + "/runs")
     assert [(o.collection, o.outcome, o.differences) for o in out] == [("c", "clean", 0), ("d", "error", None), ("e", "error", None)]
+
+
+def test_key_near_misses(spark, tables):
+    from collections import Counter
+
+    src = Counter(r[0] for r in brute.table(tables, "source_docs", "doc_key", "collection = 'vouchers'") if r[0] is not None)
+    tgt = Counter(r[0] for r in brute.table(tables, "voucher_replica", "object_id") if r[0] is not None)
+    only_s = [k for k in src if k not in tgt]
+    only_t = [k for k in tgt if k not in src]
+    by_norm = {}
+    for k in only_s:
+        by_norm.setdefault(brute.norm(k), []).append(k)
+    expected = set()
+    for t in only_t:
+        for s in by_norm.get(brute.norm(t), []):
+            issue = "padding" if t.strip() == s.strip() else "case" if t.lower() == s.lower() else "case_and_padding"
+            expected.add((t, s, issue))
+    got = {tuple(r) for r in J.key_near_misses(spark, tables).collect()}
+    assert got == expected
