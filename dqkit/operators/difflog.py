@@ -52,6 +52,17 @@ def latest_difference_count(log: DataFrame) -> DataFrame:
     return latest.select("source", F.col(f"m.{TS}").alias("latest_checked"), F.col("m.size").alias("difference_count"))
 
 
+def latest_differences(log: DataFrame, source: str | None = None) -> DataFrame:
+    """The log rows of each source's latest run (of one source when given).
+
+    The latest run per source is a small aggregate, one row per source, so
+    it is broadcast into a semi-join with the log.
+    """
+    rows = log.filter(F.col("source").isNotNull() if source is None else F.col("source") == source)
+    latest = latest_check_time(rows).withColumnRenamed("latest_checked", TS)
+    return rows.join(F.broadcast(latest), ["source", TS], "left_semi")
+
+
 def has_new_differences(log: DataFrame, source: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """One row: whether the source logged any difference inside the window.
 

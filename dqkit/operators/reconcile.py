@@ -123,6 +123,16 @@ def cell_differences(pairs_df: DataFrame) -> DataFrame:
     )
 
 
+def union_differences(spark, *diffs: DataFrame) -> DataFrame:
+    """Stack difference frames by column name; no input gives an empty frame of the log's columns."""
+    if not diffs:
+        return spark.createDataFrame([], DIFF_SCHEMA)
+    out = diffs[0]
+    for d in diffs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
 def stamp_run(diffs: DataFrame, source: str, checked_at: dt.datetime) -> DataFrame:
     """Add the collection name and the one check time shared by the whole run."""
     return diffs.select(

@@ -30,6 +30,22 @@ def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     )
 
 
+def read_document_lines(spark, path: str, collection: str) -> DataFrame:
+    """A JSON Lines export (one document per line) as ``doc_key, collection, doc``.
+
+    The lines are read as text, so a line that does not parse is kept (and
+    later quarantined) instead of being dropped by a lenient reader; the key
+    is the document's ``_id`` as text when the line parses.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("doc"))
+    parsed = parse_documents(lines)
+    return parsed.select(
+        F.coalesce(object_id(F.col(PARSED)), F.lit(None).cast("string")).alias("doc_key"),
+        F.lit(collection).alias("collection"),
+        "doc",
+    )
+
+
 def object_id(v: Column) -> Column:
     """The document id as text: an ObjectId's hex, else the string or number itself."""
     idv = field(v, "_id")

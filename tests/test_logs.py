@@ -47,3 +47,9 @@ def test_dedupe_replaces_atomically(spark, small):
     first = log_jobs.dedupe_difference_log(spark, small)
     again = log_jobs.dedupe_difference_log(spark, small)
     assert first.count() == again.count() == first.distinct().count()
+
+
+def test_latest_differences(spark):
+    rows = D.latest_differences(_log(spark)).collect()
+    assert sorted((r.source, r.object_id) for r in rows) == [("a", "o2"), ("a", "o2"), ("b", "o3")]
+    assert [r.source for r in D.latest_differences(_log(spark), "b").collect()] == ["b"]

@@ -175,3 +175,20 @@ def test_key_near_misses(spark, tables):
             expected.add((t, s, issue))
     got = {tuple(r) for r in J.key_near_misses(spark, tables).collect()}
     assert got == expected
+
+
+def test_document_lines_and_union(spark, tmp_path):
+    from dqkit.sources.documents import read_document_lines
+
+    # Made-up export lines: two documents and one truncated line.
+    path = tmp_path / "vouchers.jsonl"
+    path.write_text('{"_id": {"$oid": "a1"}, "v": "x"}\n{"_id": 7, "v": "y"}\n{"_id": "bad", "v": \n')
+    docs = read_document_lines(spark, str(path), "c")
+    assert sorted((r.doc_key or "") for r in docs.collect()) == ["", "7", "a1"]
+    replica = spark.createDataFrame([("a1", "z"), ("7", "y")], "object_id string, V string")
+    maps = spark.createDataFrame([("c", "v", "V")], MAP_SCHEMA)
+    diffs = R.differences(docs, replica, maps, "c")
+    assert [tuple(r) for r in diffs.collect()] == [("a1", "x", "z", "V")]
+    stamped = R.stamp_run(diffs, "c", dt.datetime(2024, 1, 1))
+    assert R.union_differences(spark).columns == R.DIFF_COLUMNS
+    assert R.union_differences(spark, stamped, stamped).count() == 2
