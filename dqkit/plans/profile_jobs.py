@@ -9,7 +9,7 @@ from dqkit.functions.text import normalized
 from dqkit.operators import profile as PR
 from dqkit.operators.aggregates import join_on_keys
 from dqkit.plans.reconcile_jobs import CATALOGUE as COLLECTIONS
-from dqkit.sources.sinks import ensure_table, location, read_current, replace_table
+from dqkit.sources.sinks import exists, location, read_current, replace_table
 from dqkit.sources.tables import read_table, spread
 
 STATUSES = ["active", "redeemed", "expired", "cancelled", "pending"]
@@ -144,15 +144,24 @@ def _mapping_flags(m: DataFrame) -> DataFrame:
 
 
 def register_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the mapping table from configuration rows, rejecting null and conflicting entries."""
-    flags = _mapping_flags(read_table(spark, tables_dir, "column_mappings"))
+    """Register configuration rows into the mapping table, rejecting null and conflicting entries.
+
+    The table is created empty and typed when missing. Rows already
+    registered count in the conflict test, so a new row cannot contradict
+    an old one; exactly repeated rows register once. Rejected rows are kept,
+    with their reason, in a table of their own.
+    """
     keys = ["collection_name", "source_column", "target_column"]
+    target = location(spark, "column_mappings", tables_dir)
+    if not exists(spark, f"{target}/_pointers"):
+        replace_table(spark.createDataFrame([], MAPPING_SCHEMA), target)
+    incoming = read_table(spark, tables_dir, "column_mappings").select(*keys)
+    registered = read_current(spark, target).select(*keys)
+    flags = _mapping_flags(registered.unionByName(incoming))
     accepted = flags.filter(~F.col("null_field") & ~F.col("conflict")).select(*keys)
     rejected = flags.filter(F.col("null_field") | F.col("conflict")).select(
         *keys, F.when(F.col("null_field"), "null_field").otherwise("conflicting_target").alias("reason")
     )
-    target = location(spark, "column_mappings", tables_dir)
-    ensure_table(spark, target + "_empty", MAPPING_SCHEMA)
     replace_table(accepted, target)
     replace_table(rejected, location(spark, "column_mapping_rejects", tables_dir))
     return read_current(spark, target)

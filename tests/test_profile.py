@@ -23,7 +23,9 @@ def test_column_profile_counts(spark, tables):
     import math
 
     data = brute.table(tables, "voucher_replica")
-    cols = [d[0] for d in __import__("duckdb").connect().execute(f"DESCRIBE SELECT * FROM read_parquet('{tables}/voucher_replica.parquet')").fetchall()]
+    import duckdb
+
+    cols = [d[0] for d in duckdb.connect().execute(f"DESCRIBE SELECT * FROM read_parquet('{tables}/voucher_replica.parquet')").fetchall()]
     for i, c in enumerate(cols):
         vals = [r[i] for r in data if r[i] is not None and not (isinstance(r[i], float) and math.isnan(r[i]))]
         assert rows[c].rows == len(data)

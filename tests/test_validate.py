@@ -29,7 +29,6 @@ def test_voucher_rules_agree_with_check_suites(spark, small):
     con = brute.table
     nulls = con(small, "voucher_replica", "count(*) FILTER (WHERE object_id IS NULL)")[0][0]
     assert rows[("expect_column_values_to_not_be_null", "object_id")].unexpected_count == nulls
-    dup = con(small, "voucher_replica", "coalesce(sum(n), 0)", "true") if False else None
     unique = brute.table(small, "voucher_replica", "object_id, count(*) AS n", "object_id IS NOT NULL GROUP BY object_id HAVING count(*) > 1")
     assert rows[("expect_column_values_to_be_unique", "object_id")].unexpected_count == sum(n for _, n in unique)
     assert rows[("expect_column_values_to_be_increasing", "loaded_at")].error
