@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,33 +105,49 @@ def key_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row of a voucher reconciliation, clean or not."""
-    docs = parse_documents(documents(spark, tables_dir, "vouchers")).filter("is_document")
-    rep = replica(spark, tables_dir, "vouchers")
-    presence = R.key_presence(docs.select(F.col("doc_key").alias("object_id")), rep.select("object_id"))
-    keys = presence.agg(
-        F.count_if(F.col("object_id").isNotNull() & (F.col("source_copies") > 0) & (F.col("target_copies") > 0)).alias("matched_keys"),
-        F.count_if(F.col("object_id").isNotNull() & (F.col("target_copies") == 0)).alias("source_only_keys"),
-        F.count_if(F.col("object_id").isNotNull() & (F.col("source_copies") == 0)).alias("target_only_keys"),
-        F.coalesce(F.sum(F.when(F.col("object_id").isNull(), F.col("target_copies"))), F.lit(0)).alias("null_target_keys"),
-        F.sum("source_copies").alias("source_rows"),
-        F.sum("target_copies").alias("target_rows"),
-    )
-    diffs = R.differences(documents(spark, tables_dir, "vouchers"), rep, mappings(spark, tables_dir), "vouchers").agg(
-        F.count(F.lit(1)).alias("difference_rows"), F.count_distinct("object_id").alias("differing_objects")
-    )
-    return keys.crossJoin(diffs).select(
-        F.lit("vouchers").alias("source"),
-        F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.col("target_rows"), F.lit(0)).cast("bigint").alias("target_rows"),
-        F.col("matched_keys").cast("bigint"),
-        F.col("source_only_keys").cast("bigint"),
-        F.col("target_only_keys").cast("bigint"),
-        F.col("null_target_keys").cast("bigint"),
-        F.col("difference_rows").cast("bigint"),
-        F.col("differing_objects").cast("bigint"),
-        F.when(F.col("difference_rows") == 0, "clean").otherwise("differences").alias("outcome"),
-    )
+    """One summary row of a voucher reconciliation, clean or not.
+
+    The export is parsed and rendered once; the key counts and the
+    differences both read that one rendering.
+    """
+    pairs = R.mapped_pairs(mappings(spark, tables_dir), "vouchers")
+    rendered = R.document_rows(documents(spark, tables_dir, "vouchers"), pairs, keep=[]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = rendered.filter("is_document").drop("is_document", "doc_length")
+        rep = replica(spark, tables_dir, "vouchers")
+        presence = R.key_presence(good.select("object_id"), rep.select("object_id"))
+        keys = presence.agg(
+            F.count_if(F.col("object_id").isNotNull() & (F.col("source_copies") > 0) & (F.col("target_copies") > 0)).alias("matched_keys"),
+            F.count_if(F.col("object_id").isNotNull() & (F.col("target_copies") == 0)).alias("source_only_keys"),
+            F.count_if(F.col("object_id").isNotNull() & (F.col("source_copies") == 0)).alias("target_only_keys"),
+            F.coalesce(F.sum(F.when(F.col("object_id").isNull(), F.col("target_copies"))), F.lit(0)).alias("null_target_keys"),
+            F.sum("source_copies").alias("source_rows"),
+            F.sum("target_copies").alias("target_rows"),
+        )
+        diffs = R.cell_differences(R.cell_pairs(good, R.replica_rows(rep, pairs), pairs)).agg(
+            F.count(F.lit(1)).alias("difference_rows"), F.count_distinct("object_id").alias("differing_objects")
+        )
+        row = keys.crossJoin(diffs).select(
+            F.lit("vouchers").alias("source"),
+            F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
+            F.coalesce(F.col("target_rows"), F.lit(0)).cast("bigint").alias("target_rows"),
+            F.col("matched_keys").cast("bigint"),
+            F.col("source_only_keys").cast("bigint"),
+            F.col("target_only_keys").cast("bigint"),
+            F.col("null_target_keys").cast("bigint"),
+            F.col("difference_rows").cast("bigint"),
+            F.col("differing_objects").cast("bigint"),
+            F.when(F.col("difference_rows") == 0, "clean").otherwise("differences").alias("outcome"),
+        ).collect()
+    finally:
+        rendered.unpersist()
+    return spark.createDataFrame(row, COVERAGE_SCHEMA)
+
+
+COVERAGE_SCHEMA = (
+    "source string, source_rows bigint, target_rows bigint, matched_keys bigint, source_only_keys bigint, "
+    "target_only_keys bigint, null_target_keys bigint, difference_rows bigint, differing_objects bigint, outcome string"
+)
 
 
 def cell_equivalence_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def location(spark: SparkSession, name: str, tables_dir: str | None = None) -> s
     if tables_dir is not None:
         import hashlib
 
-        base += "/inputs/" + hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+        source = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+        base += "/inputs/" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return base + "/" + name
 
 

@@ -41,7 +41,10 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
