@@ -354,14 +354,17 @@ def adjacent_breaks(df: DataFrame, order_by: str, value: Column, increasing: boo
 
     Rows are ordered by ``order_by`` (nulls last), then by the value itself,
     so ties in the ordering column never count. The order is global but
-    never gathered: rows are range-partitioned on (order, value), so a hot
-    ordering value is split too; each partition is scanned in sorted order
+    never gathered: distinct (order, value) pairs are range-partitioned on
+    both, so a hot ordering value is split too; each partition is scanned in sorted order
     by a vectorised helper that returns its break count and first and last
     value; the few partition summaries are stitched in order.
     """
     import pandas as pd
 
-    v = df.select(q(order_by).alias("o"), value.alias("v")).filter(F.col("v").isNotNull())
+    # Equal (order, value) rows are adjacent once sorted and never break the
+    # order, so only distinct pairs are ranged: a hot duplicate collapses on
+    # the map side before the shuffle.
+    v = df.select(q(order_by).alias("o"), value.alias("v")).filter(F.col("v").isNotNull()).distinct()
     vorder = F.col("v").asc() if increasing else F.col("v").desc()
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (

@@ -70,8 +70,17 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def taxonomy_depth_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Real depth of every taxonomy node against its stored level."""
     t = read_table(spark, tables_dir, "taxonomy_replica").filter(F.col("object_id").isNotNull())
-    first = Window.partitionBy("object_id").orderBy(F.col("updated_at").asc_nulls_last(), F.col("name").asc_nulls_last())
-    nodes = t.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1").drop("_rn")
+    # The first row of each node by updated_at, then name (nulls last), as a
+    # grouped minimum that combines on the map side even for a hot id.
+    first = t.groupBy("object_id").agg(
+        F.min(
+            F.struct(
+                F.col("updated_at").isNull().alias("u_null"), "updated_at", F.col("name").isNull().alias("n_null"),
+                "name", "parent_id", "level",
+            )
+        ).alias("f")
+    )
+    nodes = first.select("object_id", "f.name", "f.parent_id", "f.level", "f.updated_at")
     parent = F.when(F.col("parent_id").isNull() | (F.col("parent_id") == "None"), None).otherwise(F.col("parent_id"))
     depths = PR.tree_depths(nodes.select(F.col("object_id").alias("id"), parent.alias("parent")))
     known = nodes.select(F.col("object_id").alias("known"))

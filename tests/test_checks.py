@@ -130,3 +130,15 @@ def test_adjacent_breaks_against_sorting(spark, increasing):
 def test_catalogue_covers_rule_vocabulary():
     assert len(CATALOGUE) == 48
     assert all(s.required <= len(s.params) for s in CATALOGUE.values())
+
+
+def test_multicolumn_sum_by_hand(spark, tables):
+    import math
+
+    from tests import brute
+
+    amounts = [a for (a,) in brute.table(tables, "voucher_replica", "amount")]
+    missing = sum(1 for a in amounts if a is None or math.isnan(a))
+    bad = sum(1 for a in amounts if a is not None and not math.isnan(a) and a != 0)
+    r = check_jobs.check_multicolumn_sum(spark, tables).collect()[0]
+    assert (r.element_count, r.missing_count, r.unexpected_count, r.success) == (len(amounts), missing, bad, bad == 0)

@@ -192,3 +192,24 @@ def test_document_lines_and_union(spark, tmp_path):
     stamped = R.stamp_run(diffs, "c", dt.datetime(2024, 1, 1))
     assert R.union_differences(spark).columns == R.DIFF_COLUMNS
     assert R.union_differences(spark, stamped, stamped).count() == 2
+
+
+def test_equivalence_classes_by_hand(spark, small):
+    from collections import Counter
+
+    pairs = brute.mapping(small, "vouchers")
+    cols = ", ".join(t for _, t in pairs)
+    by_key = {}
+    for r in brute.table(small, "voucher_replica", f"object_id, {cols}"):
+        by_key.setdefault(r[0], []).append(r)
+    counts = {t: Counter() for _, t in pairs}
+    for key, text in brute.table(small, "source_docs", "doc_key, doc", "collection = 'vouchers'"):
+        doc = brute.strict_loads(text)
+        if not isinstance(doc, dict) or key is None:
+            continue
+        for rep in by_key.get(key, []):
+            for i, (s, t) in enumerate(pairs):
+                vs, vt = brute.render_json(*brute.get_path(doc, s)), brute.render_replica(rep[1 + i])
+                counts[t]["identical" if vs == vt else "normalised" if brute.equivalent(vs, vt) else "different"] += 1
+    got = {r.column_name: (r.identical, r.normalised, r.different) for r in J.cell_equivalence_classes(spark, small).collect()}
+    assert got == {t: (c["identical"], c["normalised"], c["different"]) for t, c in counts.items()}
