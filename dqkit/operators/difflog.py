@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqkit.functions.text import is_null_like
+from dqkit.functions.text import is_null_like, normalized
 from dqkit.operators.aggregates import distinct_counts, join_on_keys
 
 TS = "timestamp_checked"
@@ -261,3 +261,39 @@ def mismatch_by_merchant(log: DataFrame, replica: DataFrame, source: str = "vouc
         F.col("vouchers").cast("bigint"),
         (F.col("differing_objects") / F.col("vouchers")).cast("double").alias("share"),
     )
+
+
+def difference_kind(source: Column, target: Column) -> Column:
+    """What kind of mismatch a logged cell is, from its two texts.
+
+    ``both_missing`` and ``missing_on_one_side`` (null or null-like texts),
+    ``case_or_padding`` (equal once lower-cased and stripped),
+    ``numeric_change`` (both read as numbers), ``truncated`` (the replica
+    text is a proper prefix of the source text) and ``changed``.
+    """
+    ns, nt = is_null_like(source), is_null_like(target)
+    return (
+        F.when(ns & nt, "both_missing")
+        .when(ns | nt, "missing_on_one_side")
+        .when(normalized(source) == normalized(target), "case_or_padding")
+        .when(source.try_cast("double").isNotNull() & target.try_cast("double").isNotNull(), "numeric_change")
+        .when((F.length(target) < F.length(source)) & source.startswith(target), "truncated")
+        .otherwise("changed")
+    )
+
+
+def difference_kinds(log: DataFrame) -> DataFrame:
+    """Logged differences per source, column and kind: rows, distinct objects, first and last run."""
+    kinds = log.withColumn("kind", difference_kind(F.col("value_source"), F.col("value_target")))
+    keys = ["source", "column_difference", "kind"]
+    base = kinds.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("difference_rows"), F.min(TS).alias("first_checked"), F.max(TS).alias("last_checked")
+    )
+    objs = distinct_counts(kinds.filter(F.col("object_id").isNotNull()), keys, {"distinct_objects": ["object_id"]})
+    return join_on_keys(base, objs, keys, "left").select(
+        *keys,
+        F.col("difference_rows").cast("bigint"),
+        F.coalesce("distinct_objects", F.lit(0)).cast("bigint").alias("distinct_objects"),
+        "first_checked",
+        "last_checked",
+    )

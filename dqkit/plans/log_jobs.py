@@ -204,6 +204,11 @@ def difference_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.breakdown(log(spark, tables_dir))
 
 
+def difference_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged differences by kind of mismatch, per source and column."""
+    return D.difference_kinds(log(spark, tables_dir))
+
+
 def mismatch_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voucher differences attributed to merchants through the replica."""
     return D.mismatch_by_merchant(log(spark, tables_dir), read_table(spark, tables_dir, "voucher_replica"))

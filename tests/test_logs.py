@@ -53,3 +53,39 @@ def test_latest_differences(spark):
     rows = D.latest_differences(_log(spark)).collect()
     assert sorted((r.source, r.object_id) for r in rows) == [("a", "o2"), ("a", "o2"), ("b", "o3")]
     assert [r.source for r in D.latest_differences(_log(spark), "b").collect()] == ["b"]
+
+
+def test_difference_kinds_by_hand(spark, tables):
+    from collections import defaultdict
+
+    from tests import brute
+
+    def number(x):
+        try:
+            float(x)
+            return True
+        except (TypeError, ValueError):
+            return False
+
+    def kind(vs, vt):
+        ns = vs is None or brute.norm(vs) in brute.NULL_LIKE
+        nt = vt is None or brute.norm(vt) in brute.NULL_LIKE
+        if ns and nt:
+            return "both_missing"
+        if ns or nt:
+            return "missing_on_one_side"
+        if brute.norm(vs) == brute.norm(vt):
+            return "case_or_padding"
+        if number(vs) and number(vt):
+            return "numeric_change"
+        if len(vt) < len(vs) and vs.startswith(vt):
+            return "truncated"
+        return "changed"
+
+    groups = defaultdict(list)
+    for oid, vs, vt, col, ts, src in brute.table(tables, "diff_log"):
+        groups[(src, col, kind(vs, vt))].append((oid, ts))
+    expected = {k: (len(v), len({o for o, _ in v if o is not None}), min(t for _, t in v), max(t for _, t in v)) for k, v in groups.items()}
+    got = {(r.source, r.column_difference, r.kind): (r.difference_rows, r.distinct_objects, r.first_checked, r.last_checked)
+           for r in log_jobs.difference_kinds(spark, tables).collect()}
+    assert got == expected

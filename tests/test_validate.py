@@ -82,3 +82,24 @@ def test_describe_columns(spark, small):
     rows = J.describe_columns(spark, small).collect()
     assert [r.column_name for r in rows if r.table_name == "TAXONOMY_REPLICA"] == ["object_id", "name", "parent_id", "level", "active", "updated_at"]
     assert {r.data_type for r in rows if r.column_name == "timestamp_checked"} == {"timestamp_ntz"}
+
+
+def test_rule_keyword_options(spark):
+    from dqkit.operators.rules import normalize_rules
+    from dqkit.plans.validate import run_suite
+
+    df = spark.createDataFrame([(1, 10), (2, 20), (3, 15), (4, None), (5, 30)], "t int, v int")
+    rules = spark.createDataFrame(
+        [
+            ("T", "v", "expect_column_values_to_be_increasing", '{"kwargs": {"order_by": "t"}}'),
+            ("T", "v", "expect_column_values_to_be_between", '{"expectedValues": {"between": [0, 20]}, "kwargs": {"mostly": 0.7}}'),
+            ("T", "v", "expect_column_values_to_be_between", '{"expectedValues": {"between": [0, 20]}}'),
+            ("T", "v", "expect_column_values_to_be_decreasing", "{}"),
+        ],
+        "table_name string, column_name string, expectation string, parameters string",
+    )
+    out = run_suite(df, normalize_rules(rules).collect())
+    assert (out[0].result.success, out[0].result.unexpected_count) == (False, 1)
+    assert (out[1].result.success, out[1].result.unexpected_count) == (True, 1)
+    assert (out[2].result.success, out[2].result.unexpected_count) == (False, 1)
+    assert out[3].result.error and not out[3].result.success
