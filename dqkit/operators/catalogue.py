@@ -426,7 +426,7 @@ def _unique(suite, col, args, opts):
     c = suite.col(col)
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(c.isNull()))
-    counts = suite.df.select(c.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    counts = suite.value_counts(col)
     k = suite.frame(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u")))
 
     def finish():
@@ -576,8 +576,7 @@ def _quantiles(suite, col, args, opts):
 
 
 def distinct_values(suite: Suite, col: str):
-    c = suite.col(col)
-    return suite.df.select(c.alias("v")).filter(F.col("v").isNotNull()).distinct()
+    return suite.value_counts(col).select("v")
 
 
 @_register("expect_column_unique_value_count_to_be_between", True, ("min_value", "max_value"), 0)
@@ -609,8 +608,7 @@ def _unique_share(suite, col, args, opts):
 
 def modes_frame(suite: Suite, col: str, members: list):
     """One row: the number of modes, how many are in ``members``, and the first modes as sorted text."""
-    c = suite.col(col)
-    vc = suite.df.select(c.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    vc = suite.value_counts(col)
     top = vc.agg(F.max("n").alias("top"))
     modes = vc.join(F.broadcast(top), F.col("n") == F.col("top")).select("v")
     counts = modes.agg(F.count(F.lit(1)).alias("n_modes"), F.count_if(F.col("v").isin(members) if members else F.lit(False)).alias("in_set"))
@@ -718,7 +716,10 @@ def kl_frame(suite: Suite, col: str, partition: dict):
         q_df = suite.df.sparkSession.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "k int, q double")
     else:
         raise RuleError("the partition needs values or bins")
-    vc = suite.df.filter(c.isNotNull()).select(key.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    if "values" in partition:
+        vc = suite.value_counts(col).withColumnRenamed("v", "k")
+    else:
+        vc = suite.df.filter(c.isNotNull()).select(key.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     j = vc.join(F.broadcast(q_df), "k", "left")
     n = F.col("n").cast("double")
     return j.agg(

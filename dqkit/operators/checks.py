@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any, Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +86,7 @@ class Suite:
         self._frames: list[DataFrame] = []
         self._values: dict[int, Any] = {}
         self._frame_rows: list[Any] = []
+        self._counts: dict[str, list] = {}
 
     # ---- registration
     def agg(self, expr: Column) -> int:
@@ -98,6 +100,20 @@ class Suite:
         self._frames.append(df)
         return len(self._frames) - 1
 
+    def value_counts(self, name: str) -> DataFrame:
+        """Distinct non-null values of a column with their counts ``(v, n)``, shared by grouped checks.
+
+        Uniqueness, distinct counts, distinct sets, modes and divergence all
+        start from the same value counts; a column used by several of them is
+        scanned and shuffled once, and the counts are kept while the suite runs.
+        """
+        if name not in self._counts:
+            c = self.col(name)
+            vc = self.df.select(c.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+            self._counts[name] = [vc, 0]
+        self._counts[name][1] += 1
+        return self._counts[name][0]
+
     def value(self, key: int):
         return self._values[key]
 
@@ -126,9 +142,16 @@ class Suite:
         if self._aggs:
             row = self.df.agg(*[e.alias(f"m{i}") for i, e in enumerate(self._aggs)]).collect()[0]
             self._values = {i: row[f"m{i}"] for i in range(len(self._aggs))}
-        if self._frames:
-            with ThreadPoolExecutor(max_workers=min(parallelism, len(self._frames))) as pool:
-                self._frame_rows = list(pool.map(lambda f: f.collect()[0], self._frames))
+        shared = [vc for vc, uses in self._counts.values() if uses > 1]
+        for vc in shared:
+            vc.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if self._frames:
+                with ThreadPoolExecutor(max_workers=min(parallelism, len(self._frames))) as pool:
+                    self._frame_rows = list(pool.map(lambda f: f.collect()[0], self._frames))
+        finally:
+            for vc in shared:
+                vc.unpersist()
 
 
 Finish = Callable[[], Result]
