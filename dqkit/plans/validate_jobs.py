@@ -48,21 +48,34 @@ def validate_diff_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate every table the rule table names; one outcome per table."""
+    """Validate every table the rule table names; one outcome per table.
+
+    The tables are validated concurrently (each a suite of Spark jobs); a
+    table that fails to validate gets outcome ``error`` and the others still
+    run and write their logs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     r = rules(spark, tables_dir)
-    counts = {row["table_name"]: row["n"] for row in r.filter(F.col("table_name").isNotNull()).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out = []
-    for name in sorted(counts):
+    counts = {
+        row["table_name"]: row["n"]
+        for row in r.filter(F.col("table_name").isNotNull()).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+
+    def one(name: str) -> tuple:
         if name not in TABLES:
-            out.append((name, counts[name], None, "error"))
-            continue
+            return (name, counts[name], None, "error")
         try:
             base = location(spark, f"validation/{TABLES[name]}", tables_dir)
-            outcomes, _ = V.validate_table(spread(read_table(spark, tables_dir, TABLES[name])), r, name, RUN_TIME, base + "_raw", base + "_clean")
+            table = spread(read_table(spark, tables_dir, TABLES[name]))
+            outcomes, _ = V.validate_table(table, r, name, RUN_TIME, base + "_raw", base + "_clean")
             failed = sum(1 for o in outcomes if not o.result.success)
-            out.append((name, counts[name], failed, "passed" if failed == 0 else "failed"))
+            return (name, counts[name], failed, "passed" if failed == 0 else "failed")
         except Exception:
-            out.append((name, counts[name], None, "error"))
+            return (name, counts[name], None, "error")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(counts)))) as pool:
+        out = list(pool.map(one, sorted(counts)))
     return spark.createDataFrame(out, "table_name string, rules bigint, failed_rules bigint, outcome string")
 
 
