@@ -91,23 +91,22 @@ def _bind(suite: Suite, rule) -> tuple[Any, dict]:
 def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
     """Evaluate bound rules (rows of :func:`normalize_rules`) over ``df``; one outcome per rule."""
     suite = Suite(df)
-    outcomes: list[RuleOutcome | None] = []
-    pending = []
+    outcomes: list[RuleOutcome] = []
+    pending = []  # (position, rule, finish) of rules whose work is on the suite
     for rule in rules:
         try:
             finish, kwargs = _bind(suite, rule)
-            pending.append((len(outcomes), rule, kwargs))
-            outcomes.append(RuleOutcome(rule["expectation"], rule["column_name"], rule["parameters"], Result(False), kwargs))
-            outcomes[-1].result = finish  # replaced once the suite has run
         except (RuleError, ValueError, PySparkException) as e:
             outcomes.append(_error(rule, str(e)))
+            continue
+        pending.append((len(outcomes), rule, finish))
+        outcomes.append(RuleOutcome(rule["expectation"], rule["column_name"], rule["parameters"], Result(False), kwargs))
     try:
         suite.run()
         shared_ok = True
     except Exception:
         shared_ok = False
-    for i, rule, kwargs in pending:
-        finish = outcomes[i].result
+    for i, rule, finish in pending:
         try:
             if not shared_ok:
                 # One rule broke the shared scan: rerun each rule alone so only it fails.
@@ -117,7 +116,7 @@ def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
             outcomes[i].result = finish()
         except Exception as e:
             outcomes[i] = _error(rule, str(e).splitlines()[0][:500] if str(e) else type(e).__name__)
-    return [o for o in outcomes if o is not None]
+    return outcomes
 
 
 def run_document(outcomes: list[RuleOutcome], run_name: str, run_time: dt.datetime, batch_id: str) -> dict:
