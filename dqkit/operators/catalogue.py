@@ -12,10 +12,11 @@ import json
 import math
 import re
 from dataclasses import dataclass
-from typing import Any, Callable
+from typing import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dqkit.functions.jsonpath import field, strict_json
 from dqkit.functions.types import type_matches, value_family
@@ -524,10 +525,14 @@ def _mean(suite, col, args, opts):
 
 
 def _sum_expr(suite: Suite, col: str) -> Column:
+    """The column's sum, 0 when it has no values; integers are widened so the sum cannot overflow."""
     c = suite.col(col)
-    if isinstance(suite.types[col], (C.T.FloatType, C.T.DoubleType)):
+    dtype = suite.types[col]
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return F.coalesce(F.sum(c), F.lit(0.0))
-    return F.coalesce(F.try_sum(c.cast("decimal(38,0)" if isinstance(suite.types[col], (C.T.ByteType, C.T.ShortType, C.T.IntegerType, C.T.LongType)) else suite.types[col])), F.lit(0))
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        c = c.cast("decimal(38,0)")
+    return F.coalesce(F.try_sum(c), F.lit(0))
 
 
 @_register("expect_column_sum_to_be_between", True, BETWEEN, 0)
@@ -635,7 +640,7 @@ def _most_common(suite, col, args, opts):
 def set_frame(suite: Suite, col: str, members: list):
     """One row: distinct values outside ``members`` (count and first ones, sorted text) and members found."""
     dv = distinct_values(suite, col)
-    exp = suite.df.sparkSession.createDataFrame([(m,) for m in members], T_schema(suite, col)) if members else None
+    exp = suite.df.sparkSession.createDataFrame([(m,) for m in members], member_schema(suite, col)) if members else None
     if exp is not None:
         extra = dv.join(F.broadcast(exp), dv["v"] == exp["m"], "left_anti")
         found = dv.join(F.broadcast(exp), dv["v"] == exp["m"], "left_semi")
@@ -647,7 +652,8 @@ def set_frame(suite: Suite, col: str, members: list):
     return a.crossJoin(b).crossJoin(cf)
 
 
-def T_schema(suite: Suite, col: str) -> str:
+def member_schema(suite: Suite, col: str) -> str:
+    """Schema of a one-column frame of set members typed like the column."""
     return "m " + suite.types[col].simpleString()
 
 

@@ -27,8 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqkit.functions.jsonpath import strict_json
-from dqkit.functions.types import family, type_matches, value_family
+from dqkit.functions.types import family, value_family
 
 # How many values a result may list (modes, unexpected distinct values).
 DISPLAY_LIMIT = 1000

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqkit.functions.text import double_text, is_null_like, normalized, strip_outer, NULL_LIKE
-from dqkit.operators.aggregates import join_on_keys
+from dqkit.functions.text import NULL_LIKE, double_text, normalized, strip_outer
 from dqkit.sources.documents import PARSED, parse_documents
 
 

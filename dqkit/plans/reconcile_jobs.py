@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dqkit.operators import reconcile as R
 from dqkit.plans import reconcile as P
-from dqkit.sources.documents import parse_documents
 from dqkit.sources.sinks import location
 from dqkit.sources.tables import read_table, spread
 

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from dqkit.operators import reconcile as R
 from dqkit.operators.checks import Suite

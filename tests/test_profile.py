@@ -2,7 +2,6 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from dqkit.operators import profile as PR
 from dqkit.plans import profile_jobs as J

@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from dqkit.plans import validate_jobs as J
 from dqkit.sources.sinks import location
