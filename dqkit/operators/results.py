@@ -10,7 +10,7 @@ document is never regrouped across the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqkit.functions.jsonpath import strict_json
@@ -211,3 +211,30 @@ def integrity(raw: DataFrame) -> DataFrame:
             F.size(F.filter(res, lambda r: F.try_variant_get(r, "$.success", "variant").isNull())), F.lit(0)
         ).cast("bigint").alias("results_without_success"),
     )
+
+
+def rule_status_changes(flat: DataFrame) -> DataFrame:
+    """Each time a rule's outcome flipped between two consecutive runs of it.
+
+    A rule is ``(expectation_type, expectation_config)``; its outcome at a run
+    time is true only when every result of it at that time passed. Results
+    are first reduced to one row per rule and run time, so the ordering
+    window only sees each rule's run history, never result rows.
+    """
+    key = ["expectation_type", "expectation_config"]
+    per_time = (
+        flat.filter(F.col("expectation_type").isNotNull() & F.col("runtime").isNotNull())
+        .groupBy(*key, "runtime")
+        .agg(F.bool_and("success_status").alias("success"))
+    )
+    w = Window.partitionBy(*key).orderBy("runtime")
+    ordered = per_time.select(
+        *key, "runtime", "success", F.lag("runtime").over(w).alias("previous_runtime"), F.lag("success").over(w).alias("previous_success")
+    )
+    return ordered.filter(F.col("previous_success").isNotNull() & (F.col("previous_success") != F.col("success"))).select(
+        *key,
+        "runtime",
+        "previous_runtime",
+        F.col("previous_success").alias("from_success"),
+        F.col("success").alias("to_success"),
+    )

@@ -66,6 +66,11 @@ def current_rule_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RS.current_rule_status(RS.flatten(runs(spark, tables_dir)))
 
 
+def rule_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flip of a rule's outcome between its consecutive runs."""
+    return RS.rule_status_changes(RS.flatten(runs(spark, tables_dir)))
+
+
 def rule_failure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly failure rate per check type and column."""
     return RS.rule_failure_history(RS.flatten(runs(spark, tables_dir)))

@@ -122,3 +122,19 @@ def test_statistics_and_integrity(spark, tables):
                          len(res), sum(1 for r in res if r == {}), sum(1 for r in res if not (isinstance(r, dict) and "success" in r))))
     ok, msg = same_rows([tuple(r) for r in J.raw_log_integrity(spark, tables).collect()], expected)
     assert ok, msg
+
+
+def test_rule_status_changes(spark, tables):
+    rules = defaultdict(lambda: defaultdict(list))
+    for x in _flat(tables):
+        if x[1] is not None and x[2] is not None:
+            rules[(x[1], json.dumps(json.loads(x[3]), sort_keys=True))][x[2]].append(x[5])
+    expected = []
+    for (t, c), times in rules.items():
+        seq = sorted((ts, all(v)) for ts, v in times.items())
+        for (pt, ps), (ts, s) in zip(seq, seq[1:]):
+            if ps != s:
+                expected.append((t, c, ts, pt, ps, s))
+    got = [(r[0], json.dumps(json.loads(r[1]), sort_keys=True), *r[2:]) for r in J.rule_status_changes(spark, tables).collect()]
+    ok, msg = same_rows(got, expected)
+    assert ok, msg
