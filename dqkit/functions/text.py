@@ -14,6 +14,15 @@ NULL_LIKE = ("nan", "none", "null", "")
 _OUTER_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+def wall_clock(t) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the wall-clock fields of a naive datetime.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def strip_outer(c: Column) -> Column:
     """Remove white space at both ends of a text."""
     return F.regexp_replace(c, _OUTER_WS, "")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqkit.functions.text import is_null_like, normalized
+from dqkit.functions.text import is_null_like, normalized, wall_clock
 from dqkit.operators.aggregates import distinct_counts, join_on_keys
 
 TS = "timestamp_checked"
@@ -22,7 +22,7 @@ ALERT_SUBJECT = "DQ issues"
 
 
 def _ts(x) -> Column:
-    return F.lit(x).cast("timestamp_ntz")
+    return wall_clock(x)
 
 
 def in_window(start: dt.datetime, end: dt.datetime) -> Column:

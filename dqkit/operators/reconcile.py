@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqkit.functions.text import normalized, render_value, strip_outer, values_equivalent, NULL_LIKE
+from dqkit.functions.text import NULL_LIKE, normalized, render_value, strip_outer, values_equivalent, wall_clock
 from dqkit.sources.documents import PARSED, object_id, parse_documents, project_fields
 
 DIFF_COLUMNS = ["object_id", "value_source", "value_target", "column_difference", "timestamp_checked", "source"]
@@ -140,7 +140,7 @@ def stamp_run(diffs: DataFrame, source: str, checked_at: dt.datetime) -> DataFra
         "value_source",
         "value_target",
         "column_difference",
-        F.lit(checked_at).cast("timestamp_ntz").alias("timestamp_checked"),
+        wall_clock(checked_at).alias("timestamp_checked"),
         F.lit(source).alias("source"),
     )
 

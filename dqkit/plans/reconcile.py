@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqkit.functions.text import wall_clock
 from dqkit.operators import reconcile as R
 from dqkit.sources.documents import parse_documents, quarantine
 from dqkit.sources.sinks import append, append_once, ensure_table
@@ -166,7 +167,7 @@ def reconcile_catalogue(
     if any(o.outcome == "pending" for o in outcomes.values()):
         written = (
             read_differences(spark, log_path)
-            .filter(F.col("timestamp_checked") == F.lit(checked_at).cast("timestamp_ntz"))
+            .filter(F.col("timestamp_checked") == wall_clock(checked_at))
             .filter(F.col("source").isin([n for n, o in outcomes.items() if o.outcome == "pending"]))
             .groupBy("source")
             .count()

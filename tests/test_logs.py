@@ -89,3 +89,16 @@ def test_difference_kinds_by_hand(spark, tables):
     got = {(r.source, r.column_difference, r.kind): (r.difference_rows, r.distinct_objects, r.first_checked, r.last_checked)
            for r in log_jobs.difference_kinds(spark, tables).collect()}
     assert got == expected
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    spark.conf.set("spark.sql.session.timeZone", "America/Montevideo")
+    try:
+        ok, msg = compare(log_jobs.difference_runs(spark, small), duck(small), log_jobs.DIFFERENCE_RUNS_SQL)
+        assert ok, msg
+        ok, msg = compare(log_jobs.backfill_daily_alerts(spark, small), duck(small), log_jobs.BACKFILL_DAILY_ALERTS_SQL)
+        assert ok, msg
+        stamped = D.evaluate_alerts(_log(spark), dt.datetime(2024, 1, 1, 9, 30), dt.datetime(2024, 1, 2, 9, 30), "log")
+        assert {(r.source, r.difference_count) for r in stamped.collect()} == {("a", 2)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
