@@ -59,7 +59,7 @@ def _error(rule, message: str) -> RuleOutcome:
     return RuleOutcome(rule["expectation"], rule["column_name"], rule["parameters"], Result(False, error=message))
 
 
-def _bind(suite: Suite, rule) -> tuple[Any, dict]:
+def bind_rule(suite: Suite, rule) -> tuple[Any, dict]:
     """Check a rule against the catalogue and the table; register its work on the suite."""
     if not rule["parameters_ok"]:
         raise RuleError("parameters do not parse as one JSON object")
@@ -94,7 +94,7 @@ def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
     pending = []  # (position, rule, finish) of rules whose work is on the suite
     for rule in rules:
         try:
-            finish, kwargs = _bind(suite, rule)
+            finish, kwargs = bind_rule(suite, rule)
         except (RuleError, ValueError, PySparkException) as e:
             outcomes.append(_error(rule, str(e)))
             continue
@@ -110,7 +110,7 @@ def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
             if not shared_ok:
                 # One rule broke the shared scan: rerun each rule alone so only it fails.
                 single = Suite(df)
-                finish, _ = _bind(single, rule)
+                finish, _ = bind_rule(single, rule)
                 single.run(parallelism=1)
             outcomes[i].result = finish()
         except Exception as e:

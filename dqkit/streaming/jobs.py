@@ -10,14 +10,17 @@ its sinks.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import difflog as D
 from dqkit.operators import reconcile as R
 from dqkit.operators import results as RS
+from dqkit.operators.aggregates import join_on_keys
 from dqkit.operators.checks import Suite
-from dqkit.plans.validate import normalize_temporal, table_rules, _bind
+from dqkit.plans.reconcile_jobs import CHECKED_AT
+from dqkit.plans.validate import bind_rule, normalize_temporal, table_rules
 from dqkit.sources.documents import parse_documents
 from dqkit.sources.sinks import location
 from dqkit.sources.tables import read_table, stream_table
@@ -115,8 +118,6 @@ def stream_run_sizes(spark: SparkSession, tables_dir: str, max_files: int | None
     keys = ["source", TS]
     rows = latest_per_key(BatchSink(f"{home}/run_rows").read(spark, f"source string, {TS} timestamp_ntz, difference_count bigint"), keys)
     objs = latest_per_key(BatchSink(f"{home}/run_objects").read(spark, f"source string, {TS} timestamp_ntz, distinct_objects bigint"), keys)
-    from dqkit.operators.aggregates import join_on_keys
-
     out = join_on_keys(rows.drop("batch_id"), objs.drop("batch_id"), keys, "left")
     return out.select("source", TS, "difference_count", F.coalesce("distinct_objects", F.lit(0)).cast("bigint").alias("distinct_objects"))
 
@@ -173,7 +174,7 @@ def validation_batches(stream: DataFrame, rules: list, home: str) -> None:
         suite = Suite(normalize_temporal(batch))
         bound = []
         for rule in rules:
-            finish, _ = _bind(suite, rule)
+            finish, _ = bind_rule(suite, rule)
             bound.append((rule, finish))
         suite.run()
         rows = []
@@ -193,7 +194,7 @@ def streamable_rules(rules: DataFrame, table: str, sample: DataFrame) -> list:
         if rule["expectation"] not in ROW_CHECKS or not rule["parameters_ok"]:
             continue
         try:
-            _bind(probe, rule)
+            bind_rule(probe, rule)
         except ValueError:
             continue
         out.append(rule)
@@ -261,8 +262,6 @@ def reconcile_batches(doc_stream: DataFrame, replica: DataFrame, mappings: DataF
 
 def incremental_reconcile_vouchers(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Differences of voucher documents reconciled batch by batch as the export arrives."""
-    from dqkit.plans.reconcile_jobs import CHECKED_AT
-
     home = stream_home(spark, "incremental_reconcile_vouchers", tables_dir)
     reconcile_batches(
         stream_table(spark, tables_dir, "source_docs", schema_of(spark, tables_dir, "source_docs"), max_files),
