@@ -48,8 +48,10 @@ def alert_batches(log_stream: DataFrame, home: str, log_table: str) -> None:
     """Alert every source with newly arrived rows, sized by its latest run over everything seen.
 
     The only state is one row per source: its latest run and that run's
-    size so far, versioned per batch. A batch's rows are reduced to run sizes
-    on the map side before they meet that state.
+    size so far. Each batch commits the whole state as a new version and
+    reads back only the version before it, so a batch costs the number of
+    sources, not the age of the stream. A batch's rows are reduced to run
+    sizes on the map side before they meet that state.
     """
     state = BatchSink(f"{home}/latest_runs")
     outbox = BatchSink(f"{home}/outbox")
@@ -57,7 +59,7 @@ def alert_batches(log_stream: DataFrame, home: str, log_table: str) -> None:
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         runs = D.run_sizes(batch)
-        previous = latest_per_key(state.read(spark, LATEST_SCHEMA).filter(F.col("batch_id") < batch_id), ["source"])
+        previous = state.latest_before(spark, LATEST_SCHEMA, batch_id)
         merged = (
             previous.select("source", TS, "size")
             .unionByName(runs)
@@ -68,8 +70,9 @@ def alert_batches(log_stream: DataFrame, home: str, log_table: str) -> None:
             .select("source", F.col(f"m.{TS}").alias(TS), F.col("m.size").alias("size"))
         )
         arrived = runs.select("source").distinct()
-        current = merged.join(arrived, "source", "left_semi").cache()
-        state.write(current, batch_id)
+        merged = merged.cache()
+        state.write(merged, batch_id)
+        current = merged.join(arrived, "source", "left_semi")
         alerts = current.select(
             "source",
             F.col("size").alias("difference_count"),
@@ -77,7 +80,7 @@ def alert_batches(log_stream: DataFrame, home: str, log_table: str) -> None:
             D.alert_message(F.col("source"), F.col("size"), log_table).alias("message"),
         )
         outbox.write(alerts, batch_id)
-        current.unpersist()
+        merged.unpersist()
 
     run_available(log_stream, f"{home}/checkpoint", process)
 

@@ -49,6 +49,23 @@ class BatchSink:
         # Rename does not replace: if another attempt committed first, ours stays unread.
         return bool(fs.rename(staged, P(self._marker(batch_id))))
 
+    def latest_before(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
+        """The rows of the greatest committed batch before ``batch_id`` (empty when there is none)."""
+        fs, P = self._fs(spark)
+        commits = P(f"{self.path}/_commits")
+        earlier = []
+        if fs.exists(commits):
+            earlier = [int(st.getPath().getName()) for st in fs.listStatus(commits) if st.getPath().getName().isdigit()]
+            earlier = [b for b in earlier if b < batch_id]
+        if not earlier:
+            return spark.createDataFrame([], schema)
+        jvm = spark.sparkContext._jvm
+        stream = fs.open(P(self._marker(max(earlier))))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        target = reader.readLine()
+        reader.close()
+        return spark.read.schema(schema).parquet(target)
+
     def attempts(self, spark: SparkSession) -> list[str]:
         fs, P = self._fs(spark)
         commits = P(f"{self.path}/_commits")
