@@ -102,3 +102,22 @@ def test_rule_keyword_options(spark):
     assert (out[1].result.success, out[1].result.unexpected_count) == (True, 1)
     assert (out[2].result.success, out[2].result.unexpected_count) == (False, 1)
     assert out[3].result.error and not out[3].result.success
+
+
+def test_no_rules_gives_no_rows_and_a_passing_run(spark, tmp_path):
+    import datetime as dt
+
+    from dqkit.operators import results as RS
+    from dqkit.plans.validate import validate_table
+
+    df = spark.createDataFrame([(1,)], "x int")
+    rules = spark.createDataFrame([("OTHER", "x", "expect_column_values_to_not_be_null", "{}")],
+                                  "table_name string, column_name string, expectation string, parameters string")
+    raw = str(tmp_path / "raw")
+    outcomes, rows = validate_table(df, rules, "EMPTY", dt.datetime(2025, 1, 2, 3, 4, 5), raw, str(tmp_path / "clean"))
+    assert outcomes == [] and rows.count() == 0
+    stored = spark.read.parquet(raw)
+    assert stored.count() == 1 and stored.first().run_status is True
+    stats = RS.run_statistics(RS.parse_runs(stored)).first()
+    assert (stats.evaluated, stats.all_passed, stats.success_percent) == (0, True, None)
+    assert stats.run_time == dt.datetime(2025, 1, 2, 3, 4, 5)
