@@ -77,8 +77,11 @@ def q(name: str) -> Column:
 class Suite:
     """Collects the work of many checks over one frame and runs it together."""
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, samples: int = 0):
         self.df = df
+        self.samples = samples
+        self._bad: list[tuple[Column, Column]] = []
+        self._sample_rows: dict[int, list] = {}
         self.types = {f.name: f.dataType for f in df.schema.fields}
         self._aggs: list[Column] = []
         self._agg_keys: dict[str, int] = {}
@@ -113,6 +116,38 @@ class Suite:
         self._counts[name][1] += 1
         return self._counts[name][0]
 
+    def sample(self, bad: Column, value: Column) -> int:
+        """Register a row check's offending values for the run record; returns its sample key."""
+        self._bad.append((bad, value.cast("string")))
+        return len(self._bad) - 1
+
+    def samples_of(self, key: int) -> list:
+        return self._sample_rows.get(key, [])
+
+    def _run_samples(self) -> None:
+        """The most frequent offending values of every registered row check, in one pass.
+
+        Offending cells are unpivoted to (check, value) and counted with
+        map-side combining; the top values per check are chosen in two
+        levels (per hash bucket, then per check), so no task ever orders
+        all distinct offending values of a check.
+        """
+        k = self.samples
+        cells = F.array(*[F.when(bad, F.struct(F.lit(i).alias("i"), v.alias("v"))) for i, (bad, v) in enumerate(self._bad)])
+        counts = (
+            self.df.select(F.explode(F.filter(cells, lambda c: c.isNotNull())).alias("c"))
+            .groupBy(F.col("c.i").alias("i"), F.col("c.v").alias("v"))
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        order = [F.col("n").desc(), F.col("v").asc_nulls_first()]
+        bucketed = counts.withColumn("b", F.abs(F.xxhash64("v")) % 64)
+        first = bucketed.withColumn("r", F.row_number().over(Window.partitionBy("i", "b").orderBy(*order))).filter(F.col("r") <= k)
+        top = first.withColumn("r", F.row_number().over(Window.partitionBy("i").orderBy(*order))).filter(F.col("r") <= k)
+        for row in top.select("i", "v", "n", "r").collect():
+            self._sample_rows.setdefault(row["i"], []).append((row["r"], row["v"], row["n"]))
+        for i in self._sample_rows:
+            self._sample_rows[i] = [(v, n) for _, v, n in sorted(self._sample_rows[i])]
+
     def value(self, key: int):
         return self._values[key]
 
@@ -141,6 +176,8 @@ class Suite:
         if self._aggs:
             row = self.df.agg(*[e.alias(f"m{i}") for i, e in enumerate(self._aggs)]).collect()[0]
             self._values = {i: row[f"m{i}"] for i in range(len(self._aggs))}
+        if self.samples and self._bad:
+            self._run_samples()
         shared = [vc for vc, uses in self._counts.values() if uses > 1]
         for vc in shared:
             vc.persist(StorageLevel.MEMORY_AND_DISK)
@@ -205,25 +242,35 @@ def _members(suite: Suite, name: str, values) -> list:
     return keep
 
 
-def row_check(suite: Suite, skip: Column, good: Column, opts: dict) -> Finish:
-    """Counts: all rows, skipped (missing) rows, and kept rows that are not good."""
+def row_check(suite: Suite, skip: Column, good: Column, opts: dict, value: Column | None = None) -> Finish:
+    """Counts: all rows, skipped (missing) rows, and kept rows that are not good.
+
+    With ``value`` and a suite that keeps samples, the most frequent
+    offending values are added to the result.
+    """
+    bad = ~skip & ~F.coalesce(good, F.lit(False))
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(skip))
-    k_bad = suite.agg(F.count_if(~skip & ~F.coalesce(good, F.lit(False))))
+    k_bad = suite.agg(F.count_if(bad))
+    k_sample = suite.sample(bad, value) if value is not None and suite.samples else None
     mostly = float(opts.get("mostly", 1.0))
 
     def finish() -> Result:
         n, m, u = suite.value(k_all), suite.value(k_miss), suite.value(k_bad)
         nonmissing = n - m
         ok = u == 0 if mostly >= 1.0 else (nonmissing == 0 or (nonmissing - u) / nonmissing >= mostly)
-        return Result(ok, element_count=n, missing_count=m, unexpected_count=u)
+        details = {}
+        if k_sample is not None:
+            found = suite.samples_of(k_sample)
+            details = {"partial_unexpected_list": [v for v, _ in found], "partial_unexpected_counts": [{"value": v, "count": c} for v, c in found]}
+        return Result(ok, element_count=n, missing_count=m, unexpected_count=u, details=details)
 
     return finish
 
 
 def column_row_check(suite: Suite, name: str, good: Callable[[Column], Column], opts: dict) -> Finish:
     c = suite.col(name)
-    return row_check(suite, c.isNull(), good(c), opts)
+    return row_check(suite, c.isNull(), good(c), opts, value=c)
 
 
 def metric_check(suite: Suite, expr: Column, test: Callable[[Any], bool]) -> Finish:

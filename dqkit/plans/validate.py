@@ -87,9 +87,13 @@ def bind_rule(suite: Suite, rule) -> tuple[Any, dict]:
     return finish, kwargs
 
 
-def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
-    """Evaluate bound rules (rows of :func:`normalize_rules`) over ``df``; one outcome per rule."""
-    suite = Suite(df)
+def run_suite(df: DataFrame, rules: list, samples: int = 0) -> list[RuleOutcome]:
+    """Evaluate bound rules (rows of :func:`normalize_rules`) over ``df``; one outcome per rule.
+
+    With ``samples``, each row check also reports its most frequent
+    offending values (at most that many).
+    """
+    suite = Suite(df, samples)
     outcomes: list[RuleOutcome] = []
     pending = []  # (position, rule, finish) of rules whose work is on the suite
     for rule in rules:
@@ -109,7 +113,7 @@ def run_suite(df: DataFrame, rules: list) -> list[RuleOutcome]:
         try:
             if not shared_ok:
                 # One rule broke the shared scan: rerun each rule alone so only it fails.
-                single = Suite(df)
+                single = Suite(df, samples)
                 finish, _ = bind_rule(single, rule)
                 single.run(parallelism=1)
             outcomes[i].result = finish()
@@ -174,12 +178,13 @@ def validate_table(
     raw_path: str | None = None,
     clean_path: str | None = None,
     convert_dates: bool = True,
+    samples: int = 20,
 ) -> tuple[list[RuleOutcome], DataFrame]:
     """Validate ``df`` against the rules of ``table``; write the logs; return outcomes and result rows."""
     spark = df.sparkSession
     bound = table_rules(rules, table)
     data = normalize_temporal(df) if convert_dates else df
-    outcomes = run_suite(data, bound)
+    outcomes = run_suite(data, bound, samples)
     run_name = f"{run_time:%Y%m%d-%H%M%S}-{table.lower()}"
     doc = run_document(outcomes, run_name, run_time, f"{table.lower()}-{run_time:%Y%m%dT%H%M%S}")
     raw = spark.createDataFrame(

@@ -142,3 +142,17 @@ def test_multicolumn_sum_by_hand(spark, tables):
     bad = sum(1 for a in amounts if a is not None and not math.isnan(a) and a != 0)
     r = check_jobs.check_multicolumn_sum(spark, tables).collect()[0]
     assert (r.element_count, r.missing_count, r.unexpected_count, r.success) == (len(amounts), missing, bad, bad == 0)
+
+
+def test_row_check_samples_are_the_most_frequent(spark):
+    from dqkit.operators.checks import Suite
+
+    values = ["x"] * 5 + ["y"] * 3 + ["z"] * 3 + ["ok"] * 4 + [None] * 2 + [f"u{i}" for i in range(50)]
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    suite = Suite(df, samples=3)
+    finish = CATALOGUE["expect_column_values_to_be_in_set"].build(suite, "c", [["ok"]], {})
+    suite.run()
+    r = finish()
+    assert r.unexpected_count == 61
+    assert r.details["partial_unexpected_list"] == ["x", "y", "z"]
+    assert [d["count"] for d in r.details["partial_unexpected_counts"]] == [5, 3, 3]
