@@ -550,6 +550,9 @@ def _stdev(suite, col, args, opts):
 def _median(suite, col, args, opts):
     C._need_numeric(suite, col)
     test = C._numeric_between_test(args)
+    if opts.get("approx"):
+        # One pass in the shared scan; rank error about 1/10000 of the rows.
+        return C.metric_check(suite, F.percentile_approx(suite.col(col).cast("double"), 0.5, 10000), test)
     keys = C.rank_inputs(suite, col)
 
     def finish():
@@ -569,6 +572,15 @@ def _quantiles(suite, col, args, opts):
     if len(qs) != len(ranges) or any(value_family(x) != "numeric" or not 0 <= x <= 1 for x in qs):
         raise RuleError("quantiles must be numbers in [0, 1], one range each")
 
+    if opts.get("approx"):
+        k = suite.agg(F.percentile_approx(suite.col(col).cast("double"), [float(x) for x in qs], 10000))
+
+        def finish_approx():
+            out = list(suite.value(k) or [None] * len(qs))
+            ok = all(v is not None and C._in_range(v, r[0], r[1]) for v, r in zip(out, ranges))
+            return Result(ok, observed={"quantiles": qs, "values": out}, has_observed=True)
+
+        return finish_approx
     keys = C.rank_inputs(suite, col)
 
     def finish():
@@ -588,6 +600,9 @@ def distinct_values(suite: Suite, col: str):
 def _unique_count(suite, col, args, opts):
     test = C._numeric_between_test(args)
     suite.require(col)
+    if opts.get("approx"):
+        # HyperLogLog in the shared scan, about 1% relative error.
+        return C.metric_check(suite, F.approx_count_distinct(suite.col(col), 0.01), test)
     k = suite.frame(distinct_values(suite, col).agg(F.count(F.lit(1)).alias("n")))
 
     def finish():

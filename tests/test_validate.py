@@ -121,3 +121,23 @@ def test_no_rules_gives_no_rows_and_a_passing_run(spark, tmp_path):
     stats = RS.run_statistics(RS.parse_runs(stored)).first()
     assert (stats.evaluated, stats.all_passed, stats.success_percent) == (0, True, None)
     assert stats.run_time == dt.datetime(2025, 1, 2, 3, 4, 5)
+
+
+def test_approximate_options_stay_in_the_shared_scan(spark):
+    from dqkit.operators.checks import Suite
+    from dqkit.operators.rules import normalize_rules
+    from dqkit.plans.validate import run_suite
+
+    df = spark.createDataFrame([(float(i), i % 7) for i in range(1, 2001)], "x double, g int")
+    rules = spark.createDataFrame(
+        [
+            ("T", "x", "expect_column_median_to_be_between", '{"expectedValues": {"between": [990, 1010]}, "kwargs": {"approx": true}}'),
+            ("T", "x", "expect_column_quantile_values_to_be_between",
+             '{"expectedValues": {"value": {"quantiles": [0.1, 0.9], "value_ranges": [[190, 210], [1790, 1810]]}}, "kwargs": {"approx": true}}'),
+            ("T", "g", "expect_column_unique_value_count_to_be_between", '{"expectedValues": {"between": [7, 7]}, "kwargs": {"approx": true}}'),
+        ],
+        "table_name string, column_name string, expectation string, parameters string",
+    )
+    out = run_suite(df, normalize_rules(rules).collect())
+    assert [o.result.success for o in out] == [True, True, True], [o.result for o in out]
+    assert out[2].result.observed == 7
