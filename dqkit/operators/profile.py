@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from dqkit.functions.text import NULL_LIKE, double_text, normalized, strip_outer
 from dqkit.sources.documents import PARSED, parse_documents
+from dqkit.sources.sinks import workspace
 
 
 def q(name: str) -> Column:
@@ -248,6 +249,9 @@ def tree_depths(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     or leading into one, never reach a root and keep a null depth and root.
     Lineage is cut with ``checkpoint()`` every few rounds.
     """
+    # Lineage cuts need a checkpoint folder; the workspace sets one when the
+    # session has none.
+    workspace(nodes.sparkSession)
     ids = nodes.select(F.col("id").alias("pid"))
     linked = nodes.join(ids, nodes["parent"] == ids["pid"], "left").select(
         "id", F.when(F.col("pid").isNotNull(), F.col("parent")).alias("parent")

@@ -28,13 +28,17 @@ def workspace(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.getCheckpointDir():
+            # Set at run time with setCheckpointDir; that folder ends in a per-application id.
+            root = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
         if root:
             root = root.rstrip("/") + "/dqkit"
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir (or spark.dqkit.workspace) to a shared folder")
         root = tempfile.mkdtemp(prefix="dqkit-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     spark.conf.set(WORKSPACE_CONF, root)
     return root
 
