@@ -15,10 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqkit.functions.text import wall_clock
 from dqkit.operators import reconcile as R
-from dqkit.sources.documents import parse_documents, quarantine
-from dqkit.sources.sinks import append, append_once, ensure_table
+from dqkit.sources.sinks import append_once, ensure_table
 
 RUN_SCHEMA = "source string, timestamp_checked timestamp_ntz, outcome string, differences bigint"
 
@@ -85,13 +83,6 @@ def write_summaries(spark: SparkSession, outcomes: list[Outcome], checked_at: dt
         append_once(df.withColumn("run", F.lit(tag(checked_at))), runs_path, {"source": o.collection, "run": tag(checked_at)}, ["source", "run"])
 
 
-def write_quarantine(docs: DataFrame, collection: str, checked_at: dt.datetime, path: str) -> int:
-    """Lines of the export that are not one JSON object, kept with their key for follow-up."""
-    bad = quarantine(parse_documents(docs), ["doc_key", "collection", "exported_at"])
-    bad = bad.withColumn("source", F.lit(collection)).withColumn("run", F.lit(tag(checked_at)))
-    return append_once(bad, path, {"source": collection, "run": tag(checked_at)}, ["source", "run"])
-
-
 def reconcile_collection(
     docs: DataFrame,
     replica: DataFrame,
@@ -136,47 +127,27 @@ def reconcile_catalogue(
     checked_at: dt.datetime,
     log_path: str,
     runs_path: str,
+    quarantine_path: str | None = None,
 ) -> list[Outcome]:
     """Reconcile every collection named in the mapping table, with one check time.
 
-    A collection that cannot run (no documents and replica in the catalogue,
-    or mapped columns its replica lacks) gets outcome ``error``; the others
-    are compared and written together in one write.
+    Each collection is compared and appended on its own, so a collection that
+    cannot run (no documents and replica in the catalogue, mapped columns its
+    replica lacks, or a failure while comparing) gets outcome ``error`` and
+    leaves the others written.
     """
-    names = [r.collection_name for r in mappings.select("collection_name").distinct().collect() if r.collection_name is not None]
-    outcomes: dict[str, Outcome] = {}
-    frames: dict[str, DataFrame] = {}
-    for name in sorted(names):
+    names = sorted(r.collection_name for r in mappings.select("collection_name").distinct().collect() if r.collection_name is not None)
+    outcomes = []
+    for name in names:
         if name not in catalogue:
-            outcomes[name] = Outcome(name, "error", None, "no documents and replica for this collection")
-            continue
-        docs, replica = catalogue[name]
-        try:
-            frames[name] = R.stamp_run(R.differences(docs, replica, mappings, name), name, checked_at)
-            outcomes[name] = Outcome(name, "pending", None)
-        except R.MappingError as e:
-            outcomes[name] = Outcome(name, "error", None, str(e))
-    # Runs already in the log keep their first result; the others go in one write.
-    new = [f for n, f in frames.items() if not logged(spark, log_path, n, checked_at)]
-    ensure_table(spark, log_path, LOG_SCHEMA, ["source", "run"])
-    if new:
-        allf = new[0]
-        for f in new[1:]:
-            allf = allf.unionByName(f)
-        append(allf.select(*R.DIFF_COLUMNS, run_tag(F.col("timestamp_checked")).alias("run")), log_path, ["source", "run"])
-    if any(o.outcome == "pending" for o in outcomes.values()):
-        written = (
-            read_differences(spark, log_path)
-            .filter(F.col("timestamp_checked") == wall_clock(checked_at))
-            .filter(F.col("source").isin([n for n, o in outcomes.items() if o.outcome == "pending"]))
-            .groupBy("source")
-            .count()
-            .collect()
-        )
-        counts = {r.source: r["count"] for r in written}
-        for name, o in outcomes.items():
-            if o.outcome == "pending":
-                n = int(counts.get(name, 0))
-                outcomes[name] = Outcome(name, "clean" if n == 0 else "differences", n)
-    write_summaries(spark, [o for o in outcomes.values()], checked_at, runs_path)
-    return [outcomes[n] for n in sorted(outcomes)]
+            failed = Outcome(name, "error", None, "no documents and replica for this collection")
+        else:
+            docs, replica = catalogue[name]
+            try:
+                outcomes.append(reconcile_collection(docs, replica, mappings, name, checked_at, log_path, runs_path, quarantine_path))
+                continue
+            except Exception as e:
+                failed = Outcome(name, "error", None, str(e).splitlines()[0][:500] if str(e) else type(e).__name__)
+        write_summaries(spark, [failed], checked_at, runs_path)
+        outcomes.append(failed)
+    return outcomes
