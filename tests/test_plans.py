@@ -52,3 +52,23 @@ def test_row_checks_share_one_scan(spark, small):
     shared = df.agg(*[e.alias(f"m{i}") for i, e in enumerate(suite._aggs)])
     p = plan(shared)
     assert p.count("FileScan") == 1 and "EvalPython" not in p
+
+
+def test_log_and_profile_queries_stay_in_the_jvm(spark, small):
+    from dqkit.plans import profile_jobs, results_jobs
+
+    for fn in [
+        log_jobs.latest_difference_count, log_jobs.backfill_daily_alerts, log_jobs.recurring_differences,
+        log_jobs.run_to_run_changes, log_jobs.daily_difference_trend, log_jobs.difference_breakdown,
+        log_jobs.mismatch_by_merchant, log_jobs.difference_kinds, results_jobs.run_statistics,
+        results_jobs.current_rule_status, profile_jobs.column_profile, profile_jobs.replica_duplicate_keys,
+        profile_jobs.document_field_presence, profile_jobs.replica_freshness,
+    ]:
+        p = plan(fn(spark, small))
+        assert "EvalPython" not in p and "PythonUDF" not in p, fn.__name__
+
+
+def test_scans_read_only_needed_columns(spark, small):
+    p = plan(log_jobs.latest_check_time(spark, small))
+    schemas = [line for line in p.splitlines() if "ReadSchema" in line]
+    assert schemas and all("value_source" not in line and "object_id" not in line for line in schemas), schemas
