@@ -466,18 +466,13 @@ def _decreasing(suite, col, args, opts):
     return _order_finish(suite, col, opts, False)
 
 
-def z_score_frame(suite: Suite, col: str, threshold: float, double_sided: bool):
-    c = suite.col(col)
-    vals = suite.df.select(c.alias("v")).filter(F.col("v").isNotNull())
-    stats = vals.agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
-    z = (F.col("v") - F.col("mean")) / F.col("sd")
+def z_score_count(suite: Suite, col: str, threshold: float, double_sided: bool, mean, sd) -> int:
+    """Rows whose z-score reaches the threshold, given the column's mean and sample deviation."""
+    if sd is None or sd == 0 or mean is None:
+        return 0
+    z = (suite.col(col).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
     bad = (F.abs(z) >= threshold) if double_sided else (z >= threshold)
-    usable = F.col("sd").isNotNull() & (F.col("sd") > 0)
-    return vals.crossJoin(F.broadcast(stats)).agg(
-        F.first("mean").alias("mean"), F.first("sd").alias("sd"), F.count_if(usable & bad).alias("u")
-    ).select(
-        F.coalesce(F.col("mean"), F.lit(None)).alias("mean"), "sd", "u"
-    )
+    return suite.df.agg(F.count_if(bad)).collect()[0][0]
 
 
 @_register("expect_column_value_z_scores_to_be_less_than", True, ("threshold", "double_sided"), 1)
@@ -489,13 +484,15 @@ def _z_scores(suite, col, args, opts):
     c = suite.col(col)
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(c.isNull()))
-    k = suite.frame(z_score_frame(suite, col, float(args[0]), double))
+    # Mean and deviation come from the shared scan; one more pass counts the outliers.
+    k_mean = suite.agg(F.avg(c.cast("double")))
+    k_sd = suite.agg(F.stddev_samp(c.cast("double")))
 
     def finish():
-        r = suite.row(k)
-        u = r["u"]
+        mean, sd = suite.value(k_mean), suite.value(k_sd)
+        u = z_score_count(suite, col, float(args[0]), double, mean, sd)
         return Result(u == 0, element_count=suite.value(k_all), missing_count=suite.value(k_miss), unexpected_count=u,
-                      details={"mean": r["mean"], "stddev": r["sd"]})
+                      details={"mean": mean, "stddev": sd})
 
     return finish
 
@@ -626,8 +623,8 @@ def _unique_share(suite, col, args, opts):
     return finish
 
 
-def modes_frame(suite: Suite, col: str, members: list):
-    """One row: the number of modes, how many are in ``members``, and the first modes as sorted text."""
+def modes_frames(suite: Suite, col: str, members: list) -> tuple[int, int]:
+    """Two one-row frames: the number of modes and how many are in ``members``; the first modes as sorted text."""
     vc = suite.value_counts(col)
     top = vc.agg(F.max("n").alias("top"))
     modes = vc.join(F.broadcast(top), F.col("n") == F.col("top")).select("v")
@@ -635,25 +632,25 @@ def modes_frame(suite: Suite, col: str, members: list):
     shown = modes.select(F.col("v").cast("string").alias("t")).orderBy("t").limit(DISPLAY_LIMIT).agg(
         F.sort_array(F.collect_list("t")).alias("modes")
     )
-    return counts.crossJoin(shown)
+    return suite.frame(counts), suite.frame(shown)
 
 
 @_register("expect_column_most_common_value_to_be_in_set", True, ("value_set", "ties_okay"), 1)
 def _most_common(suite, col, args, opts):
     members = C._members(suite, col, args[0])
     ties = bool(args[1]) if len(args) > 1 and args[1] is not None else False
-    k = suite.frame(modes_frame(suite, col, members))
+    k_counts, k_shown = modes_frames(suite, col, members)
 
     def finish():
-        r = suite.row(k)
+        r, modes = suite.row(k_counts), list(suite.row(k_shown)["modes"])
         ok = (r["in_set"] > 0) if ties else (r["n_modes"] == 1 and r["in_set"] == 1)
-        return Result(ok, observed=list(r["modes"]), has_observed=True, details={"modes": list(r["modes"])})
+        return Result(ok, observed=modes, has_observed=True, details={"modes": modes})
 
     return finish
 
 
-def set_frame(suite: Suite, col: str, members: list):
-    """One row: distinct values outside ``members`` (count and first ones, sorted text) and members found."""
+def set_frames(suite: Suite, col: str, members: list) -> tuple[int, int, int]:
+    """One-row frames: how many distinct values lie outside ``members``, the first of them as sorted text, and the members found."""
     dv = distinct_values(suite, col)
     exp = suite.df.sparkSession.createDataFrame([(m,) for m in members], member_schema(suite, col)) if members else None
     if exp is not None:
@@ -664,7 +661,7 @@ def set_frame(suite: Suite, col: str, members: list):
     a = extra.agg(F.count(F.lit(1)).alias("n_extra"))
     b = extra.select(F.col("v").cast("string").alias("t")).orderBy("t").limit(DISPLAY_LIMIT).agg(F.sort_array(F.collect_list("t")).alias("extra"))
     cf = found.agg(F.collect_list(F.col("v").cast("string")).alias("found"))
-    return a.crossJoin(b).crossJoin(cf)
+    return suite.frame(a), suite.frame(b), suite.frame(cf)
 
 
 def member_schema(suite: Suite, col: str) -> str:
@@ -674,19 +671,19 @@ def member_schema(suite: Suite, col: str) -> str:
 
 def _set_check(suite, col, args, rule: str):
     members = [m for m in C._members(suite, col, args[0]) if m is not None]
-    k = suite.frame(set_frame(suite, col, members))
+    k_n, k_extra, k_found = set_frames(suite, col, members)
 
     def finish():
-        r = suite.row(k)
-        found = set(r["found"])
+        n_extra = suite.row(k_n)["n_extra"]
+        found = set(suite.row(k_found)["found"])
         missing = sorted(str(m) for m in members if str(m) not in found)
-        extra = list(r["extra"])
+        extra = list(suite.row(k_extra)["extra"])
         if rule == "subset":
-            ok = r["n_extra"] == 0
+            ok = n_extra == 0
         elif rule == "superset":
             ok = not missing
         else:
-            ok = r["n_extra"] == 0 and not missing
+            ok = n_extra == 0 and not missing
         observed = sorted(found | set(extra))
         return Result(ok, observed=observed, has_observed=True, details={"extra": extra, "missing": missing})
 

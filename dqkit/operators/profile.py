@@ -141,11 +141,11 @@ def field_presence(docs: DataFrame) -> DataFrame:
         *[F.count_if(F.col("k") == k).alias(f"{k}_values") for k in _KINDS],
         F.count_if((F.col("k") == "string") & normalized(text).isin(*NULL_LIKE)).alias("null_like_strings"),
     )
-    total = parsed.agg(F.count(F.lit(1)).alias("lines"))
-    return per_field.crossJoin(F.broadcast(total)).select(
+    lines = parsed.count()
+    return per_field.select(
         "field",
         F.col("present").cast("bigint"),
-        (F.col("lines") - F.col("present")).cast("bigint").alias("absent"),
+        (F.lit(lines) - F.col("present")).cast("bigint").alias("absent"),
         *[F.col(f"{k}_values").cast("bigint") for k in _KINDS],
         F.col("null_like_strings").cast("bigint"),
     )
@@ -205,15 +205,11 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with their exact share.
 
     A grouped count combines on the map side, so even the hottest key is one
-    partial count per task; the single-row total is broadcast.
+    partial count per task; the row total is a scalar from a count.
     """
+    total = df.count()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = df.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select(key, (F.col("n") / F.col("total")).alias("share"))
-        .filter(F.col("share") >= min_share)
-    )
+    return counts.select(key, (F.col("n") / F.lit(float(max(total, 1)))).alias("share")).filter(F.col("share") >= min_share)
 
 
 def approx_distinct_per_group(df: DataFrame, key: str, value: Column, rsd: float = 0.02) -> DataFrame:

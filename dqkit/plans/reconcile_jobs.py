@@ -126,18 +126,19 @@ def reconcile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         diffs = R.cell_differences(R.cell_pairs(good, R.replica_rows(rep, pairs), pairs)).agg(
             F.count(F.lit(1)).alias("difference_rows"), F.count_distinct("object_id").alias("differing_objects")
         )
-        row = keys.crossJoin(diffs).select(
-            F.lit("vouchers").alias("source"),
-            F.coalesce(F.col("source_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
-            F.coalesce(F.col("target_rows"), F.lit(0)).cast("bigint").alias("target_rows"),
-            F.col("matched_keys").cast("bigint"),
-            F.col("source_only_keys").cast("bigint"),
-            F.col("target_only_keys").cast("bigint"),
-            F.col("null_target_keys").cast("bigint"),
-            F.col("difference_rows").cast("bigint"),
-            F.col("differing_objects").cast("bigint"),
-            F.when(F.col("difference_rows") == 0, "clean").otherwise("differences").alias("outcome"),
-        ).collect()
+        k, d = keys.collect()[0], diffs.collect()[0]
+        row = [(
+            "vouchers",
+            int(k["source_rows"] or 0),
+            int(k["target_rows"] or 0),
+            int(k["matched_keys"]),
+            int(k["source_only_keys"]),
+            int(k["target_only_keys"]),
+            int(k["null_target_keys"]),
+            int(d["difference_rows"]),
+            int(d["differing_objects"]),
+            "clean" if d["difference_rows"] == 0 else "differences",
+        )]
     finally:
         rendered.unpersist()
     return spark.createDataFrame(row, COVERAGE_SCHEMA)
