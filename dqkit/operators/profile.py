@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,9 +124,20 @@ _KINDS = ["null", "string", "number", "boolean", "array", "object"]
 
 
 def field_presence(docs: DataFrame) -> DataFrame:
-    """Per top-level field of parseable documents: presence, JSON type counts, null-like strings, absence."""
+    """Per top-level field of parseable documents: presence, JSON type counts, null-like strings, absence.
+
+    Every document also contributes one entry with a null field name, so
+    the same aggregation counts the lines. The small per-field result (one
+    row per field name) is cached, so reading the count back and returning
+    the rows parse the documents only once.
+    """
     parsed = parse_documents(docs.select("doc")).filter("is_document")
-    entries = parsed.select(F.explode(F.try_variant_get(F.col(PARSED), "$", "map<string,variant>")).alias("field", "v"))
+    fields = F.try_variant_get(F.col(PARSED), "$", "map<string,variant>")
+    entries = F.concat(
+        F.transform(F.map_entries(fields), lambda e: F.struct(e["key"].alias("field"), e["value"].alias("v"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("variant").alias("v"))),
+    )
+    cells = parsed.select(F.inline(entries))
     kind = F.schema_of_variant(F.col("v"))
     kind_name = (
         F.when(kind == "VOID", "null")
@@ -136,19 +148,21 @@ def field_presence(docs: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     text = F.try_variant_get(F.col("v"), "$", "string")
-    per_field = entries.withColumn("k", kind_name).groupBy("field").agg(
+    per_field = cells.withColumn("k", kind_name).groupBy("field").agg(
         F.count(F.lit(1)).alias("present"),
         *[F.count_if(F.col("k") == k).alias(f"{k}_values") for k in _KINDS],
         F.count_if((F.col("k") == "string") & normalized(text).isin(*NULL_LIKE)).alias("null_like_strings"),
-    )
-    lines = parsed.count()
-    return per_field.select(
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    sentinel = per_field.filter(F.col("field").isNull()).select("present").collect()
+    lines = sentinel[0]["present"] if sentinel else 0
+    out = per_field.filter(F.col("field").isNotNull()).select(
         "field",
         F.col("present").cast("bigint"),
         (F.lit(lines) - F.col("present")).cast("bigint").alias("absent"),
         *[F.col(f"{k}_values").cast("bigint") for k in _KINDS],
         F.col("null_like_strings").cast("bigint"),
     )
+    return out
 
 
 def duplicate_keys(df: DataFrame, key: str = "object_id", ignore: tuple[str, ...] = ("loaded_at",)) -> DataFrame:
