@@ -13,6 +13,7 @@ from dqkit.llm.packing import pack
 from dqkit.llm.personal import personal_data
 from dqkit.llm.quality import learn as learn_quality
 from dqkit.llm.quality import quality
+from dqkit.llm.scoring import score_texts
 from dqkit.llm.sharding import assign_shards
 from dqkit.llm.simhash import near_duplicates
 from dqkit.llm.subwords import tokenizer_spec
@@ -98,3 +99,11 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.array_join("labels", ","), F.lit("")).alias("labels"),
         "score",
     )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language-model score of each document, learned from six sevenths of them; the others are held out."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    found = score_texts(docs, docs.where(~held_out), tokenizer_spec())
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -115,3 +115,16 @@ def top_k(rows, k=5):
             best = sorted((-int(q @ v), j) for j, v in good if j != i and len(v) == len(q))[:k]
             out |= {(i, r + 1): (j, -s) for r, (s, j) in enumerate(best)}
     return out
+
+
+def word_scores(docs, remainder=2, divisor=7):
+    """{doc: (held out, tokens, known, training tokens, score)} of independent words with add-one smoothing."""
+    split = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(UPPER)), ""]
+    held = {i: zlib.crc32(str(i).encode()) % divisor == remainder for i, _ in docs}
+    counts = {}
+    for i, text in docs:
+        for w in [] if held[i] else split(text):
+            counts[w] = counts.get(w, 0) + 1
+    total = sum(counts.values())
+    score = lambda w: np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1))
+    return {i: (held[i], len(split(text)), sum(w in counts for w in split(text)), total, sum(map(score, split(text)))) for i, text in docs}

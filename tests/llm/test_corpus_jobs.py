@@ -102,3 +102,14 @@ def test_document_quality_on_held_out_rows(spark, data_root):
     for label in (0, 1):
         some = [r for r in rows if truth[r["doc_id"]] == label]
         assert sum(r["predicted"] == label for r in some) >= 0.8 * len(some)
+
+
+def test_document_likelihoods(spark, tables, documents):
+    expected = brute.word_scores(documents)
+    rows = jobs.document_likelihoods(spark, tables).collect()
+    assert len(rows) == len(documents)
+    for r in rows:
+        *exact, base = expected[r["doc_id"]]
+        assert [r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]] == exact
+        assert r["base_score"] == pytest.approx(base, rel=1e-9)
+        assert r["score"] < 0
