@@ -1,4 +1,4 @@
-"""Data-quality jobs on Spark DataFrames.
+"""Jobs that compare, validate and watch tables, on Spark DataFrames.
 
 Three families of work, all expressed with DataFrame operations so the data
 stays distributed:

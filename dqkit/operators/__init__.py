@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators of the three data-quality jobs."""
+"""DataFrame-to-DataFrame operators behind the jobs."""

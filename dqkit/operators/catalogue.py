@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from dqkit.functions.jsonpath import field, strict_json
 from dqkit.functions.types import type_matches, value_family
 from dqkit.operators import checks as C
-from dqkit.operators.checks import DISPLAY_LIMIT, Result, RuleError, Suite, q
+from dqkit.operators.checks import Result, RuleError, Suite, q
 
 Builder = Callable[[Suite, "str | None", list, dict], C.Finish]
 
@@ -431,13 +431,14 @@ def _unique(suite, col, args, opts):
     k = suite.frame(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u")))
 
     def finish():
-        u = suite.row(k)["u"]
-        return Result(u == 0, element_count=suite.value(k_all), missing_count=suite.value(k_miss), unexpected_count=u)
+        n, m, u = suite.value(k_all), suite.value(k_miss), suite.row(k)["u"]
+        return Result(C.enough(opts, n - m, u), element_count=n, missing_count=m, unexpected_count=u)
 
     return finish
 
 
-def _order_finish(suite, col, opts, increasing):
+def _order_finish(suite, col, args, opts, increasing):
+    strictly = bool(opts.get("strictly", args[0] if args else False))
     order_by = opts.get("order_by")
     if not order_by:
         raise RuleError("an order check needs an ordering column (kwargs.order_by)")
@@ -449,21 +450,21 @@ def _order_finish(suite, col, opts, increasing):
 
     def finish():
         if "u" not in holder:
-            holder["u"] = C.adjacent_breaks(suite.df, order_by, c, increasing)
-        u = holder["u"]
-        return Result(u == 0, element_count=suite.value(k_all), missing_count=suite.value(k_miss), unexpected_count=u)
+            holder["u"] = C.adjacent_breaks(suite.df, order_by, c, increasing, strictly=strictly)
+        n, m, u = suite.value(k_all), suite.value(k_miss), holder["u"]
+        return Result(C.enough(opts, n - m, u), element_count=n, missing_count=m, unexpected_count=u)
 
     return finish
 
 
 @_register("expect_column_values_to_be_increasing", True, ("strictly",), 0, needs_order=True)
 def _increasing(suite, col, args, opts):
-    return _order_finish(suite, col, opts, True)
+    return _order_finish(suite, col, args, opts, True)
 
 
 @_register("expect_column_values_to_be_decreasing", True, ("strictly",), 0, needs_order=True)
 def _decreasing(suite, col, args, opts):
-    return _order_finish(suite, col, opts, False)
+    return _order_finish(suite, col, args, opts, False)
 
 
 def z_score_count(suite: Suite, col: str, threshold: float, double_sided: bool, mean, sd) -> int:
@@ -491,7 +492,8 @@ def _z_scores(suite, col, args, opts):
     def finish():
         mean, sd = suite.value(k_mean), suite.value(k_sd)
         u = z_score_count(suite, col, float(args[0]), double, mean, sd)
-        return Result(u == 0, element_count=suite.value(k_all), missing_count=suite.value(k_miss), unexpected_count=u,
+        n, m = suite.value(k_all), suite.value(k_miss)
+        return Result(C.enough(opts, n - m, u), element_count=n, missing_count=m, unexpected_count=u,
                       details={"mean": mean, "stddev": sd})
 
     return finish
@@ -624,12 +626,12 @@ def _unique_share(suite, col, args, opts):
 
 
 def modes_frames(suite: Suite, col: str, members: list) -> tuple[int, int]:
-    """Two one-row frames: the number of modes and how many are in ``members``; the first modes as sorted text."""
+    """Two one-row frames: the number of modes and how many are in ``members``; the modes as sorted text."""
     vc = suite.value_counts(col)
     top = vc.agg(F.max("n").alias("top"))
     modes = vc.join(F.broadcast(top), F.col("n") == F.col("top")).select("v")
     counts = modes.agg(F.count(F.lit(1)).alias("n_modes"), F.count_if(F.col("v").isin(members) if members else F.lit(False)).alias("in_set"))
-    shown = modes.select(F.col("v").cast("string").alias("t")).orderBy("t").limit(DISPLAY_LIMIT).agg(
+    shown = modes.select(F.col("v").cast("string").alias("t")).agg(
         F.sort_array(F.collect_list("t")).alias("modes")
     )
     return suite.frame(counts), suite.frame(shown)
@@ -649,19 +651,14 @@ def _most_common(suite, col, args, opts):
     return finish
 
 
-def set_frames(suite: Suite, col: str, members: list) -> tuple[int, int, int]:
-    """One-row frames: how many distinct values lie outside ``members``, the first of them as sorted text, and the members found."""
+def set_frames(suite: Suite, col: str, members: list) -> tuple[int, int]:
+    """One-row frames: the distinct values outside ``members``, and the members found and not found, as sorted text."""
     dv = distinct_values(suite, col)
-    exp = suite.df.sparkSession.createDataFrame([(m,) for m in members], member_schema(suite, col)) if members else None
-    if exp is not None:
-        extra = dv.join(F.broadcast(exp), dv["v"] == exp["m"], "left_anti")
-        found = dv.join(F.broadcast(exp), dv["v"] == exp["m"], "left_semi")
-    else:
-        extra, found = dv, dv.limit(0)
-    a = extra.agg(F.count(F.lit(1)).alias("n_extra"))
-    b = extra.select(F.col("v").cast("string").alias("t")).orderBy("t").limit(DISPLAY_LIMIT).agg(F.sort_array(F.collect_list("t")).alias("extra"))
-    cf = found.agg(F.collect_list(F.col("v").cast("string")).alias("found"))
-    return suite.frame(a), suite.frame(b), suite.frame(cf)
+    exp = suite.df.sparkSession.createDataFrame([(m,) for m in C.typed_members(suite, col, members)], member_schema(suite, col)).distinct()
+    texts = lambda value, which: F.sort_array(F.collect_list(F.when(which, value.cast("string"))))
+    extra = dv.join(F.broadcast(exp), dv["v"] == exp["m"], "left_anti").agg(texts(F.col("v"), F.lit(True)).alias("extra"))
+    held = exp.join(dv, dv["v"] == exp["m"], "left").agg(texts(F.col("m"), F.col("v").isNotNull()).alias("found"), texts(F.col("m"), F.col("v").isNull()).alias("missing"))
+    return suite.frame(extra), suite.frame(held)
 
 
 def member_schema(suite: Suite, col: str) -> str:
@@ -671,20 +668,13 @@ def member_schema(suite: Suite, col: str) -> str:
 
 def _set_check(suite, col, args, rule: str):
     members = [m for m in C._members(suite, col, args[0]) if m is not None]
-    k_n, k_extra, k_found = set_frames(suite, col, members)
+    k_extra, k_held = set_frames(suite, col, members)
 
     def finish():
-        n_extra = suite.row(k_n)["n_extra"]
-        found = set(suite.row(k_found)["found"])
-        missing = sorted(str(m) for m in members if str(m) not in found)
-        extra = list(suite.row(k_extra)["extra"])
-        if rule == "subset":
-            ok = n_extra == 0
-        elif rule == "superset":
-            ok = not missing
-        else:
-            ok = n_extra == 0 and not missing
-        observed = sorted(found | set(extra))
+        extra, held = list(suite.row(k_extra)["extra"]), suite.row(k_held)
+        found, missing = list(held["found"]), list(held["missing"])
+        ok = (rule == "superset" or not extra) and (rule == "subset" or not missing)
+        observed = sorted(found + extra)
         return Result(ok, observed=observed, has_observed=True, details={"extra": extra, "missing": missing})
 
     return finish
@@ -718,6 +708,7 @@ def kl_frame(suite: Suite, col: str, partition: dict):
         key = c
         fam = suite.fam(col)
         pairs = [(v, float(w)) for v, w in zip(values, weights) if value_family(v) == fam or (fam == "datetime")]
+        pairs = list(zip(C.typed_members(suite, col, [v for v, _ in pairs]), [w for _, w in pairs]))
         q_df = suite.df.sparkSession.createDataFrame(pairs or [(None, 0.0)], f"k {suite.types[col].simpleString()}, q double")
     elif "bins" in partition:
         bins = partition["bins"]
@@ -836,8 +827,8 @@ def _compound_unique(suite, col, args, opts):
     k = suite.frame(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u")))
 
     def finish():
-        u = suite.row(k)["u"]
-        return Result(u == 0, element_count=suite.value(k_all), missing_count=suite.value(k_miss), unexpected_count=u)
+        n, m, u = suite.value(k_all), suite.value(k_miss), suite.row(k)["u"]
+        return Result(C.enough(opts, n - m, u), element_count=n, missing_count=m, unexpected_count=u)
 
     return finish
 

@@ -29,9 +29,6 @@ from pyspark.sql import types as T
 
 from dqkit.functions.types import family, value_family
 
-# How many values a result may list (modes, unexpected distinct values).
-DISPLAY_LIMIT = 1000
-
 
 class RuleError(ValueError):
     """A rule cannot be evaluated as written."""
@@ -242,6 +239,18 @@ def _members(suite: Suite, name: str, values) -> list:
     return keep
 
 
+def enough(opts: dict, considered: int, unexpected: int) -> bool:
+    """Whether the share of good rows reaches the rule's ``mostly`` (all of them by default)."""
+    return considered - unexpected >= float(opts.get("mostly", 1.0)) * considered
+
+
+def typed_members(suite: Suite, name: str, values: list) -> list:
+    """Set members in the Python type that the column's Spark type needs: whole numbers may name doubles."""
+    if isinstance(suite.types[name], (T.FloatType, T.DoubleType)):
+        return [float(v) if value_family(v) == "numeric" else v for v in values]
+    return values
+
+
 def row_check(suite: Suite, skip: Column, good: Column, opts: dict, value: Column | None = None) -> Finish:
     """Counts: all rows, skipped (missing) rows, and kept rows that are not good.
 
@@ -253,12 +262,10 @@ def row_check(suite: Suite, skip: Column, good: Column, opts: dict, value: Colum
     k_miss = suite.agg(F.count_if(skip))
     k_bad = suite.agg(F.count_if(bad))
     k_sample = suite.sample(bad, value) if value is not None and suite.samples else None
-    mostly = float(opts.get("mostly", 1.0))
 
     def finish() -> Result:
         n, m, u = suite.value(k_all), suite.value(k_miss), suite.value(k_bad)
-        nonmissing = n - m
-        ok = u == 0 if mostly >= 1.0 else (nonmissing == 0 or (nonmissing - u) / nonmissing >= mostly)
+        ok = enough(opts, n - m, u)
         details = {}
         if k_sample is not None:
             found = suite.samples_of(k_sample)
@@ -418,11 +425,11 @@ def median_value(suite: Suite, name: str, keys: tuple[int, int]):
 
 # ---------------------------------------------------------------- order
 
-def adjacent_breaks(df: DataFrame, order_by: str, value: Column, increasing: bool, partitions: int | None = None) -> int:
-    """Rows whose value is below (or above) the previous non-null value in a global order.
+def adjacent_breaks(df: DataFrame, order_by: str, value: Column, increasing: bool, partitions: int | None = None, strictly: bool = False) -> int:
+    """Rows whose value is below (or above) the previous non-null value in a global order; with ``strictly``, equal ones too.
 
     Rows are ordered by ``order_by`` (nulls last), then by the value itself,
-    so ties in the ordering column never count. The order is global but
+    so ties in the ordering column count only where equal values do. The order is global but
     never gathered: distinct (order, value) pairs are range-partitioned on
     both, so a hot ordering value is split too; each partition is scanned in sorted order
     by a vectorised helper that returns its break count and first and last
@@ -433,7 +440,7 @@ def adjacent_breaks(df: DataFrame, order_by: str, value: Column, increasing: boo
     # Equal (order, value) rows are adjacent once sorted and never break the
     # order, so only distinct pairs are ranged: a hot duplicate collapses on
     # the map side before the shuffle.
-    v = df.select(q(order_by).alias("o"), value.alias("v")).filter(F.col("v").isNotNull()).distinct()
+    v = df.select(q(order_by).alias("o"), value.alias("v")).filter(F.col("v").isNotNull()).groupBy("o", "v").agg((F.count(F.lit(1)) - 1).alias("repeats"))
     vorder = F.col("v").asc() if increasing else F.col("v").desc()
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (
@@ -457,18 +464,21 @@ def adjacent_breaks(df: DataFrame, order_by: str, value: Column, increasing: boo
                 first = vals.iloc[0]
             seq = vals if prev is None else pd.concat([pd.Series([prev]), vals], ignore_index=True)
             s = seq.reset_index(drop=True)
-            cmp = (s.iloc[1:].values < s.iloc[:-1].values) if increasing else (s.iloc[1:].values > s.iloc[:-1].values)
+            later, earlier = s.iloc[1:].values, s.iloc[:-1].values
+            cmp = (later < earlier) if increasing else (later > earlier)
             breaks += int(cmp.sum())
+            if strictly:
+                breaks += int((later == earlier).sum()) + int(pdf["repeats"].sum())
             prev = vals.iloc[-1]
         if pid is not None:
             yield pd.DataFrame({"p": [pid], "breaks": [breaks], "first": [first], "last": [prev]})
 
     out_schema = f"p int, breaks long, first {vtype}, last {vtype}"
-    parts = sorted(ranged.select("p", "v").mapInPandas(scan, out_schema).collect(), key=lambda r: r["p"])
+    parts = sorted(ranged.select("p", "v", "repeats").mapInPandas(scan, out_schema).collect(), key=lambda r: r["p"])
     total, last = 0, None
     for r in parts:
         total += r["breaks"]
-        if last is not None and ((r["first"] < last) if increasing else (r["first"] > last)):
+        if last is not None and (((r["first"] < last) if increasing else (r["first"] > last)) or (strictly and r["first"] == last)):
             total += 1
         last = r["last"]
     return total

@@ -55,12 +55,12 @@ def latest_difference_count(log: DataFrame) -> DataFrame:
 def latest_differences(log: DataFrame, source: str | None = None) -> DataFrame:
     """The log rows of each source's latest run (of one source when given).
 
-    The latest run per source is a small aggregate, one row per source, so
-    it is broadcast into a semi-join with the log.
+    The latest run per source is an aggregate of one row per source, which
+    Spark broadcasts into the semi-join when it is small.
     """
     rows = log.filter(F.col("source").isNotNull() if source is None else F.col("source") == source)
     latest = latest_check_time(rows).withColumnRenamed("latest_checked", TS)
-    return rows.join(F.broadcast(latest), ["source", TS], "left_semi")
+    return rows.join(latest, ["source", TS], "left_semi")
 
 
 def has_new_differences(log: DataFrame, source: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -75,8 +75,7 @@ def has_new_differences(log: DataFrame, source: str, start: dt.datetime, end: dt
 def alert_message(source: Column, count: Column, log_table: str) -> Column:
     """The alert body: the collection, the size of its latest run and where to look."""
     return F.format_string(
-        "Differences were found between the %s collection and its replica: %d cells show inconsistent "
-        "information in the latest reconciliation run. For details, review the %s table.",
+        "Collection %s: %d differing cells in the last run, listed in %s.",
         source,
         count,
         F.lit(log_table),
@@ -297,3 +296,47 @@ def difference_kinds(log: DataFrame) -> DataFrame:
         "first_checked",
         "last_checked",
     )
+
+
+def resolution_time(log: DataFrame) -> DataFrame:
+    """Cells per source and column, and how long those kept differing that the source's latest run no longer has.
+
+    A cell's duration runs from its first to its last logged run, gaps
+    included; the figures are null where no cell is resolved.
+    """
+    cells = log.groupBy("source", "object_id", "column_difference").agg(F.min(TS).alias("first"), F.max(TS).alias("last"))
+    seconds = F.when(F.col("last") < F.col("latest_checked"), F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last")) / 1e6)
+    return (
+        cells.join(latest_check_time(log), "source")
+        .withColumn("seconds", seconds)
+        .groupBy("source", "column_difference")
+        .agg(
+            F.count(F.lit(1)).alias("cells"),
+            F.count("seconds").alias("resolved_cells"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.median("seconds").alias("median_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )
+
+
+def run_history(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per reconciliation run from its slices' summaries, with its logged rows and the days missed before it."""
+    has = lambda outcome: F.max(F.col("outcome") == outcome)
+    summed = runs.distinct().groupBy("source", TS).agg(
+        F.count_distinct("slice").alias("slices"),
+        F.when(has("failed"), "failed").when(has("differences"), "differences").otherwise("clean").alias("outcome"),
+        F.coalesce(F.sum("difference_count"), F.lit(0)).alias("difference_count"),
+    )
+    logged = log.distinct().groupBy("source", TS).agg(F.count(F.lit(1)).alias("logged_rows"))
+    days = F.datediff(F.col(TS).cast("date"), F.col("previous_checked").cast("date"))
+    return (
+        summed.join(logged, ["source", TS], "left")
+        .withColumn("previous_checked", F.lag(TS).over(Window.partitionBy("source").orderBy(TS)))
+        .select(
+            "source", TS, "slices", "outcome", "difference_count",
+            F.coalesce("logged_rows", F.lit(0)).cast("long").alias("logged_rows"),
+            "previous_checked",
+            F.when(F.col("previous_checked").isNotNull(), F.greatest(days - 1, F.lit(0))).cast("long").alias("missed_days"),
+        )
+    )

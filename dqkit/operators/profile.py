@@ -18,6 +18,10 @@ def q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+# JSON text of timestamps to the microsecond.
+_EXACT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def _value(c: Column, dtype: T.DataType) -> Column:
     """The column with floating NaN read as null."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
@@ -68,7 +72,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
     # Distinct values keyed by an exact text of each value (JSON keeps types apart).
     cells = F.array(
-        *[F.struct(F.lit(f.name).alias("c"), F.to_json(F.struct(_value(q(f.name), f.dataType).alias("v"))).alias("t")) for f in fields]
+        *[F.struct(F.lit(f.name).alias("c"), F.to_json(F.struct(_value(q(f.name), f.dataType).alias("v")), _EXACT).alias("t")) for f in fields]
     )
     distinct = (
         df.select(F.inline(cells))
@@ -181,7 +185,7 @@ def duplicate_keys(df: DataFrame, key: str = "object_id", ignore: tuple[str, ...
         .distinct()
     )
     n_versions = versions.groupBy("k").agg(F.count(F.lit(1)).alias("distinct_versions"))
-    cells = F.array(*[F.struct(F.lit(c).alias("c"), F.to_json(F.struct(q(c).alias("v"))).alias("t")) for c in compared])
+    cells = F.array(*[F.struct(F.lit(c).alias("c"), F.to_json(F.struct(q(c).alias("v")), _EXACT).alias("t")) for c in compared])
     conflicts = (
         versions.select("k", F.inline(cells))
         .distinct()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from dqkit.functions.jsonpath import strict_json
 
-# Bare non-finite numbers outside strings, as some JSON writers emit them.
-_NON_FINITE = r'([:\[,]\s*)(-?NaN|-?Infinity)(?=\s*[,}\]])'
+# Bare non-finite numbers, as some JSON writers emit them, and all text since the last one; strings are skipped whole.
+_NON_FINITE = r'\G((?:[^"NI-]++|-(?!NaN|Infinity)|"(?:[^"\\]++|\\.)*+")*+)(-?(?:NaN|Infinity))'
 # Such a number is parked in a string that starts with an escaped NUL, which
 # JSON text cannot otherwise hold unescaped, while the document is a variant.
 _NON_FINITE_MARK = r"\\u0000"

@@ -340,20 +340,6 @@ def check_column_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, res)
 
 
-def check_multicolumn_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numeric columns of each row adding up to a fixed total.
-
-    The replica has one money column, so the instance checks that a voucher's
-    face value and a zero-valued complement add up to itself: rows whose
-    amount is not exactly 0 are counted against the total 0, which lists the
-    non-zero vouchers of a zero-value campaign.
-    """
-    v = Suite(voucher(spark, tables_dir))
-    res = run([(v, [("amount_sums_to_zero", check(v, "expect_multicolumn_sum_to_equal", None, ["amount"], 0))])])
-    return frame(spark, [(n, r.element_count, r.missing_count, r.unexpected_count, r.success) for n, r in res],
-                 "check_name string, element_count bigint, missing_count bigint, unexpected_count bigint, success boolean")
-
-
 CHECK_NULLS_SQL = """
 SELECT 'object_id_not_null' AS check_name, count(*) AS element_count, count(*) FILTER (WHERE object_id IS NULL) AS unexpected_count FROM voucher_replica
 UNION ALL SELECT 'status_not_null', count(*), count(*) FILTER (WHERE status IS NULL) FROM voucher_replica

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import difflog as D
-from dqkit.sources.sinks import append_once, location, read_current, replace_table
+from dqkit.sources.sinks import location, read_current, read_runs, replace_table, write_run
 from dqkit.sources.tables import read_table
 
 LOG_TABLE = "diff_log"
@@ -82,9 +82,9 @@ def evaluate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = D.evaluate_alerts(log(spark, tables_dir), ALERT_START, ALERT_END, LOG_TABLE)
     outbox = location(spark, "alert_outbox", tables_dir)
     tag = ALERT_END.strftime("%Y%m%dT%H%M%S")
-    append_once(alerts.withColumn("evaluation", F.lit(tag)), outbox, {"evaluation": tag}, ["evaluation"])
+    write_run(alerts.withColumn("evaluation", F.lit(tag)), outbox, {"evaluation": tag}, ["evaluation"])
     schema = "source string, difference_count bigint, subject string, message string, evaluation string"
-    return spark.read.schema(schema).parquet(outbox).filter(F.col("evaluation") == tag).drop("evaluation")
+    return read_runs(spark, outbox, schema, {"evaluation": tag}).drop("evaluation")
 
 
 EVALUATE_ALERTS_SQL = """
@@ -161,8 +161,10 @@ FROM r LEFT JOIN kept k USING (source, timestamp_checked)
 def dedupe_difference_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the log without repeated rows, replacing the table atomically, partitioned by source."""
     target = location(spark, "difference_log_deduplicated", tables_dir)
-    replace_table(D.dedupe(log(spark, tables_dir)), target, ["source"])
-    return read_current(spark, target).select(*log(spark, tables_dir).columns)
+    rows = D.dedupe(log(spark, tables_dir))
+    # Folders hold a copy of the source: a partition column itself would come back retyped, and empty text as null.
+    replace_table(rows.withColumn("source_folder", F.col("source")), target, ["source_folder"])
+    return read_current(spark, target).select(*rows.columns)
 
 
 DEDUPE_DIFFERENCE_LOG_SQL = "SELECT DISTINCT * FROM diff_log"
@@ -244,3 +246,46 @@ SELECT source, column_difference, count(*) AS difference_rows, count(DISTINCT ob
 FROM diff_log GROUP BY ALL
 """
 )
+
+
+def latest_run_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged rows of each source's latest run, which an alert tells its reader to look at."""
+    return D.latest_differences(log(spark, tables_dir)).select(*log(spark, tables_dir).columns)
+
+
+LATEST_RUN_DIFFERENCES_SQL = """
+SELECT d.* FROM diff_log d JOIN (SELECT source, max(timestamp_checked) AS m FROM diff_log GROUP BY source) l
+  ON d.source = l.source AND d.timestamp_checked = l.m
+"""
+
+
+def difference_resolution_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long cells kept differing before they stopped being logged, per source and column."""
+    return D.resolution_time(log(spark, tables_dir))
+
+
+DIFFERENCE_RESOLUTION_TIME_SQL = """
+WITH cells AS (SELECT source, object_id, column_difference, min(timestamp_checked) AS f, max(timestamp_checked) AS t FROM diff_log GROUP BY ALL),
+latest AS (SELECT source, max(timestamp_checked) AS m FROM diff_log GROUP BY source),
+d AS (SELECT c.source, column_difference, CASE WHEN t < m THEN date_diff('microsecond', f, t) / 1e6 END AS s FROM cells c JOIN latest l ON c.source = l.source)
+SELECT source, column_difference, count(*) AS cells, count(s) AS resolved_cells, avg(s) AS mean_seconds, median(s) AS median_seconds, max(s) AS max_seconds
+FROM d GROUP BY source, column_difference
+"""
+
+
+def reconciliation_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reconciliation run, clean ones included, with the days missed before it."""
+    return D.run_history(read_table(spark, tables_dir, "reconcile_runs"), log(spark, tables_dir))
+
+
+RECONCILIATION_RUN_HISTORY_SQL = """
+WITH runs AS (SELECT source, timestamp_checked, count(DISTINCT slice) AS slices,
+    CASE WHEN bool_or(outcome = 'failed') THEN 'failed' WHEN bool_or(outcome = 'differences') THEN 'differences' ELSE 'clean' END AS outcome,
+    CAST(coalesce(sum(difference_count), 0) AS BIGINT) AS difference_count
+  FROM (SELECT DISTINCT * FROM reconcile_runs) GROUP BY source, timestamp_checked),
+logged AS (SELECT source, timestamp_checked, count(*) AS n FROM (SELECT DISTINCT * FROM diff_log) GROUP BY source, timestamp_checked),
+before AS (SELECT *, lag(timestamp_checked) OVER (PARTITION BY source ORDER BY timestamp_checked) AS previous_checked FROM runs)
+SELECT b.source, b.timestamp_checked, slices, outcome, difference_count, coalesce(n, 0) AS logged_rows, previous_checked,
+  greatest(date_diff('day', CAST(previous_checked AS DATE), CAST(b.timestamp_checked AS DATE)) - 1, CASE WHEN previous_checked IS NOT NULL THEN 0 END) AS missed_days
+FROM before b LEFT JOIN logged l ON b.source = l.source AND b.timestamp_checked = l.timestamp_checked
+"""

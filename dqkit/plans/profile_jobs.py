@@ -55,7 +55,7 @@ def heavy_hitter_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct holders per merchant (HLL, about 2% relative error)."""
-    return PR.approx_distinct_per_group(voucher(spark, tables_dir), "merchant_id", normalized(F.col("owner_email")), 0.02)
+    return PR.approx_distinct_per_group(voucher(spark, tables_dir), "merchant_id", normalized(F.col("owner_email")), 0.01)
 
 
 AMOUNT_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -291,3 +291,28 @@ ends AS (SELECT w.object_id, w.cur AS root_id, w.depth FROM walk w JOIN e ON e.o
 SELECT e.object_id, ends.root_id, ends.depth, e.level, coalesce(ends.depth = e.level, false) AS consistent, e.dangling
 FROM e LEFT JOIN ends USING (object_id)
 """
+
+
+def replica_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load lag per merchant and issue day: the values at the ranks of three quantiles, without interpolation."""
+    day = Window.partitionBy("merchant_id", "issue_day")
+    lag = F.timestamp_diff("MICROSECOND", F.col("issued_at"), F.col("loaded_at")) / 1e6
+    rows = (
+        read_table(spark, tables_dir, "voucher_replica", ["merchant_id", "issued_at", "loaded_at"])
+        .select("merchant_id", F.col("issued_at").cast("date").alias("issue_day"), lag.alias("lag"))
+        .withColumn("rank", F.row_number().over(day.orderBy("lag")) - 1)
+        .withColumn("n", F.count(F.lit(1)).over(day))
+    )
+    at = lambda q: F.max(F.when(F.col("rank") == F.rint(F.lit(q) * (F.col("n") - 1)), F.col("lag")))
+    return rows.groupBy("merchant_id", "issue_day").agg(
+        F.count(F.lit(1)).alias("vouchers"), at(0.5).alias("p50_seconds"), at(0.9).alias("p90_seconds"), at(0.99).alias("p99_seconds")
+    )
+
+
+REPLICA_LAG_PERCENTILES_SQL = """
+WITH r AS (SELECT merchant_id, CAST(issued_at AS DATE) AS issue_day, list_sort(list(date_diff('microsecond', issued_at, loaded_at) / 1e6)) AS s
+           FROM voucher_replica GROUP BY ALL)
+SELECT merchant_id, issue_day, len(s) AS vouchers, s[1 + CAST(round_even(0.5 * (len(s) - 1), 0) AS INT)] AS p50_seconds,
+  s[1 + CAST(round_even(0.9 * (len(s) - 1), 0) AS INT)] AS p90_seconds, s[1 + CAST(round_even(0.99 * (len(s) - 1), 0) AS INT)] AS p99_seconds
+FROM r
+"""

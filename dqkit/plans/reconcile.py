@@ -1,8 +1,8 @@
 """The reconciliation job: compare, write the difference log and a run summary.
 
 Writes are keyed by run: the difference log is partitioned by ``source`` and
-a run tag derived from the check time, and each write replaces only its own
-run's partitions. A retried or repeated run therefore rewrites itself instead
+a run tag derived from the check time, and a repeated run takes the place of
+its earlier rows. A retried or repeated run therefore rewrites itself instead
 of appending duplicates, and a run with no differences writes nothing.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import reconcile as R
-from dqkit.sources.sinks import append_once, ensure_table
+from dqkit.sources.sinks import read_runs, write_run
 
 RUN_SCHEMA = "source string, timestamp_checked timestamp_ntz, outcome string, differences bigint"
 
@@ -40,20 +40,9 @@ def tag(checked_at: dt.datetime) -> str:
     return checked_at.strftime("%Y%m%dT%H%M%S%f")
 
 
-def logged(spark: SparkSession, log_path: str, source: str, checked_at: dt.datetime) -> bool:
-    from dqkit.sources.sinks import exists, partition_path
-
-    return exists(spark, partition_path(log_path, {"source": source, "run": tag(checked_at)}))
-
-
-def write_differences(diffs: DataFrame, log_path: str, source: str, checked_at: dt.datetime) -> int | None:
-    """Append one run's stamped differences to the log in one write.
-
-    The log is partitioned by source and run; a run already logged is left
-    as it is (``None`` is returned) rather than appended twice.
-    """
-    ensure_table(diffs.sparkSession, log_path, LOG_SCHEMA, ["source", "run"])
-    return append_once(
+def write_differences(diffs: DataFrame, log_path: str, source: str, checked_at: dt.datetime) -> int:
+    """Write one run's stamped differences to the log; a repeated run replaces its own rows."""
+    return write_run(
         diffs.select(*R.DIFF_COLUMNS, run_tag(F.col("timestamp_checked")).alias("run")),
         log_path,
         {"source": source, "run": tag(checked_at)},
@@ -63,24 +52,19 @@ def write_differences(diffs: DataFrame, log_path: str, source: str, checked_at:
 
 def read_differences(spark: SparkSession, log_path: str) -> DataFrame:
     """The difference log with its six columns (empty when nothing was logged yet)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path).select(*R.DIFF_COLUMNS)
+    return read_runs(spark, log_path, LOG_SCHEMA).select(*R.DIFF_COLUMNS)
 
 
 def read_run(spark: SparkSession, log_path: str, source: str, checked_at: dt.datetime) -> DataFrame:
-    """One run's rows; the filter prunes to that run's partition."""
-    return (
-        spark.read.schema(LOG_SCHEMA)
-        .parquet(log_path)
-        .filter((F.col("source") == source) & (F.col("run") == tag(checked_at)))
-        .select(*R.DIFF_COLUMNS)
-    )
+    """One run's rows; only that run's files are read."""
+    return read_runs(spark, log_path, LOG_SCHEMA, {"source": source, "run": tag(checked_at)}).select(*R.DIFF_COLUMNS)
 
 
 def write_summaries(spark: SparkSession, outcomes: list[Outcome], checked_at: dt.datetime, runs_path: str) -> None:
     """One summary row per collection and run, clean runs included."""
     for o in outcomes:
         df = spark.createDataFrame([(o.collection, checked_at, o.outcome, o.differences)], RUN_SCHEMA)
-        append_once(df.withColumn("run", F.lit(tag(checked_at))), runs_path, {"source": o.collection, "run": tag(checked_at)}, ["source", "run"])
+        write_run(df.withColumn("run", F.lit(tag(checked_at))), runs_path, {"source": o.collection, "run": tag(checked_at)}, ["source", "run"])
 
 
 def reconcile_collection(
@@ -107,14 +91,12 @@ def reconcile_collection(
                 F.col("object_id").alias("doc_key"), "collection", "exported_at", "doc_length",
                 F.lit(collection).alias("source"), F.lit(tag(checked_at)).alias("run"),
             )
-            append_once(bad, quarantine_path, {"source": collection, "run": tag(checked_at)}, ["source", "run"])
+            write_run(bad, quarantine_path, {"source": collection, "run": tag(checked_at)}, ["source", "run"])
         good = rendered.filter("is_document").select("object_id", *[f"_c{i}" for i in range(len(pairs))])
         diffs = R.stamp_run(R.cell_differences(R.cell_pairs(good, target, pairs)), collection, checked_at)
         n = write_differences(diffs, log_path, collection, checked_at)
     finally:
         rendered.unpersist()
-    if n is None:
-        n = read_run(docs.sparkSession, log_path, collection, checked_at).count()
     out = Outcome(collection, "clean" if n == 0 else "differences", n)
     write_summaries(docs.sparkSession, [out], checked_at, runs_path)
     return out
@@ -147,7 +129,7 @@ def reconcile_catalogue(
                 outcomes.append(reconcile_collection(docs, replica, mappings, name, checked_at, log_path, runs_path, quarantine_path))
                 continue
             except Exception as e:
-                failed = Outcome(name, "error", None, str(e).splitlines()[0][:500] if str(e) else type(e).__name__)
+                failed = Outcome(name, "error", None, str(e) or type(e).__name__)
         write_summaries(spark, [failed], checked_at, runs_path)
         outcomes.append(failed)
     return outcomes

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import results as RS
-from dqkit.sources.sinks import append_once, ensure_table, location
+from dqkit.sources.sinks import location, read_runs, write_run
+from dqkit.sources.tables import read_table, spread
 
 log = logging.getLogger("dqkit")
-from dqkit.sources.tables import read_table, spread
 
 
 def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,13 +19,11 @@ def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store_flat(spark: SparkSession, tables_dir: str, flat: DataFrame, job: str) -> DataFrame:
-    """Append flat rows to the flat report table in one write, once per job; logs the rows written."""
+    """Write a job's flat rows to the report table, in place of what it wrote before; returns them."""
     path = location(spark, f"validation_clean_{job}", tables_dir)
-    schema = flat.withColumn("job", F.lit(job)).schema
-    ensure_table(spark, path, schema.simpleString()[len("struct<"):-1].replace(":", " "), ["job"])
-    written = append_once(flat.withColumn("job", F.lit(job)), path, {"job": job}, ["job"])
-    log.info("flat report rows written by %s: %s", job, "already present" if written is None else written)
-    return spark.read.schema(schema).parquet(path).filter(F.col("job") == job).drop("job")
+    written = write_run(flat.withColumn("job", F.lit(job)), path, {"job": job}, ["job"])
+    log.info("flat report rows written by %s: %s", job, written)
+    return read_runs(spark, path, flat.schema, {"job": job})
 
 
 def reprocess_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:

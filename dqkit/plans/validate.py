@@ -23,7 +23,7 @@ from dqkit.operators import results as RS
 from dqkit.operators.catalogue import CATALOGUE
 from dqkit.operators.checks import Result, RuleError, Suite
 from dqkit.operators.rules import normalize_rules
-from dqkit.sources.sinks import append_once
+from dqkit.sources.sinks import write_run
 
 RESULT_SCHEMA = (
     "expectation string, column_name string, parameters string, success boolean, observed_value string, "
@@ -118,7 +118,7 @@ def run_suite(df: DataFrame, rules: list, samples: int = 0) -> list[RuleOutcome]
                 single.run(parallelism=1)
             outcomes[i].result = finish()
         except Exception as e:
-            outcomes[i] = _error(rule, str(e).splitlines()[0][:500] if str(e) else type(e).__name__)
+            outcomes[i] = _error(rule, str(e) or type(e).__name__)
     return outcomes
 
 
@@ -191,9 +191,9 @@ def validate_table(
         [(doc["success"], json.dumps(doc["meta"]["run_id"]), json.dumps([doc], allow_nan=True))], RAW_SCHEMA
     )
     if raw_path:
-        append_once(raw.withColumn("run", F.lit(run_name)), raw_path, {"run": run_name}, ["run"])
+        write_run(raw.withColumn("run", F.lit(run_name)), raw_path, {"run": run_name}, ["run"])
     if clean_path:
         flat = RS.flatten(RS.parse_runs(raw)).select(*RS.FLAT_COLUMNS)
-        append_once(flat.withColumn("run", F.lit(run_name)), clean_path, {"run": run_name}, ["run"])
+        write_run(flat.withColumn("run", F.lit(run_name)), clean_path, {"run": run_name}, ["run"])
     result_rows = spark.createDataFrame([o.row() for o in outcomes], RESULT_SCHEMA)
     return outcomes, result_rows

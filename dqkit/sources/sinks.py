@@ -1,4 +1,4 @@
-"""Where jobs write, and how: idempotent partition overwrites and atomic table replacement.
+"""Where jobs write, and how: repeatable runs and atomic table replacement.
 
 Every job that writes takes its output location from the caller. The helpers
 here only resolve a default location inside the session's shared checkpoint
@@ -8,12 +8,15 @@ executor can reach.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORKSPACE_CONF = "spark.dqkit.workspace"
 
@@ -59,31 +62,44 @@ def location(spark: SparkSession, name: str, tables_dir: str | None = None) -> s
     return base + "/" + name
 
 
-# Characters Spark escapes in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+COMMITS = "run_key string, attempt string, rows bigint"
 
 
-def escape_partition_value(v: str) -> str:
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in v)
+def _run_key(values: dict[str, str]) -> str:
+    return json.dumps(values, sort_keys=True)
 
 
-def partition_path(path: str, values: dict[str, str]) -> str:
-    return path.rstrip("/") + "".join(f"/{k}={escape_partition_value(str(v))}" for k, v in values.items())
+def write_run(df: DataFrame, path: str, values: dict[str, str], partition_by: list[str]) -> int:
+    """Write ``df`` as the run named by ``values``, in place of an earlier write of that run; returns its rows.
 
-
-def append_once(df: DataFrame, path: str, values: dict[str, str], partition_by: list[str]) -> int | None:
-    """Append ``df`` as the partition ``values`` unless that partition already exists.
-
-    Returns the rows written, or ``None`` when the partition was already
-    there: a run is identified by its partition (for example source and check
-    time), so a retried run leaves the first result in place instead of
-    appending a copy, and nothing is ever overwritten or deleted. An empty
-    frame writes no files.
+    Each write goes to partitions of its own attempt and counts only once its
+    commit row is there. A repeated run thus replaces its rows, and what a
+    failed write left behind is never read. Nothing is overwritten or deleted.
+    Read the table with :func:`read_runs`.
     """
-    spark = df.sparkSession
-    if exists(spark, partition_path(path, values)):
-        return None
-    return append(df, path, partition_by)
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows = append(df.withColumn("attempt", F.lit(attempt)), path, [*partition_by, "attempt"])
+    df.sparkSession.createDataFrame([(_run_key(values), attempt, rows)], COMMITS).coalesce(1).write.mode("append").parquet(path.rstrip("/") + "_commits")
+    return rows
+
+
+def read_runs(spark: SparkSession, path: str, schema: str | T.StructType, values: dict[str, str] | None = None) -> DataFrame:
+    """The rows that each run wrote last, or those of the run ``values`` only; empty when nothing was written."""
+    schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    if not exists(spark, path.rstrip("/") + "_commits"):
+        return spark.createDataFrame([], schema)
+    last = spark.read.schema(COMMITS).parquet(path.rstrip("/") + "_commits").groupBy("run_key").agg(F.max(F.struct("attempt", "rows")).alias("last"))
+    if values is None:
+        last = last.where("last.rows > 0").select("last.attempt")
+        if not exists(spark, path):
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(T.StructType([*schema, T.StructField("attempt", T.StringType())])).parquet(path)
+        return rows.join(last, "attempt", "left_semi").select(*schema.names)
+    found = last.where(F.col("run_key") == _run_key(values)).select("last.*").collect()
+    if not found or not found[0]["rows"]:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("attempt", T.StringType())])).parquet(path)
+    return rows.where(F.col("attempt") == found[0]["attempt"]).select(*schema.names)
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
@@ -127,8 +143,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     follows the greatest pointer, so they see the old or the new version,
     never a half-written one. Nothing is deleted.
     """
-    import time
-
     spark = df.sparkSession
     base = path.rstrip("/")
     stamp = f"{time.time_ns():020d}_{uuid.uuid4().hex}"

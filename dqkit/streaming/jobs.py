@@ -189,32 +189,40 @@ def validation_batches(stream: DataFrame, rules: list, home: str) -> None:
     run_available(stream, f"{home}/checkpoint", process)
 
 
-def streamable_rules(rules: DataFrame, table: str, sample: DataFrame) -> list:
-    """The table's per-row single-column rules that bind; the rest need the whole table."""
-    out = []
+def streamable_rules(rules: DataFrame, table: str, sample: DataFrame) -> tuple[list, list]:
+    """The table's distinct per-row single-column rules: those that bind, and those whose column or arguments do not fit."""
+    out, unfit = [], []
     probe = Suite(normalize_temporal(sample))
-    for rule in table_rules(rules, table):
+    for rule in table_rules(rules.distinct(), table):
         if rule["expectation"] not in ROW_CHECKS or not rule["parameters_ok"]:
             continue
         try:
             bind_rule(probe, rule)
         except ValueError:
+            unfit.append(rule)
             continue
         out.append(rule)
-    return out
+    return out, unfit
 
 
 def stream_validation_replica(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Row-check counts of the voucher replica, accumulated batch by batch."""
     home = stream_home(spark, "stream_validation_replica", tables_dir)
     table = read_table(spark, tables_dir, "voucher_replica")
-    rules = streamable_rules(read_table(spark, tables_dir, "dq_rules"), "VOUCHER_REPLICA", table)
+    rules, unfit = streamable_rules(read_table(spark, tables_dir, "dq_rules"), "VOUCHER_REPLICA", table)
     validation_batches(stream_table(spark, tables_dir, "voucher_replica", table.schema, max_files), rules, home)
     reports = BatchSink(f"{home}/reports").read(spark, BATCH_REPORT_SCHEMA)
     keys = ["expectation", "column_name", "parameters"]
-    return reports.groupBy(*keys).agg(
+    counts = reports.groupBy(*keys).agg(
         F.sum("element_count").cast("bigint").alias("element_count"), F.sum("unexpected_count").cast("bigint").alias("unexpected_count")
     )
+    if not unfit:
+        return counts
+    # Every bound rule has counted all rows that arrived.
+    arrived = (counts.agg(F.max("element_count")).first()[0] or 0) if rules else table.count()
+    schema = "expectation string, column_name string, parameters string"
+    rest = spark.createDataFrame([tuple(rule[k] for k in keys) for rule in unfit], schema)
+    return counts.unionByName(rest.select(*keys, F.lit(arrived).cast("bigint").alias("element_count"), F.lit(None).cast("bigint").alias("unexpected_count")))
 
 
 # ---------------------------------------------------------------- document quarantine

@@ -53,26 +53,25 @@ def test_json_values_by_hand(spark, small):
     assert rows["doc_schema"].unexpected_count == sum(1 for d in vouchers if not conforms(d))
 
 
-# The sample frame of the rule-table walkthrough: two float columns, a text
-# column with blank values, and a date column.
+# A made-up parcel table: weight, price, note and dispatch day.
 SAMPLE = [
-    (1.1, 4.4, "HOLA", dt.datetime(1956, 1, 1)),
-    (2.2, 5.5, "", dt.datetime(2029, 1, 1)),
-    (3.3, 6.6, " ", dt.datetime(2014, 1, 1)),
-    (1.0, 1.0, "21", dt.datetime(2004, 1, 1)),
+    (2.5, 7.0, "fragile", dt.datetime(2021, 3, 4)),
+    (0.5, 9.5, "", dt.datetime(1999, 6, 7)),
+    (8.0, 8.0, "  ", dt.datetime(2031, 8, 9)),
+    (4.0, 6.0, "gift", dt.datetime(2011, 2, 3)),
 ]
 RULES = [
     ("C", "expect_column_values_to_not_be_null", "{}", True, None),
     ("NONE", "expect_table_row_count_to_equal", '{"expectedValues":{"value":4}}', True, None),
-    ("A", "expect_column_max_to_be_between", '{"expectedValues":{"value":[0,3]}}', False, None),
+    ("A", "expect_column_max_to_be_between", '{"expectedValues":{"value":[0,5]}}', False, None),
     ("D", "expect_column_values_to_be_between", '{"expectedValues":{"between":["2000-01-01","2025-01-01"]}}', False, 2),
-    ("C", "expect_column_values_to_be_in_set", '{"expectedValues":{"list":["HOLA","21"]}}', False, 2),
-    ("C", "expect_column_value_lengths_to_equal", '{"expectedValues":{"between":[0,9],"value":4}}', False, 3),
+    ("C", "expect_column_values_to_be_in_set", '{"expectedValues":{"list":["fragile","gift"]}}', False, 2),
+    ("C", "expect_column_value_lengths_to_equal", '{"expectedValues":{"value":4}}', False, 3),
     ("B", "expect_column_values_to_be_in_set", '{"expectedValues":{"list":[]}}', False, "error"),
     ("A", "expect_nothing", "{}", False, "error"),
     ("A", "expect_column_to_exist", "{bad", False, "error"),
-    ("A", "expect_column_values_to_be_in_set", '{"expectedValues":{"list":["Male","F","m"]}}', False, 4),
-    ("C", "expect_column_value_lengths_to_be_between", '{"expectedValues":{"between":[1,4]}}', False, 1),
+    ("A", "expect_column_values_to_be_in_set", '{"expectedValues":{"list":["red","blue"]}}', False, 4),
+    ("C", "expect_column_value_lengths_to_be_between", '{"expectedValues":{"between":[1,7]}}', False, 1),
     ("B", "expect_column_pair_values_a_to_be_greater_than_b", '{"expectedValues":{"value":["A"]}}', False, 1),
     ("B", "expect_column_pair_values_a_to_be_greater_than_b", '{"expectedValues":{"value":["A", true]}}', True, 0),
 ]
@@ -90,7 +89,7 @@ def test_rule_table_walkthrough(spark):
         elif unexpected is not None:
             assert o.result.unexpected_count == unexpected, (o.expectation, o.result)
     assert outcomes[1].result.observed == 4
-    assert outcomes[2].result.observed == pytest.approx(3.3)
+    assert outcomes[2].result.observed == pytest.approx(8.0)
 
 
 def test_a_broken_pattern_fails_only_its_rule(spark):
@@ -132,16 +131,53 @@ def test_catalogue_covers_rule_vocabulary():
     assert all(s.required <= len(s.params) for s in CATALOGUE.values())
 
 
-def test_multicolumn_sum_by_hand(spark, tables):
-    import math
+def outcome(spark, rows, schema, name, column, args, opts=None):
+    from dqkit.operators.checks import Suite
+
+    suite = Suite(spark.createDataFrame(rows, schema))
+    finish = CATALOGUE[name].build(suite, column, args, opts or {})
+    suite.run()
+    return finish()
+
+
+def test_sum_of_columns(spark):
+    rows = [(1.0, -1.0), (2.0, 3.0), (None, 1.0), (None, None)]
+    r = outcome(spark, rows, "a double, b double", "expect_multicolumn_sum_to_equal", None, [["a", "b"], 0])
+    assert (r.element_count, r.missing_count, r.unexpected_count, r.success) == (4, 1, 2, False)
+
+
+def test_equal_pairs(spark):
+    r = outcome(spark, [(1, 1), (1, 2), (None, None)], "a int, b int", "expect_column_pair_values_to_be_equal", "a", ["b"])
+    assert (r.unexpected_count, r.success) == (1, False)
+
+
+@pytest.mark.parametrize("strictly,expected", [(False, 0), (True, 3)])
+def test_strict_order_counts_equal_neighbours(spark, strictly, expected):
+    rows = [(1, 5), (1, 5), (2, 5), (3, 6), (4, 6), (5, 7)]
+    r = outcome(spark, rows, "o int, v int", "expect_column_values_to_be_increasing", "v", [], {"order_by": "o", "strictly": strictly})
+    assert (r.unexpected_count, r.success) == (expected, expected == 0)
+
+
+def test_mostly_holds_for_uniqueness(spark):
+    rows = [(v,) for v in (1, 1, 2, 3, 4, 5, 6, 7, 8, 9)]
+    name = "expect_column_values_to_be_unique"
+    assert outcome(spark, rows, "v int", name, "v", [], {"mostly": 0.8}).success
+    assert not outcome(spark, rows, "v int", name, "v", [], {"mostly": 0.9}).success
+
+
+def test_sets_of_booleans_and_doubles(spark):
+    name = "expect_column_distinct_values_to_equal_set"
+    assert outcome(spark, [(True,), (False,)], "v boolean", name, "v", [[True, False]]).success
+    r = outcome(spark, [(1.0,), (2.5,)], "v double", name, "v", [[1, 3]])
+    assert (r.details["extra"], r.details["missing"], r.success) == (["2.5"], ["3.0"], False)
+    partition = {"values": [1, 2], "weights": [0.5, 0.5]}
+    assert outcome(spark, [(1.0,), (2.0,)], "v double", "expect_column_kl_divergence_to_be_less_than", "v", [partition, 0.1]).success
 
-    from tests import brute
 
-    amounts = [a for (a,) in brute.table(tables, "voucher_replica", "amount")]
-    missing = sum(1 for a in amounts if a is None or math.isnan(a))
-    bad = sum(1 for a in amounts if a is not None and not math.isnan(a) and a != 0)
-    r = check_jobs.check_multicolumn_sum(spark, tables).collect()[0]
-    assert (r.element_count, r.missing_count, r.unexpected_count, r.success) == (len(amounts), missing, bad, bad == 0)
+def test_all_modes_and_unexpected_values_are_listed(spark):
+    rows = [(v,) for v in range(1500)]
+    assert len(outcome(spark, rows, "v int", "expect_column_most_common_value_to_be_in_set", "v", [[1]]).observed) == 1500
+    assert len(outcome(spark, rows, "v int", "expect_column_distinct_values_to_be_in_set", "v", [[1]]).details["extra"]) == 1499
 
 
 def test_row_check_samples_are_the_most_frequent(spark):

@@ -74,9 +74,10 @@ def test_rerun_does_not_duplicate(spark, small):
 
 def test_run_summary_written(spark, small):
     J.reconcile_taxonomies(spark, small)
-    from dqkit.sources.sinks import location
+    from dqkit.plans.reconcile import RUN_SCHEMA
+    from dqkit.sources.sinks import location, read_runs
 
-    runs = spark.read.parquet(location(spark, "reconciliation_runs", small)).filter(F.col("source") == "taxonomies").collect()
+    runs = read_runs(spark, location(spark, "reconciliation_runs", small), RUN_SCHEMA).filter(F.col("source") == "taxonomies").collect()
     assert runs and runs[0].outcome in ("clean", "differences")
 
 

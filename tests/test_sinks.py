@@ -1,4 +1,4 @@
-"""Write helpers: append-once runs, versioned replacement, exactly-once batches, spreading."""
+"""Write helpers: repeatable runs, versioned replacement, exactly-once batches, spreading."""
 
 import os
 
@@ -9,16 +9,25 @@ from dqkit.sources.tables import spread
 from dqkit.streaming.sinks import BatchSink, latest_per_key
 
 
-def test_append_once(spark, tmp_path):
-    path = str(tmp_path / "log")
-    df = spark.createDataFrame([("a", "r1", 1), ("a", "r1", 2)], "source string, run string, v int")
-    assert sinks.append_once(df, path, {"source": "a", "run": "r1"}, ["source", "run"]) == 2
-    assert sinks.append_once(df, path, {"source": "a", "run": "r1"}, ["source", "run"]) is None
-    assert spark.read.parquet(path).count() == 2
-    other = spark.createDataFrame([("a", "r:2", 3)], "source string, run string, v int")
-    assert sinks.append_once(other, path, {"source": "a", "run": "r:2"}, ["source", "run"]) == 1
-    assert sinks.append_once(other, path, {"source": "a", "run": "r:2"}, ["source", "run"]) is None
-    assert spark.read.parquet(path).count() == 3
+def test_a_repeated_run_replaces_its_rows(spark, tmp_path):
+    path, schema, by = str(tmp_path / "log"), "v int, source string, run string", ["source", "run"]
+    first, second = {"source": "a", "run": "r1"}, {"source": "a", "run": "r:2"}
+    make = lambda run, *values: spark.createDataFrame([(v, "a", run) for v in values], schema)
+    assert sinks.read_runs(spark, path, schema).count() == 0
+    assert sinks.write_run(make("r1", 1, 2), path, first, by) == 2
+    assert sinks.write_run(make("r:2", 3), path, second, by) == 1
+    assert sinks.write_run(make("r1", 4), path, first, by) == 1
+    assert sorted(r.v for r in sinks.read_runs(spark, path, schema).collect()) == [3, 4]
+    assert [r.v for r in sinks.read_runs(spark, path, schema, first).collect()] == [4]
+    assert sinks.write_run(make("r1"), path, first, by) == 0
+    assert [r.v for r in sinks.read_runs(spark, path, schema).collect()] == [3]
+
+
+def test_a_write_without_its_commit_is_not_read(spark, tmp_path):
+    path, schema = str(tmp_path / "log"), "v int, run string"
+    sinks.write_run(spark.createDataFrame([(1, "r")], schema), path, {"run": "r"}, ["run"])
+    sinks.append(spark.createDataFrame([(2, "r", "half-written")], schema + ", attempt string"), path, ["run", "attempt"])
+    assert [r.v for r in sinks.read_runs(spark, path, schema).collect()] == [1]
 
 
 def test_replace_table_keeps_old_versions(spark, tmp_path):

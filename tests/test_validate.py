@@ -1,8 +1,8 @@
 import json
 
-
 from dqkit.plans import validate_jobs as J
-from dqkit.sources.sinks import location
+from dqkit.plans.validate import RAW_SCHEMA
+from dqkit.sources.sinks import location, read_runs
 from tests import brute
 
 
@@ -15,11 +15,11 @@ def test_validate_tables(spark, tables):
         for r in rows:
             if r.error:
                 assert r.success is False and r.unexpected_count is None
-        raw = spark.read.parquet(location(spark, f"validation/{J.TABLES[table]}_raw", tables)).collect()
+        raw = read_runs(spark, location(spark, f"validation/{J.TABLES[table]}_raw", tables), RAW_SCHEMA).collect()
         assert len(raw) == 1
         doc = json.loads(raw[0].run_validation)
         assert len(doc[0]["results"]) == len(rows)
-        clean = spark.read.parquet(location(spark, f"validation/{J.TABLES[table]}_clean", tables))
+        clean = read_runs(spark, location(spark, f"validation/{J.TABLES[table]}_clean", tables), "expectation_type string, run string")
         assert clean.count() == len(rows)
 
 
@@ -116,7 +116,7 @@ def test_no_rules_gives_no_rows_and_a_passing_run(spark, tmp_path):
     raw = str(tmp_path / "raw")
     outcomes, rows = validate_table(df, rules, "EMPTY", dt.datetime(2025, 1, 2, 3, 4, 5), raw, str(tmp_path / "clean"))
     assert outcomes == [] and rows.count() == 0
-    stored = spark.read.parquet(raw)
+    stored = read_runs(spark, raw, RAW_SCHEMA)
     assert stored.count() == 1 and stored.first().run_status is True
     stats = RS.run_statistics(RS.parse_runs(stored)).first()
     assert (stats.evaluated, stats.all_passed, stats.success_percent) == (0, True, None)
