@@ -44,7 +44,7 @@ def _letters() -> list[np.ndarray]:
 class _Grams(dict):
     """Rows of ``vectors`` by letter triple; a vector is made when its triple is first met."""
 
-    vectors = np.zeros((32_768, SIZE), np.float32)
+    vectors = np.zeros((16_384, SIZE), np.float32)
     chosen = np.zeros((2_048, SIZE), np.float32)
 
     def __missing__(self, gram: int) -> int:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 _WORD_END = "</w>"
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 
 
 def tokenizer_spec(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
