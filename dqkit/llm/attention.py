@@ -18,7 +18,7 @@ CONTEXT, SCORED = 8, 24
 LENGTH = CONTEXT + SCORED
 WIDTH, HIDDEN = 24, 64
 PAD = CLASSES  # stands before a text
-WINDOWS_AT_ONCE = 1024
+WINDOWS_AT_ONCE = 128
 
 
 def windows(ids: np.ndarray) -> np.ndarray:
@@ -84,16 +84,37 @@ class Model:
         return {"x": x, "q": q, "k": k, "v": v, "fit": fit, "mixed": mixed, "hidden": hidden, "log": logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))}
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """The log10 probability of every subword of the texts, given as ids, one text after the other."""
+        """The log10 probability of every subword of the texts, given as ids, one text after the other.
+
+        The same network as in :meth:`forward`. What depends on a class and its
+        place alone is computed once, and only the sums of the exponentials
+        are kept, not a probability for every class.
+        """
+        w = self.weights
+        x = (w["places"][:, None] + w["classes"]).reshape(-1, WIDTH)
+        queries, keys, values = x @ w["query"] / np.float32(WIDTH**0.5), x @ w["key"], x @ w["value"] @ w["mixed"]
+        own, first = x @ w["own"] + w["bias"], np.arange(LENGTH) * (CLASSES + 1)
+        prior, ones = np.exp(w["prior"]), np.ones(LENGTH, np.float32)
         rows = np.concatenate([windows(ids) for ids in texts])
         found = []
         for start in range(0, len(rows), WINDOWS_AT_ONCE):
             some = rows[start : start + WINDOWS_AT_ONCE]
             known = np.where(some >= 0, self.classes[some], PAD)
-            log = self.forward(known[:, :-1])["log"]
-            target, ids = known[:, CONTEXT + 1 :], some[:, CONTEXT + 1 :]
-            value = np.take_along_axis(log, np.minimum(target, CLASSES - 1)[:, :, None], axis=2)[:, :, 0] / np.log(10) + self.shares[known[:, CONTEXT:-1], ids]
-            found.append(value[ids >= 0])
+            at = known[:, :-1] + first
+            fit = queries.take(at[:, CONTEXT:], axis=0) @ keys.take(at, axis=0).transpose(0, 2, 1)
+            np.exp(np.clip(fit, -60, 60, out=fit), out=fit)
+            fit *= _MASK == 0
+            pads = known[:, :-1] == PAD
+            padded = np.flatnonzero(pads.any(axis=1))
+            fit[padded] *= 1 - pads[padded, None] * _OTHERS
+            fit /= (fit @ ones)[:, :, None]
+            hidden = fit @ values.take(at, axis=0)
+            hidden += own.take(at[:, CONTEXT:], axis=0)
+            logits = np.tanh(hidden, out=hidden).reshape(-1, HIDDEN) @ w["out"]
+            target, ids = known[:, CONTEXT + 1 :].ravel(), some[:, CONTEXT + 1 :].ravel()
+            target = np.minimum(target, CLASSES - 1)
+            log = logits.ravel().take(np.arange(0, logits.size, CLASSES) + target) + w["prior"][target] - np.log(np.exp(logits, out=logits) @ prior)
+            found.append((log / np.log(10) + self.shares[known[:, CONTEXT:-1].ravel(), ids])[ids >= 0])
         return np.concatenate(found).astype(float)
 
 
@@ -141,6 +162,8 @@ def train(sample: np.ndarray, classes: np.ndarray, counts: np.ndarray, epochs: i
                 first += 0.1 * (slope - first)
                 second += 0.01 * (slope**2 - second)
                 weights[name] -= pace * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    # The hidden values lie between -1 and 1, so this keeps the exponential of every output within a float.
+    weights["out"] *= min(1.0, 60 / np.abs(weights["out"]).sum(axis=0).max())
     return model
 
 
