@@ -73,48 +73,3 @@ def render_value(c: Column, dtype: T.DataType, null_text: str | None = "None") -
     else:
         out = c.cast("string")
     return out if null_text is None else F.coalesce(out, F.lit(null_text))
-
-
-# A chunk of compact JSON up to the next structural comma or colon; string
-# literals are consumed whole so separators inside them are kept, and \G
-# makes each chunk start where the previous one ended.
-_JSON_SEPARATOR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+)([,:])'
-
-
-def spaced_json(compact: Column) -> Column:
-    """Turn compact JSON into the common ``", "`` / ``": "`` layout of JSON writers."""
-    return F.regexp_replace(compact, _JSON_SEPARATOR, "$1$2 ")
-
-
-def _exponent_text(j: Column) -> Column:
-    """Java's ``1.0E-5`` / ``1.5E20`` in the common JSON writers' form ``1e-05`` / ``1.5e+20``."""
-    mant = F.regexp_replace(F.regexp_extract(j, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    exp = F.regexp_extract(j, r"E(-?[0-9]+)$", 1).cast("int")
-    sign = F.when(exp < 0, "-").otherwise("+")
-    return F.concat(mant, F.lit("e"), sign, F.lpad(F.abs(exp).cast("string"), 2, "0"))
-
-
-def render_json_value(v: Column) -> Column:
-    """Render one JSON value (a variant) as the text it was written as.
-
-    A string gives its decoded value; an absent field or JSON null gives
-    ``None``; arrays and objects give their JSON text in the usual spaced
-    layout. Numbers keep their written form: the variant stores decimals
-    without trailing zeros, so a decimal without a point gets back the
-    ``.0`` that writers always put on whole floats, and exponent forms use
-    the writers' ``1e-05`` spelling.
-    """
-    return render_json_text(v, F.to_json(v))
-
-
-def render_json_text(v: Column, j: Column) -> Column:
-    """:func:`render_json_value` for a variant ``v`` whose compact JSON text ``j`` is already at hand."""
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull() | (j == "null"), F.lit("None"))
-        .when(j.startswith('"'), F.try_variant_get(v, "$", "string"))
-        .when(j.startswith("[") | j.startswith("{"), spaced_json(j))
-        .when(kind.startswith("DECIMAL") & ~j.contains("."), F.concat(j, F.lit(".0")))
-        .when(kind.startswith("DOUBLE") & j.contains("E"), _exponent_text(j))
-        .otherwise(j)
-    )

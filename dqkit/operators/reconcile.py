@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqkit.functions.text import NULL_LIKE, normalized, render_value, strip_outer, values_equivalent, wall_clock
-from dqkit.sources.documents import PARSED, object_id, parse_documents, project_fields
+from dqkit.sources.documents import WRITTEN, with_fields
 
 DIFF_COLUMNS = ["object_id", "value_source", "value_target", "column_difference", "timestamp_checked", "source"]
 DIFF_SCHEMA = (
@@ -69,14 +69,12 @@ def document_rows(docs: DataFrame, pairs: list[tuple[str, str]], key: str = "doc
     ``keep`` columns), so one parse can serve both the comparison and the
     quarantine of bad lines.
     """
-    extra = keep or []
-    parsed = parse_documents(docs.select(key, "doc", *extra))
+    rows = with_fields(docs, [s for s, _ in pairs])
+    values = [F.coalesce(F.get(WRITTEN, F.lit(i)), F.lit("None")).alias(f"_c{i}") for i in range(len(pairs))]
+    is_document = F.col(WRITTEN).isNotNull()
     if keep is None:
-        parsed = parsed.filter("is_document")
-        cols = [F.col(key).alias("object_id")]
-    else:
-        cols = [F.col(key).alias("object_id"), "is_document", *extra, F.length("doc").alias("doc_length")]
-    return project_fields(parsed, {f"_c{i}": s for i, (s, _) in enumerate(pairs)}, cols)
+        return rows.filter(is_document).select(F.col(key).alias("object_id"), *values)
+    return rows.select(F.col(key).alias("object_id"), is_document.alias("is_document"), *keep, F.length("doc").alias("doc_length"), *values)
 
 
 def replica_rows(replica: DataFrame, pairs: list[tuple[str, str]], key: str = "object_id") -> DataFrame:
@@ -224,8 +222,12 @@ def extract_fields(docs: DataFrame, mappings: DataFrame, collection: str) -> Dat
     first_source: dict[str, str] = {}
     for s, t in pairs:
         first_source.setdefault(t, s)
-    parsed = parse_documents(docs.select("doc")).filter("is_document")
-    return project_fields(parsed, {t: s for t, s in first_source.items()}, [object_id(F.col(PARSED)).alias("object_id")])
+    rows = with_fields(docs.select("doc"), ["_id.$oid", "_id", *first_source.values()]).filter(F.col(WRITTEN).isNotNull())
+    value = lambda i: F.get(WRITTEN, F.lit(i))
+    return rows.select(
+        F.coalesce(value(0), value(1)).alias("object_id"),
+        *[F.coalesce(value(i), F.lit("None")).alias(t) for i, t in enumerate(first_source, 2)],
+    )
 
 
 def null_like_text(c: Column) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqkit.functions.jsonpath import field, starts_object
-from dqkit.functions.text import render_json_text
+from dqkit.functions.written import written_fields
 
 PARSED = "_parsed"
+WRITTEN = "_written"
 
 
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
@@ -52,20 +53,13 @@ def object_id(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(idv, "$['$oid']", "string"), F.try_variant_get(idv, "$", "string"))
 
 
-def project_fields(parsed: DataFrame, paths: dict[str, str], keep: list[str]) -> DataFrame:
-    """Select ``keep`` plus one text column per ``{output: dotted path}``, rendered for comparison.
+def with_fields(docs: DataFrame, paths: list[str], doc_col: str = "doc") -> DataFrame:
+    """Add the fields at dotted ``paths`` as written: one array of texts, null for a line that is not a JSON object.
 
-    The paths are the declared schema of the documents: fields outside them are
-    never materialised, and an absent field is ``None`` rather than dropped.
+    As in :func:`parse_documents`, a one-row generator keeps filters from
+    repeating the parse.
     """
-    v = F.col(PARSED)
-    items = list(paths.items())
-    # Each field's variant and its JSON text are materialised once, in their
-    # own projections, before the rendering rules read them several times.
-    fields = parsed.select(*keep, *[field(v, p).alias(f"_v{i}") for i, (_, p) in enumerate(items)])
-    kept = fields.columns[: len(fields.columns) - len(items)]
-    texts = fields.select(*kept, *[F.col(f"_v{i}") for i in range(len(items))], *[F.to_json(F.col(f"_v{i}")).alias(f"_j{i}") for i in range(len(items))])
-    return texts.select(*kept, *[render_json_text(F.col(f"_v{i}"), F.col(f"_j{i}")).alias(out) for i, (out, _) in enumerate(items)])
+    return docs.select("*", F.explode(F.array(written_fields(F.col(doc_col), paths))).alias(WRITTEN))
 
 
 def quarantine(parsed: DataFrame, keep: list[str], doc_col: str = "doc") -> DataFrame:

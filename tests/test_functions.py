@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dqkit.functions.jsonpath import json_path, strict_json
-from dqkit.functions.text import double_text, render_json_value, spaced_json, values_equivalent
+from dqkit.functions.text import double_text, values_equivalent
+from dqkit.functions.written import written_fields, written_values
 
 # Pairs of cell texts as a source and its replica might hold them, with whether
 # reconciliation must treat them as the same value.
@@ -38,21 +39,24 @@ def test_strict_json(spark):
     assert got == expected
 
 
-def test_render_json_value_keeps_written_form(spark):
-    doc = '{"s": "h\\u00e9", "f": 624.0, "g": 1.50, "i": 500, "b": true, "n": null, "a": ["x", "y, z"], "e": 1e-05, "big": 12345678.9}'
-    df = spark.createDataFrame([(doc,)], "d string").select(F.parse_json("d").alias("v"))
-    names = ["s", "f", "g", "i", "b", "n", "a", "e", "big", "absent"]
-    row = df.select(*[render_json_value(F.try_variant_get("v", f"$.{k}", "variant")).alias(k) for k in names]).collect()[0]
-    assert row.s == "hé"
-    assert row.f == "624.0"
-    assert row.g == "1.5"
-    assert row.i == "500"
-    assert row.b == "true"
-    assert row.n == "None"
-    assert row.a == '["x", "y, z"]'
-    assert row.e == "1e-05"
-    assert row.big == "12345678.9"
-    assert row.absent == "None"
+def test_written_values_keep_their_spelling(spark):
+    # Values as made-up writers might spell them, each compared with its own text.
+    spellings = ["12.50", "[1,2]", '{"b":1,"a":2}', "1E3", '["\\u00e9"]', "1.0", "12345678901234567890123456789012345678901", "-0", "true", '{ "k" : [ 1 , "x, y" ] }']
+    docs = [(f' {{"first": "}}", "nested": {{"value" : {text} }}, "value": {text}}}\n', text) for text in spellings]
+    df = spark.createDataFrame(docs, "doc string, text string")
+    for row in df.select("text", written_fields(F.col("doc"), ["value", "nested.value", "absent", "first", "first.value"]).alias("found")).collect():
+        assert row.found == [row.text, row.text, None, "}", None]
+
+
+def test_written_values_of_texts_and_nulls():
+    doc = '{"s": "h\\u00e9", "n": null, "half": "\\ud800", "a.b": 1, "a": {"b": 2}}'
+    assert written_values(doc, ["s", "n", "half", "a.b", "a"]) == ["hé", None, "?", "2", '{"b": 2}']
+
+
+@pytest.mark.parametrize("text", [None, "", "[1]", '{"a": 1} x', '{"a": NaN}', '{"a": 1, "a": 2}', '{"b": {"a": 1, "a": 2}}', '{"a": 5', '{"a": 1,}', '{"a" 1}', "{,}", '{"a": 01}', '{"a": "\t"}', '{"a":' + "[" * 200_000])
+def test_written_values_refuse_what_is_not_one_object(text):
+    # Deliberately broken documents, made up for this test.
+    assert written_values(text, ["a", "b.a"]) is None
 
 
 def test_double_text(spark):
@@ -60,11 +64,6 @@ def test_double_text(spark):
     assert [r[0] for r in df.select(double_text(F.col("x"))).collect()] == ["10000000.0", "12345678.9", "5.0", "0.25"]
 
 
-def test_spaced_json(spark):
-    df = spark.createDataFrame([('["a,b","c:d",{"k":[1,2]}]',)], "j string")
-    assert df.select(spaced_json(F.col("j"))).collect()[0][0] == '["a,b", "c:d", {"k": [1, 2]}]'
-
-
 @pytest.mark.parametrize("dotted,path", [("merchant.id", "$['merchant']['id']"), ("it's", "$['it\\'s']")])
 def test_json_path(dotted, path):
     assert json_path(dotted) == path

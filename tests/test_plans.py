@@ -14,14 +14,14 @@ def plan(df) -> str:
 
 
 
-def test_reconciliation_is_one_join_without_python(spark, small):
+def test_reconciliation_is_one_join_and_reads_documents_once(spark, small):
     docs = reconcile_jobs.documents(spark, small, "vouchers")
     replica = reconcile_jobs.replica(spark, small, "vouchers")
     diffs = R.differences(docs, replica, reconcile_jobs.mappings(spark, small), "vouchers")
     p = plan(diffs)
     joins = p.count("SortMergeJoin") + p.count("BroadcastHashJoin") + p.count("ShuffledHashJoin")
     assert joins == 1, p
-    assert "PythonUDF" not in p and "EvalPython" not in p
+    assert p.count("ArrowEvalPython") == 1, p
 
 
 def test_replica_scan_reads_only_mapped_columns(spark, small):
