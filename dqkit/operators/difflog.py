@@ -149,19 +149,20 @@ def recurring_differences(log: DataFrame, min_runs: int = 3) -> DataFrame:
 
 
 def run_to_run_changes(log: DataFrame) -> DataFrame:
-    """Each run against the previous run of its source: cells new and resolved."""
+    """Each run against the previous run of its source: cells new and resolved.
+
+    Every cell looks up the run it was last seen in, so cells are dealt by
+    source, object and column, never by run. Only counts per run are joined.
+    """
     cells = log.filter(F.col("source").isNotNull()).select("source", TS, "object_id", "column_difference").distinct()
-    runs = cells.groupBy("source", TS).agg(F.count(F.lit(1)).alias("cells"))
+    seen = Window.partitionBy("source", "object_id", "column_difference").orderBy(TS)
+    since = cells.withColumn("seen_before", F.lag(TS).over(seen)).groupBy("source", TS, "seen_before").agg(F.count(F.lit(1)).alias("cells"))
     w = Window.partitionBy("source").orderBy(TS)
+    runs = since.groupBy("source", TS).agg(F.sum("cells").alias("cells"))
     runs = runs.withColumn("previous_checked", F.lag(TS).over(w)).withColumn("previous_cells", F.lag("cells").over(w))
-    cur = cells.join(runs.select("source", TS, "previous_checked"), ["source", TS])
-    prev = cells.select(
-        "source", F.col(TS).alias("previous_checked"), "object_id", "column_difference"
-    )
-    kept_key = ["source", "previous_checked", "object_id", "column_difference"]
-    kept = cur.join(prev, [cur[k].eqNullSafe(prev[k]) for k in kept_key], "left_semi").groupBy("source", TS).agg(
-        F.count(F.lit(1)).alias("kept")
-    )
+    kept = since.select("source", TS, F.col("seen_before").alias("previous_checked"), F.col("cells").alias("kept")).join(
+        runs.select("source", TS, "previous_checked"), ["source", TS, "previous_checked"], "left_semi"
+    ).select("source", TS, "kept")
     out = runs.join(kept, ["source", TS], "left").fillna(0, subset=["kept"])
     return out.select(
         "source",

@@ -253,15 +253,16 @@ def approx_quantiles(df: DataFrame, column: str, quantiles: list[float], rank_er
     )
 
 
-def tree_depths(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def tree_depths(nodes: DataFrame) -> DataFrame:
     """Depth and root of every node of a parent-link forest, by pointer jumping.
 
     ``nodes`` has ``id`` and ``parent`` (null for a root; a parent that is not
-    a node makes a root too). Each round joins every unfinished node to its
-    current ancestor, doubling the distance covered, so a chain of length d
-    finishes in about log2(d) rounds of distributed joins. Nodes on a cycle,
+    a node makes a root too). Each round joins the unfinished nodes to their
+    current ancestors, doubling the distance covered, so a chain of length d
+    finishes in about log2(d) rounds of distributed joins. Finished nodes leave
+    the join: all those of a tree share its root as ancestor. Nodes on a cycle,
     or leading into one, never reach a root and keep a null depth and root.
-    Lineage is cut with ``checkpoint()`` every few rounds.
+    Every round is checkpointed, so a lost executor costs one round at most.
     """
     # Lineage cuts need a checkpoint folder; the workspace sets one when the
     # session has none.
@@ -278,19 +279,16 @@ def tree_depths(nodes: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     )
     n = state.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    for i in range(rounds):
-        t = state.select(F.col("id").alias("t_id"), F.col("cur").alias("t_cur"), F.col("hops").alias("t_hops"), F.col("done").alias("t_done"))
-        step = state.join(t, (F.col("cur") == F.col("t_id")) & ~F.col("done"), "left")
-        state = step.select(
-            "id",
-            F.when(F.col("done"), F.col("cur")).otherwise(F.col("t_cur")).alias("cur"),
-            F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("t_hops")).alias("hops"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("t_done")).alias("done"),
-        )
-        if (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+    for _ in range(rounds):
+        state = state.checkpoint()
+        waiting = state.filter(~F.col("done"))
+        if waiting.isEmpty():
             break
+        ancestors = state.select(F.col("id").alias("cur"), F.col("cur").alias("next"), F.col("hops").alias("further"), F.col("done").alias("at_root"))
+        moved = waiting.join(ancestors, "cur").select(
+            "id", F.col("next").alias("cur"), (F.col("hops") + F.col("further")).alias("hops"), F.col("at_root").alias("done")
+        )
+        state = state.filter("done").unionByName(moved)
     return state.select(
         "id",
         F.when(F.col("done"), F.col("cur")).alias("root_id"),

@@ -117,14 +117,25 @@ def flatten(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     )
 
 
-def latest_run(parsed: DataFrame) -> DataFrame:
-    """The run with the greatest run time, ties to the greater run name (a top-1, not a sort)."""
-    return parsed.orderBy(F.col("run_time").desc_nulls_last(), F.col("run_name").desc_nulls_last(), F.col("run_validation").desc()).limit(1)
+def _run_order() -> tuple[Column, Column]:
+    """Run time and run name of a stored row, read from its ``run_id`` alone."""
+    rid = strict_json(F.col("run_id"))
+    return utc_timestamp(F.try_variant_get(rid, "$.run_time", "string")), F.try_variant_get(rid, "$.run_name", "string")
+
+
+def latest_run(raw: DataFrame) -> DataFrame:
+    """The stored row with the greatest run time, ties to the greater run name.
+
+    A top-1, not a sort: each task keeps one row, and no run document is parsed.
+    """
+    time, name = _run_order()
+    return raw.orderBy(time.desc_nulls_last(), name.desc_nulls_last(), F.col("run_validation").desc()).limit(1)
 
 
-def first_run(parsed: DataFrame) -> DataFrame:
-    """The run with the least run time, ties to the lesser run name."""
-    return parsed.orderBy(F.col("run_time").asc_nulls_last(), F.col("run_name").asc_nulls_last(), F.col("run_validation").asc()).limit(1)
+def first_run(raw: DataFrame) -> DataFrame:
+    """The stored row with the least run time, ties to the lesser run name; see :func:`latest_run`."""
+    time, name = _run_order()
+    return raw.orderBy(time.asc_nulls_last(), name.asc_nulls_last(), F.col("run_validation").asc()).limit(1)
 
 
 def _all_results(items: Column) -> Column:

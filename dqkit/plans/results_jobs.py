@@ -28,13 +28,13 @@ def _store_flat(spark: SparkSession, tables_dir: str, flat: DataFrame, job: str)
 
 def reprocess_latest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the latest stored run into flat report rows (and append them to the report)."""
-    flat = RS.flatten(RS.latest_run(runs(spark, tables_dir))).select(*RS.FLAT_COLUMNS)
+    flat = RS.flatten(RS.parse_runs(RS.latest_run(read_table(spark, tables_dir, "validation_raw")))).select(*RS.FLAT_COLUMNS)
     return _store_flat(spark, tables_dir, flat, "latest_run")
 
 
 def reprocess_first_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the earliest stored run into flat report rows."""
-    return RS.flatten(RS.first_run(runs(spark, tables_dir))).select(*RS.FLAT_COLUMNS)
+    return RS.flatten(RS.parse_runs(RS.first_run(read_table(spark, tables_dir, "validation_raw")))).select(*RS.FLAT_COLUMNS)
 
 
 def flatten_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def flatten_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def list_expectation_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check types evaluated in the latest run, repeats kept, missing types dropped."""
-    flat = RS.flatten(RS.latest_run(runs(spark, tables_dir)))
+    flat = RS.flatten(RS.parse_runs(RS.latest_run(read_table(spark, tables_dir, "validation_raw"))))
     return flat.filter(F.col("expectation_type").isNotNull()).select("expectation_type")
 
 

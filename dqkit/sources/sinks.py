@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dqkit.sources.tables import CATALOG
+
 WORKSPACE_CONF = "spark.dqkit.workspace"
 
 
@@ -103,12 +105,15 @@ def read_runs(spark: SparkSession, path: str, schema: str | T.StructType, values
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Append ``df`` in one write; returns the rows written."""
+    """Append ``df`` in one write to a folder, or to the table that ``catalog:<database>.<table>`` names; returns the rows written."""
     obs = Observation(f"append_{uuid.uuid4().hex}")
     w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    if path.startswith(CATALOG):
+        w.saveAsTable(path[len(CATALOG) :])
+    else:
+        w.parquet(path)
     return int(obs.get.get("rows", 0))
 
 

@@ -8,27 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Marks a place that names tables of the session's catalog instead of a path.
+CATALOG = "catalog:"
+PARTITIONS_CONF = "spark.dqkit.partitions"
+
+
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read ``<base>/<name>.parquet``; with ``columns`` only those are scanned."""
-    df = spark.read.parquet(table_path(base, name))
+    """Read ``<base>/<name>.parquet``; with ``columns`` only those are scanned.
+
+    With ``catalog:<database>`` as ``base``, the table of that name in the
+    database is read instead.
+    """
+    df = spark.table(f"{base[len(CATALOG):]}.{name}") if base.startswith(CATALOG) else spark.read.parquet(table_path(base, name))
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Deal the rows of a small or unsplittable input over all cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows over the number of partitions that ``spark.dqkit.partitions`` sets; without it they stay as read.
 
     A Parquet file with one row group is read by a single task however many
     cores there are, and CPU-heavy row work (JSON parsing, patterns) then runs
-    on one core. When the input has fewer partitions than the session's
-    parallelism its rows are dealt round-robin; a large input, already split
-    into many partitions, is left as it is.
+    on one core. The setting costs a shuffle of whole rows, so it is for such
+    inputs only.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    partitions = df.sparkSession.conf.get(PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:

@@ -72,3 +72,12 @@ def test_scans_read_only_needed_columns(spark, small):
     p = plan(log_jobs.latest_check_time(spark, small))
     schemas = [line for line in p.splitlines() if "ReadSchema" in line]
     assert schemas and all("value_source" not in line and "object_id" not in line for line in schemas), schemas
+
+
+def test_only_the_chosen_run_is_parsed(spark, small):
+    from dqkit.plans import results_jobs
+
+    p = plan(results_jobs.list_expectation_types(spark, small))
+    chosen = p.index("TakeOrderedAndProject")
+    assert "run_validation" in p[chosen:] and "parseJson(concat({\"k\":, run_validation" not in p[chosen:], p
+    assert "parseJson(concat({\"k\":, run_validation" in p[:chosen], p

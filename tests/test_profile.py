@@ -98,7 +98,7 @@ def test_tree_depths_with_cycle(spark):
     nodes = spark.createDataFrame(
         [("r", None), ("a", "r"), ("b", "a"), ("c", "b"), ("x", "y"), ("y", "x"), ("z", "x"), ("lonely", "missing")], "id string, parent string"
     )
-    got = {r.id: (r.root_id, r.depth) for r in PR.tree_depths(nodes, checkpoint_every=1).collect()}
+    got = {r.id: (r.root_id, r.depth) for r in PR.tree_depths(nodes).collect()}
     assert got == {"r": ("r", 1), "a": ("r", 2), "b": ("r", 3), "c": ("r", 4), "x": (None, None), "y": (None, None), "z": (None, None), "lonely": ("lonely", 1)}
 
 

@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from dqkit.plans import log_jobs
 from dqkit.sources import sinks
-from dqkit.sources.tables import spread
+from dqkit.sources.tables import read_table, spread
 from dqkit.streaming.sinks import BatchSink, latest_per_key
 
 
@@ -50,12 +51,27 @@ def test_batch_sink_skips_replayed_batches(spark, tmp_path):
     assert BatchSink(str(tmp_path / "empty")).read(spark, "key string, v int").count() == 0
 
 
-def test_spread_only_small_inputs(spark):
-    n = spark.sparkContext.defaultParallelism
+def test_rows_are_spread_only_when_asked(spark):
     one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == n
-    many = spark.range(0, 100, 1, n * 2)
-    assert spread(many).rdd.getNumPartitions() == n * 2
+    assert spread(one).rdd.getNumPartitions() == 1
+    spark.conf.set("spark.dqkit.partitions", "6")
+    try:
+        assert spread(one).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.unset("spark.dqkit.partitions")
+
+
+def test_catalog_tables_are_read_and_appended_to(spark, small, tmp_path):
+    spark.sql(f"CREATE DATABASE warehouse LOCATION '{tmp_path}'")
+    try:
+        log = read_table(spark, small, "diff_log")
+        rows = log.count()
+        assert [sinks.append(log, "catalog:warehouse.diff_log") for _ in range(2)] == [rows, rows]
+        assert read_table(spark, "catalog:warehouse", "diff_log", ["source"]).count() == 2 * rows
+        found, expected = (log_jobs.difference_runs(spark, base).collect() for base in ("catalog:warehouse", small))
+        assert [r[0] for r in found] == [r[0] for r in expected]
+    finally:
+        spark.sql("DROP DATABASE warehouse CASCADE")
 
 
 def test_locations_kept_apart_per_input(spark):
