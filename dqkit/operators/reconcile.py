@@ -1,12 +1,10 @@
 """Cell-by-cell reconciliation of a document collection with its warehouse replica.
 
-Both sides are rendered as text per mapped column and brought to a long,
-cell-level form ``(object_id, column_difference, value)``. Each side is
-pre-aggregated to distinct cells with their copy counts before the join, so
-repeated keys never multiply rows: the distinct differences of every
-(document, replica row) combination are exactly the pairs of distinct source
-and target values of each cell, and copy counts give the pair counts when
-they are needed.
+Both sides are rendered as text, one column per mapped pair, and joined row by
+row on their key, so each side is shuffled once. A key that is repeated on both
+sides would multiply its rows there, and one with very many rows would fill a
+task. The rows of such keys are first reduced to distinct cells ``(object_id, column_difference, value)`` with their copy counts
+and joined cell by cell, which gives the same pairs of values and their counts.
 """
 
 from __future__ import annotations
@@ -18,12 +16,16 @@ from pyspark.sql import functions as F
 
 from dqkit.functions.text import NULL_LIKE, normalized, render_value, strip_outer, values_equivalent, wall_clock
 from dqkit.sources.documents import WRITTEN, with_fields
+from dqkit.sources.sinks import workspace
 
 DIFF_COLUMNS = ["object_id", "value_source", "value_target", "column_difference", "timestamp_checked", "source"]
 DIFF_SCHEMA = (
     "object_id string, value_source string, value_target string, column_difference string, "
     "timestamp_checked timestamp_ntz, source string"
 )
+# Rows of one key on one side from which on they are compared as distinct cells, and how many keys are broadcast at most.
+MANY_ROWS = 1_000
+BROADCAST_KEYS = 500_000
 MAPPING_SCHEMA = "collection_name string, source_column string, target_column string"
 
 
@@ -77,6 +79,11 @@ def document_rows(docs: DataFrame, pairs: list[tuple[str, str]], key: str = "doc
     return rows.select(F.col(key).alias("object_id"), is_document.alias("is_document"), *keep, F.length("doc").alias("doc_length"), *values)
 
 
+def document_keys(docs: DataFrame, key: str = "doc_key") -> DataFrame:
+    """The keys of all lines, read without their documents."""
+    return docs.select(F.col(key).alias("object_id"))
+
+
 def replica_rows(replica: DataFrame, pairs: list[tuple[str, str]], key: str = "object_id") -> DataFrame:
     """Replica rows as ``object_id`` plus one rendered text column per pair (``_c0`` ...)."""
     check_targets(replica, pairs)
@@ -102,23 +109,54 @@ def to_cells(wide: DataFrame, pairs: list[tuple[str, str]], copies: str) -> Data
     )
 
 
-def cell_pairs(source_wide: DataFrame, target_wide: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Join the two sides cell by cell on exact key text and column.
+def crowded_keys(source_keys: DataFrame, target_keys: DataFrame) -> DataFrame | None:
+    """Keys with several rows on both sides, or very many on one, computed once; None when there are none.
+
+    Few keys are marked for broadcast, so that the rows of either side can be
+    told apart without a shuffle.
+    """
+    workspace(source_keys.sparkSession)  # sets a checkpoint folder where the session has none
+    repeated = [keys.groupBy("object_id").agg(F.count(F.lit(1)).alias("n")).filter("object_id IS NOT NULL AND n > 1") for keys in (source_keys, target_keys)]
+    both = repeated[0].join(repeated[1].select("object_id"), "object_id")
+    many = [keys.filter(F.col("n") > MANY_ROWS) for keys in repeated]
+    found = both.union(many[0]).union(many[1]).select("object_id").distinct().checkpoint()
+    n = found.count()
+    return None if n == 0 else F.broadcast(found) if n <= BROADCAST_KEYS else found
+
+
+def cell_pairs(source_wide: DataFrame, target_wide: DataFrame, pairs: list[tuple[str, str]], source_keys: DataFrame | None = None) -> DataFrame:
+    """Pair the cells of both sides on exact key text and column.
 
     Output ``(object_id, column_difference, value_source, value_target,
     source_copies, target_copies)``; each row stands for
-    ``source_copies * target_copies`` (document, replica row) pairs.
+    ``source_copies * target_copies`` (document, replica row) pairs, and the
+    same values can come in several rows. ``source_keys`` can name the keys of
+    the source, and more, where rendering it only to count keys would be dear.
     """
-    s = to_cells(source_wide, pairs, "source_copies").withColumnRenamed("value", "value_source")
-    t = to_cells(target_wide, pairs, "target_copies").withColumnRenamed("value", "value_target")
-    return s.join(t, ["object_id", "column_difference"], "inner")
+    crowded = crowded_keys(source_wide if source_keys is None else source_keys, target_wide)
+    rows = lambda wide, how: wide if crowded is None else wide.join(crowded, "object_id", how)
+    s = rows(source_wide, "left_anti").select("object_id", F.struct(*[f"_c{i}" for i in range(len(pairs))]).alias("s"))
+    t = rows(target_wide, "left_anti").select("object_id", F.struct(*[f"_c{i}" for i in range(len(pairs))]).alias("t"))
+    one = F.lit(1).cast("bigint")
+    cells = F.array(*[
+        F.struct(
+            F.lit(name).alias("column_difference"), F.col(f"s._c{i}").alias("value_source"), F.col(f"t._c{i}").alias("value_target"),
+            one.alias("source_copies"), one.alias("target_copies"),
+        )
+        for i, (_, name) in enumerate(pairs)
+    ])
+    paired = s.join(t, "object_id").select("object_id", F.inline(cells))
+    if crowded is None:
+        return paired
+    s = to_cells(rows(source_wide, "left_semi"), pairs, "source_copies").withColumnRenamed("value", "value_source")
+    t = to_cells(rows(target_wide, "left_semi"), pairs, "target_copies").withColumnRenamed("value", "value_target")
+    return paired.unionByName(s.join(t, ["object_id", "column_difference"]))
 
 
 def cell_differences(pairs_df: DataFrame) -> DataFrame:
     """Distinct non-equivalent cells, values as rendered (before normalisation)."""
-    return pairs_df.filter(~values_equivalent(F.col("value_source"), F.col("value_target"))).select(
-        "object_id", "value_source", "value_target", "column_difference"
-    )
+    different = pairs_df.filter(~values_equivalent(F.col("value_source"), F.col("value_target")))
+    return different.select("object_id", "value_source", "value_target", "column_difference").distinct()
 
 
 def union_differences(spark, *diffs: DataFrame) -> DataFrame:
@@ -146,13 +184,13 @@ def stamp_run(diffs: DataFrame, source: str, checked_at: dt.datetime) -> DataFra
 def differences(docs: DataFrame, replica: DataFrame, mappings: DataFrame, collection: str) -> DataFrame:
     """The distinct mismatching cells of a collection and its replica (no stamp)."""
     pairs = mapped_pairs(mappings, collection)
-    return cell_differences(cell_pairs(document_rows(docs, pairs), replica_rows(replica, pairs), pairs))
+    return cell_differences(cell_pairs(document_rows(docs, pairs), replica_rows(replica, pairs), pairs, document_keys(docs)))
 
 
 def equivalence_classes(docs: DataFrame, replica: DataFrame, mappings: DataFrame, collection: str) -> DataFrame:
     """Per mapped column: joined pairs whose texts are identical, equal after normalisation, or different."""
     pairs = mapped_pairs(mappings, collection)
-    cp = cell_pairs(document_rows(docs, pairs), replica_rows(replica, pairs), pairs)
+    cp = cell_pairs(document_rows(docs, pairs), replica_rows(replica, pairs), pairs, document_keys(docs))
     n = F.col("source_copies") * F.col("target_copies")
     same = F.col("value_source") == F.col("value_target")
     equiv = values_equivalent(F.col("value_source"), F.col("value_target"))

@@ -265,7 +265,7 @@ def reconcile_batches(doc_stream: DataFrame, replica: DataFrame, mappings: DataF
         docs = batch.filter(F.col("collection") == collection)
         keys = docs.select(F.col("doc_key").alias("object_id")).distinct()
         target = replica.join(keys, "object_id", "left_semi")
-        diffs = R.cell_differences(R.cell_pairs(R.document_rows(docs, pairs), R.replica_rows(target, pairs), pairs))
+        diffs = R.cell_differences(R.cell_pairs(R.document_rows(docs, pairs), R.replica_rows(target, pairs), pairs, R.document_keys(docs)))
         sink.write(R.stamp_run(diffs, collection, checked_at + dt.timedelta(seconds=batch_id)), batch_id)
 
     run_available(doc_stream, f"{home}/checkpoint", process)

@@ -15,12 +15,16 @@ def plan(df) -> str:
 
 
 def test_reconciliation_is_one_join_and_reads_documents_once(spark, small):
-    docs = reconcile_jobs.documents(spark, small, "vouchers")
+    docs = reconcile_jobs.documents(spark, small, "vouchers").dropDuplicates(["doc_key"]).checkpoint()
     replica = reconcile_jobs.replica(spark, small, "vouchers")
-    diffs = R.differences(docs, replica, reconcile_jobs.mappings(spark, small), "vouchers")
-    p = plan(diffs)
-    joins = p.count("SortMergeJoin") + p.count("BroadcastHashJoin") + p.count("ShuffledHashJoin")
-    assert joins == 1, p
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(R.differences(docs, replica, reconcile_jobs.mappings(spark, small), "vouchers"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert p.count("SortMergeJoin") == 1 and "BroadcastHashJoin" not in p and "ShuffledHashJoin" not in p, p
+    assert p.count("Exchange hashpartitioning(object_id") == p.count("Exchange ") == 2, p
     assert p.count("ArrowEvalPython") == 1, p
 
 

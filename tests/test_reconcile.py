@@ -214,3 +214,12 @@ def test_equivalence_classes_by_hand(spark, small):
                 counts[t]["identical" if vs == vt else "normalised" if brute.equivalent(vs, vt) else "different"] += 1
     got = {r.column_name: (r.identical, r.normalised, r.different) for r in J.cell_equivalence_classes(spark, small).collect()}
     assert got == {t: (c["identical"], c["normalised"], c["different"]) for t, c in counts.items()}
+
+
+def test_keys_with_many_rows_give_the_same_differences(spark, tables, monkeypatch):
+    docs, replica = J.documents(spark, tables, "vouchers"), J.replica(spark, tables, "vouchers")
+    found = []
+    for many in (0, 1_000):  # with 0, every repeated key is compared as cells
+        monkeypatch.setattr(R, "MANY_ROWS", many)
+        found.append(sorted(map(tuple, R.differences(docs, replica, J.mappings(spark, tables), "vouchers").collect())))
+    assert found[0] and found[0] == found[1]
