@@ -3,9 +3,10 @@
 The index stores postings (term, document, position). Terms are pairs of
 neighbouring words, which keeps the lists of common words short, and only
 terms of the benchmark are stored. For every window of a benchmark item the
-term with the shortest list opens the search: its postings, moved back by the
-term's offset in the item, say where the item would have to start. The lists
-of the other terms are then intersected at those offsets.
+terms with the shortest lists open the search, so many that a near match cannot
+lack them all: their postings, moved back by the term's offset in the item, say
+where the item would have to start. The lists of the other terms are then
+intersected at those offsets.
 """
 
 from __future__ import annotations
@@ -66,19 +67,19 @@ def matches(index: DataFrame, terms: DataFrame, span: int, window: int = WINDOW,
 
     An exact match is a run of words, long enough to hold a whole window,
     that stands in both texts. A near match has at least the share ``near`` of
-    a window's terms at their places around the rarest one, but no whole
-    window.
+    some window's terms at their places, but no whole window.
     """
     lists = index.where(F.col("term").isNotNull()).select(*DOCUMENT, "position", "term")
     sizes = lists.groupBy("term").agg(F.count(F.lit(1)).alias("size"))
     sized = terms.join(sizes, "term", "left").withColumn("size", F.coalesce("size", F.lit(0)))
-    # The rarest term of each window; windows are named by their first term.
+    # The rarest terms of each window, one more than a near match may lack; windows are named by their first term.
     ahead = W.partitionBy("item").orderBy("offset")
     ends = F.collect_list(F.struct("size", "offset", "term")).over(ahead.rowsBetween(0, window - 1))
     rarest = (
         sized.withColumn("window", F.slice(ends, 1, F.col("needed")))
         .where(F.size("window") == F.col("needed"))
-        .select("item", "needed", F.array_min("window").alias("rarest"))
+        .select("item", "needed", F.explode(F.slice(F.array_sort("window"), 1, F.col("needed") - F.ceil(near * F.col("needed")).cast("int") + 1)).alias("rarest"))
+        .where("rarest.size > 0")
         .select("item", "needed", "rarest.offset", "rarest.term")
         .distinct()
     )
@@ -90,12 +91,14 @@ def matches(index: DataFrame, terms: DataFrame, span: int, window: int = WINDOW,
     expected = starts.join(broadcast_if_small(terms), ["item", "offset"]).withColumn("position", F.col("shift") + F.col("offset"))
     present = expected.join(lists, [*DOCUMENT, "position", "term"], "left_semi")
     place = [*DOCUMENT, "item", "item_id", "needed", "shift"]
-    runs = present.withColumn("run", F.col("offset") - F.row_number().over(W.partitionBy(*place).orderBy("offset"))).groupBy(*place, "run").agg(F.min("position").alias("first"), (F.max("position") + span - 1).alias("last"), F.count(F.lit(1)).alias("length"))
+    along = W.partitionBy(*place).orderBy("offset")
+    present = present.withColumn("run", F.col("offset") - F.row_number().over(along)).withColumn("within", F.count(F.lit(1)).over(along.rangeBetween(span - window, 0)))
+    runs = present.groupBy(*place, "run").agg(F.min("position").alias("first"), (F.max("position") + span - 1).alias("last"), F.count(F.lit(1)).alias("length"), F.max("within").alias("within"))
     exact = runs.where(F.col("length") >= F.col("needed")).select(*DOCUMENT, "item_id", "first", "last", F.lit(True).alias("exact"))
     close = (
         runs.groupBy(*place)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("length").alias("longest"), F.sum("length").alias("length"))
-        .where((F.col("longest") < F.col("needed")) & (F.col("length") >= near * F.col("needed")))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("length").alias("longest"), F.max("within").alias("within"))
+        .where((F.col("longest") < F.col("needed")) & (F.col("within") >= near * F.col("needed")))
     )
     return exact.unionByName(close.select(*DOCUMENT, "item_id", "first", "last", F.lit(False).alias("exact")))
 
