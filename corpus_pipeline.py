@@ -22,17 +22,13 @@ from dqkit.llm.personal import redacted
 from dqkit.llm.simhash import keep_one_of_each
 from dqkit.llm.subwords import tokenizer_spec
 
-# Below this cosine a text resembles no known language; prose of a few words is above it.
-LEAST_LIKENESS = 0.1
-
 
 def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; when none has a language to learn from, all stay."""
+    """Drop documents without any letters, which are in no language; when none has a language to learn from, all stay."""
     profiles = learn(docs)
     if not profiles.languages:
         return docs
-    found = profiles.identify(F.col("text"))
-    return docs.where((found["lang"] != UNKNOWN) & (found["score"] >= LEAST_LIKENESS))
+    return docs.where(profiles.identify(F.col("text"))["lang"] != UNKNOWN)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 SIZE = 512
 SYMBOLS = 512
 UNKNOWN = "und"
-# Texts that a profile is built from at most, over all languages.
-SAMPLE = 20_000
 
 
 @cache
@@ -109,25 +107,24 @@ class Profiles:
         return nearest(text)
 
 
-def learn(docs: DataFrame, sample: int = SAMPLE) -> Profiles:
-    """Build profiles from the ``text`` and ``lang`` of at most about ``sample`` rows, chosen by a hash of their text.
+def learn(docs: DataFrame) -> Profiles:
+    """Build profiles from the ``text`` and ``lang`` of all labelled rows.
 
     Rows without a language or without letters are skipped. Every text weighs
     the same, whatever its length.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def sums(frames):
         total: dict[str, np.ndarray] = {}
         for frame in frames:
             for lang, text in zip(frame["lang"], frame["text"]):
                 if (vector := profile(text)) is not None:
-                    total[lang] = total.get(lang, 0) + vector
-        yield pd.DataFrame({"lang": list(total), "vector": list(total.values())})
+                    total[lang] = total.get(lang, 0.0) + vector.astype(float)
+        if total:
+            yield pd.DataFrame({"lang": list(total), "vector": list(total.values())})
 
-    parts = chosen.mapInPandas(sums, "lang string, vector array<float>").select("lang", F.posexplode("vector").alias("place", "value"))
+    parts = labelled.mapInPandas(sums, "lang string, vector array<double>").select("lang", F.posexplode("vector").alias("place", "value"))
     rows = parts.groupBy("lang", "place").agg(F.sum("value").alias("value")).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "value"))).alias("vector")).orderBy("lang").collect()
     vectors = np.array([[x["value"] for x in r["vector"]] for r in rows], np.float32).reshape(len(rows), SIZE)
     return Profiles([r["lang"] for r in rows], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
