@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from dqkit.llm.common import broadcast_if_small, identity, stored, words
 
 DOCUMENT = ["key", "check"]
-BEFORE, AFTER = 12, 20
+# So many other identifiers can stand before one in an SPDX expression.
+EARLIER = 9
+BEFORE = 12
 
-# Licenses by label: the identifiers and the names that texts give them, in words.
+# Licenses by label: the names that texts give them, in words.
 LICENSES = """
 0bsd: zero clause bsd
 academic: academic free
@@ -74,6 +76,59 @@ zlib: zlib libpng; zlib
 zope: zope public
 """
 
+# SPDX identifiers by label, in words and without their versions.
+IDENTIFIERS = """
+0bsd: 0bsd
+academic: afl
+agpl: agpl
+apache: apache
+apple: apsl
+artistic: artistic; clartistic
+boost: bsl
+bsd: bsd [1-4] clause( (clear|patent|views|attribution|uc))?
+cc-by: cc by
+cc-by-nc: cc by nc
+cc-by-nc-nd: cc by nc nd
+cc-by-nc-sa: cc by nc sa
+cc-by-nd: cc by nd
+cc-by-sa: cc by sa
+cc0: cc0
+cddl: cddl
+cecill: cecill( [bc])?
+cpl: cpl
+eclipse: epl
+eupl: eupl
+gfdl: gfdl
+gpl: gpl
+ibm: ipl
+isc: isc
+latex: lppl
+lgpl: lgpl
+microsoft: ms pl; ms rl
+mit: mit; x11
+mozilla: mpl
+mulan: mulanpsl
+ncsa: ncsa
+odbl: odbl
+odc-by: odc by
+ofl: ofl
+openssl: openssl
+osl: osl
+php: php
+postgresql: postgresql
+python: python; psf
+qpl: qpl
+ruby: ruby
+sleepycat: sleepycat
+unicode: unicode( (dfs|tou))?
+unlicense: unlicense
+vim: vim
+w3c: w3c
+wtfpl: wtfpl
+zlib: zlib
+zope: zpl
+"""
+
 # Passages of license texts and other notices.
 PASSAGES = """
 apache: unless required by applicable law or agreed to in writing software <distributed> under the license
@@ -100,20 +155,44 @@ gpl: general public <license>
 """
 
 
+def lines(block: str) -> list[tuple[str, str]]:
+    """The label and the text of each line."""
+    return [(label, text.strip()) for label, _, text in (line.partition(": ") for line in block.strip().splitlines())]
+
+
 def rules() -> list[tuple[str, str, str, int, float, bool]]:
-    """All rules in order: keyword, pattern, label, priority (1 is best), confidence, whether it is a counted phrase."""
-    read = lambda block: [(label, text.strip()) for label, _, text in (line.partition(": ") for line in block.strip().splitlines())]
-    version = r"( (version|v) ?| )?[0-9]+( [0-9]+)*( or later)?"
-    made = [(text, label, 1, 0.9, True) for label, text in read(PHRASES)]
-    made += [(text, label, 1, 1.0 if label != "proprietary" else 0.5, False) for label, text in read(PASSAGES)]
-    for label, names in read(LICENSES):
-        made.append((f"<spdx> license identifier {' '.join(label.split('-'))}( [0-9a-z]+)*", label, 1, 1.0, False))
+    """All rules in order: keyword, pattern, label, priority (1 is best), confidence, whether it is a counted phrase.
+
+    The first group of a pattern is the part of the text that is detected.
+    """
+    numbers = "[0-9]+( [0-9]+)?( [0-9]+)?"
+    version = f"( (version|v) ?| )?{numbers}( or later)?"
+    made = [(f"({text})", label, 1, 0.9, True) for label, text in lines(PHRASES)]
+    made += [(f"({text})", label, 1, 1.0 if label != "proprietary" else 0.5, False) for label, text in lines(PASSAGES)]
+    # An identifier can stand in an expression, after others: MIT OR GPL-2.0-only WITH Classpath-exception-2.0 AND ...
+    release = f"( {numbers})?( only| or later)?"
+    known = "|".join(name for _, names in lines(IDENTIFIERS) for name in names.split("; "))
+    other = f"(({known}){release} (with [0-9a-z]+ ([0-9a-z]+ )?(exception|note) ({numbers} )?)?(or|and) )".replace("(", "(?:")
+    for label, names in lines(IDENTIFIERS):
+        made += [(f"<spdx> license identifier {other}{{0,{EARLIER}}}({name}{release})", label, 1, 1.0, False) for name in names.split("; ")]
+    for label, names in lines(LICENSES):
         for name in names.split("; "):
-            made += [(f"(the )?{name} <{word}>({version})?", label, 2, 0.9, False) for word in ("license", "licence")]
-            made += [(f"<{word}> under (the )?((terms|conditions) of the )?{name}({version})?", label, 3, 0.8, False) for word in ("licensed", "licenced")]
+            made += [(f"((the )?{name} <{word}>({version})?)", label, 2, 0.9, False) for word in ("license", "licence")]
+            made += [(f"(<{word}> under (the )?((terms|conditions) of the )?{name}({version})?)", label, 3, 0.8, False) for word in ("licensed", "licenced")]
     return [(re.search("<(.+?)>", text)[1], f"(?<![^ ]){text}(?![^ ])", *rest) for text, *rest in made]
 
 
+def reach(table: list[tuple]) -> dict[str, tuple[int, int]]:
+    """By keyword, how many words before and after it are read."""
+    found: dict[str, tuple[int, int]] = {}
+    for word, pattern, *_ in table:
+        _, after = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])").split(f"<{word}>")
+        repeated = EARLIER if f"{{0,{EARLIER}}}" in after else 1
+        most = found.get(word, (BEFORE, 0))
+        found[word] = BEFORE, max(most[1], after.count(" ") * repeated)
+    return found
+
+
 def detections(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All rule matches, and the number of words of each document row.
 
@@ -126,9 +205,11 @@ def detections(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     schema = "array<struct<word string, pattern string, label string, priority int, confidence double, phrase boolean>>"
     known = docs.sparkSession.range(1).select(F.inline(F.from_json(listed, schema)))
     last = F.coalesce(F.col("position") == F.size("words") - 1, F.lit(True))
-    left = F.slice("words", F.greatest(F.lit(1), F.col("position") + 1 - BEFORE), F.least(F.col("position"), F.lit(BEFORE)))
-    right = F.slice("words", F.col("position") + 2, AFTER)
-    gate = F.col("word").isin(sorted({rule[0] for rule in table}))
+    sizes = reach(table)
+    before, after = (F.create_map(*[F.lit(x) for word, size in sizes.items() for x in (word, size[side])])[F.col("word")] for side in (0, 1))
+    left = F.slice("words", F.greatest(F.lit(1), F.col("position") + 1 - before), F.least(F.col("position"), before))
+    right = F.slice("words", F.col("position") + 2, after)
+    gate = F.col("word").isin(sorted(sizes))
     places = stored(
         docs.select("doc_id", *identity(), words(F.col("text")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
@@ -148,8 +229,9 @@ def detections(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(F.broadcast(known), "word")
         .withColumn("match", F.expr("regexp_extract(around, pattern, 0)"))
         .where("match != ''")
-        .withColumn("first", F.col("position") - count(F.substring_index("match", "<", 1)))
-        .select(*DOCUMENT, "label", "first", (F.col("first") + count(F.col("match"))).alias("last"), "priority", "confidence", "phrase")
+        .withColumn("last", F.col("position") - count(F.substring_index("match", "<", 1)) + count(F.col("match")))
+        .withColumn("first", F.col("last") - count(F.expr("regexp_extract(around, pattern, 1)")))
+        .select(*DOCUMENT, "label", "first", "last", "priority", "confidence", "phrase")
         .distinct()
     )
     return found, places.where(F.col("n_words").isNotNull()).select("doc_id", *DOCUMENT, "n_words")
