@@ -21,7 +21,6 @@ from dqkit.llm.common import broadcast_if_small, identity, stored, words
 DOCUMENT = ["key", "check"]
 # So many other identifiers can stand before one in an SPDX expression.
 EARLIER = 9
-BEFORE = 12
 
 # Licenses by label: the names that texts give them, in words.
 LICENSES = """
@@ -183,13 +182,13 @@ def rules() -> list[tuple[str, str, str, int, float, bool]]:
 
 
 def reach(table: list[tuple]) -> dict[str, tuple[int, int]]:
-    """By keyword, how many words before and after it are read."""
+    """By keyword, how many words before and after it its rules can take in, or more."""
     found: dict[str, tuple[int, int]] = {}
     for word, pattern, *_ in table:
-        _, after = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])").split(f"<{word}>")
+        before, after = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])").split(f"<{word}>")
         repeated = EARLIER if f"{{0,{EARLIER}}}" in after else 1
-        most = found.get(word, (BEFORE, 0))
-        found[word] = BEFORE, max(most[1], after.count(" ") * repeated)
+        most = found.get(word, (0, 0))
+        found[word] = max(most[0], before.count(" ")), max(most[1], after.count(" ") * repeated)
     return found
 
 

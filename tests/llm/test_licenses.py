@@ -1,3 +1,7 @@
+import re
+
+import pytest
+
 from dqkit.llm import licenses
 
 
@@ -6,6 +10,21 @@ def labels(spark, texts):
     return [set(r["labels"] or []) for r in licenses.license_report(docs).orderBy("doc_id").collect()]
 
 
+def written(pattern):
+    """A text that a rule's words match: the first of each choice, with all that is optional."""
+    text = re.sub(r"\[(.)[^]]*\]", r"\1", pattern.replace("<", "").replace(">", ""))
+    while "(" in text:
+        text = re.sub(r"\(([^()|]*)[^()]*\)\??", r"\1", text)
+    return text
+
+
+@pytest.mark.parametrize("block, form", [("PASSAGES", "{}"), ("IDENTIFIERS", "SPDX-License-Identifier: {}-2.0"), ("LICENSES", "under the {} license version 2.0"), ("LICENSES", "licensed under the terms of the {}")])
+def test_every_rule_finds_its_own_text(spark, block, form):
+    rules = [(label, form.format(written(name))) for label, names in licenses.lines(getattr(licenses, block)) for name in names.split("; ")]
+    found = labels(spark, [f"some words {text} more words" for _, text in rules])
+    assert [rule for rule, there in zip(rules, found) if rule[0] not in there] == []
+
+
 def test_spdx_rules_end_after_the_identifier(spark):
     texts = {
         "SPDX-License-Identifier: MIT and some portions under the BSD license": {"mit", "bsd"},
