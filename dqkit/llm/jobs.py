@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqkit.llm.centroids import cluster_vectors
 from dqkit.llm.common import remainder, table
 from dqkit.llm.decontamination import contamination
 from dqkit.llm.language import learn as learn_languages
 from dqkit.llm.licenses import license_report
+from dqkit.llm.mixing import cycled_weights, mix
 from dqkit.llm.packing import pack
 from dqkit.llm.personal import personal_data
 from dqkit.llm.quality import learn as learn_quality
@@ -107,3 +109,17 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = remainder(F.col("doc_id"), 7) == 2
     found = score_texts(docs, docs.where(~held_out), tokenizer_spec())
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The centroid nearest to each vector, with its distance and a digest of the centroid."""
+    found = cluster_vectors(table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3, repeating."""
+    docs = table(spark, tables_dir, "documents")
+    one = ["row", "doc_id", "size", "source_size", "target"]
+    return mix(docs, cycled_weights(docs)).groupBy(*one).agg(F.sum("taken").alias("taken")).drop("row")
