@@ -24,12 +24,20 @@ def starts_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\n\r]*\{")
 
 
+def _step(name: str) -> str:
+    return "['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+
+
 def json_path(dotted: str) -> str:
     """A variant path for a dotted field name: ``merchant.id`` -> ``$['merchant']['id']``."""
-    parts = dotted.split(".")
-    return "$" + "".join("['" + p.replace("\\", "\\\\").replace("'", "\\'") + "']" for p in parts)
+    return "$" + "".join(map(_step, dotted.split(".")))
 
 
 def field(v: Column, dotted: str) -> Column:
     """The variant at a dotted path of a parsed document; null when absent."""
     return F.try_variant_get(v, json_path(dotted), "variant")
+
+
+def member(v: Column, name: str) -> Column:
+    """The member of a parsed object with exactly this name, dots included; null when absent."""
+    return F.try_variant_get(v, "$" + _step(name), "variant")

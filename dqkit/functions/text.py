@@ -50,16 +50,19 @@ def values_equivalent(a: Column, b: Column) -> Column:
 
 
 def double_text(c: Column) -> Column:
-    """Shortest decimal text of a double that keeps a fractional part (``5.0``, ``10000000.0``).
+    """Shortest decimal text of a double, with a fractional part and without an exponent (``5.0``, ``10000000.0``).
 
-    Spark prints large and small doubles in scientific notation; those are
-    rewritten in plain decimal form when a 38-digit decimal can hold them.
+    Spark prints large and small doubles in scientific notation; there the
+    point is moved within the digits, so none is lost.
     """
     s = c.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(s.contains("E") & c.try_cast("decimal(38,12)").isNotNull(), plain).otherwise(s)
+    digits = F.regexp_replace(F.regexp_replace(s, r"E.*|[-.]", ""), r"(?<=.)0+$", "")
+    power = F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int")
+    after = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(after == "", "0").otherwise(after))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def render_value(c: Column, dtype: T.DataType, null_text: str | None = "None") -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dqkit.functions.jsonpath import field, strict_json
+from dqkit.functions.jsonpath import member, strict_json
 from dqkit.functions.types import type_matches, value_family
 from dqkit.operators import checks as C
 from dqkit.operators.checks import Result, RuleError, Suite, q
@@ -375,9 +375,9 @@ def schema_predicate(v: Column, schema) -> Column:
         pred = pred & _any(terms)
     is_obj = kind.startswith("OBJECT")
     for key in schema.get("required", []) or []:
-        pred = pred & (~is_obj | field(v, key).isNotNull())
+        pred = pred & (~is_obj | member(v, key).isNotNull())
     for key, sub in (schema.get("properties") or {}).items():
-        child = F.try_variant_get(v, "$['" + key.replace("'", "\\'") + "']", "variant")
+        child = member(v, key)
         pred = pred & (~is_obj | child.isNull() | schema_predicate(child, sub))
     return F.coalesce(pred, F.lit(False))
 

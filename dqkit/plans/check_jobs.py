@@ -136,6 +136,12 @@ def check_regex(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts(spark, res)
 
 
+def considered(spark: SparkSession, results: list) -> DataFrame:
+    """Counts of checks that skip nulls: ``element_count`` holds the values looked at."""
+    return frame(spark, [(n, r.element_count - r.missing_count, r.unexpected_count, r.success) for n, r in results],
+                 "check_name string, element_count bigint, unexpected_count bigint, success boolean")
+
+
 def check_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged end-date texts: a strict layout, or readable as a date at all."""
     log = read_table(spark, tables_dir, "diff_log").filter(F.col("column_difference") == "ends_at")
@@ -146,8 +152,7 @@ def check_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("target_value_format", check(s, "expect_column_values_to_match_strftime_format", "value_target", fmt)),
         ("target_value_parseable", check(s, "expect_column_values_to_be_dateutil_parseable", "value_target")),
     ])])
-    return frame(spark, [(n, r.element_count, r.unexpected_count, r.success) for n, r in res],
-                 "check_name string, element_count bigint, unexpected_count bigint, success boolean")
+    return considered(spark, res)
 
 
 # The shape an exported voucher document must have.
@@ -169,8 +174,7 @@ def check_json_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         (d, [("doc_parseable", check(d, "expect_column_values_to_be_json_parseable", "doc"))]),
         (dv, [("doc_schema", check(dv, "expect_column_values_to_match_json_schema", "doc", VOUCHER_DOC_SCHEMA))]),
     ])
-    return frame(spark, [(n, r.element_count, r.unexpected_count, r.success) for n, r in res],
-                 "check_name string, element_count bigint, unexpected_count bigint, success boolean")
+    return considered(spark, res)
 
 
 def check_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,12 +498,12 @@ UNION ALL SELECT 'checked_increasing_by_object', count(*) FILTER (WHERE v < p) F
 
 CHECK_DATE_FORMATS_SQL = r"""
 WITH e AS (SELECT * FROM diff_log WHERE column_difference = 'ends_at')
-SELECT 'source_value_format' AS check_name, count(*) AS element_count,
+SELECT 'source_value_format' AS check_name, count(value_source) AS element_count,
        count(*) FILTER (WHERE value_source IS NOT NULL AND NOT (regexp_matches(value_source, '^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$')
                         AND try_strptime(value_source, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS unexpected_count FROM e
-UNION ALL SELECT 'target_value_format', count(*),
+UNION ALL SELECT 'target_value_format', count(value_target),
        count(*) FILTER (WHERE value_target IS NOT NULL AND NOT (regexp_matches(value_target, '^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$')
                         AND try_strptime(value_target, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) FROM e
-UNION ALL SELECT 'target_value_parseable', count(*),
+UNION ALL SELECT 'target_value_parseable', count(value_target),
        count(*) FILTER (WHERE value_target IS NOT NULL AND TRY_CAST(value_target AS TIMESTAMP) IS NULL) FROM e
 """

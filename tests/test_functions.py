@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dqkit.functions.jsonpath import json_path, strict_json
+from dqkit.functions.jsonpath import json_path, member, strict_json
 from dqkit.functions.text import double_text, values_equivalent
+from dqkit.operators.catalogue import schema_predicate
 from dqkit.functions.written import written_fields, written_values
 
 # Pairs of cell texts as a source and its replica might hold them, with whether
@@ -60,8 +61,17 @@ def test_written_values_refuse_what_is_not_one_object(text):
 
 
 def test_double_text(spark):
-    df = spark.createDataFrame([(1e7,), (12345678.9,), (5.0,), (0.25,)], "x double")
-    assert [r[0] for r in df.select(double_text(F.col("x"))).collect()] == ["10000000.0", "12345678.9", "5.0", "0.25"]
+    texts = {1e7: "10000000.0", 12345678.9: "12345678.9", 5.0: "5.0", 0.25: "0.25", 1e-13: "0.0000000000001", -1.25e30: "-125" + "0" * 28 + ".0", 0.000123456789012345: "0.000123456789012345"}
+    numbers = [*texts, *[sign * 1.2345678901234 * 10.0**k for k in range(-300, 301, 7) for sign in (1, -1)], 0.0, float("inf"), float("nan")]
+    found = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", double_text(F.col("x")).alias("t")).collect()
+    assert all("E" not in r.t and (float(r.t.replace("Infinity", "inf")) == r.x or r.x != r.x) for r in found)
+    assert [r.t for r in found[: len(texts)]] == list(texts.values())
+
+
+def test_member_names_may_hold_dots(spark):
+    parsed = strict_json(F.lit('{"a.b": 1, "a": {"c": 2}}'))
+    row = spark.range(1).select(member(parsed, "a.b").isNotNull().alias("x"), member(parsed, "a.c").isNotNull().alias("y"), schema_predicate(parsed, {"required": ["a.b"]}).alias("z")).first()
+    assert tuple(row) == (True, False, True)
 
 
 @pytest.mark.parametrize("dotted,path", [("merchant.id", "$['merchant']['id']"), ("it's", "$['it\\'s']")])
