@@ -427,6 +427,7 @@ def _unique(suite, col, args, opts):
     c = suite.col(col)
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(c.isNull()))
+    suite.verdicts.append(C.Verdict(keys=[c]))
     counts = suite.value_counts(col)
     k = suite.frame(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u")))
 
@@ -467,13 +468,12 @@ def _decreasing(suite, col, args, opts):
     return _order_finish(suite, col, args, opts, False)
 
 
-def z_score_count(suite: Suite, col: str, threshold: float, double_sided: bool, mean, sd) -> int:
-    """Rows whose z-score reaches the threshold, given the column's mean and sample deviation."""
+def is_outlier(c: Column, threshold: float, double_sided: bool, mean, sd) -> Column:
+    """Whether a value's z-score reaches the threshold, given the column's mean and sample deviation."""
     if sd is None or sd == 0 or mean is None:
-        return 0
-    z = (suite.col(col).cast("double") - F.lit(float(mean))) / F.lit(float(sd))
-    bad = (F.abs(z) >= threshold) if double_sided else (z >= threshold)
-    return suite.df.agg(F.count_if(bad)).collect()[0][0]
+        return F.lit(False)
+    z = (c.cast("double") - F.lit(float(mean))) / F.lit(float(sd))
+    return F.coalesce((F.abs(z) if double_sided else z) >= threshold, F.lit(False))
 
 
 @_register("expect_column_value_z_scores_to_be_less_than", True, ("threshold", "double_sided"), 1)
@@ -489,9 +489,12 @@ def _z_scores(suite, col, args, opts):
     k_mean = suite.agg(F.avg(c.cast("double")))
     k_sd = suite.agg(F.stddev_samp(c.cast("double")))
 
+    outlier = lambda mean, sd: is_outlier(c, float(args[0]), double, mean, sd)
+    suite.verdicts.append(C.Verdict(bad=lambda r: outlier(r.details["mean"], r.details["stddev"])))
+
     def finish():
         mean, sd = suite.value(k_mean), suite.value(k_sd)
-        u = z_score_count(suite, col, float(args[0]), double, mean, sd)
+        u = suite.df.agg(F.count_if(outlier(mean, sd))).first()[0]
         n, m = suite.value(k_all), suite.value(k_miss)
         return Result(C.enough(opts, n - m, u), element_count=n, missing_count=m, unexpected_count=u,
                       details={"mean": mean, "stddev": sd})
@@ -821,6 +824,7 @@ def _compound_unique(suite, col, args, opts):
     all_null = _all([suite.col(c).isNull() for c in cols])
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(all_null))
+    suite.verdicts.append(C.Verdict(keys=[suite.col(c) for c in cols]))
     counts = suite.df.filter(~all_null).groupBy(*[suite.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]).agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -67,6 +67,19 @@ def _plain(v):
     return v
 
 
+@dataclass
+class Verdict:
+    """How a check that counts rows judges each of them.
+
+    Either ``bad`` gives, from the check's result, the condition of a bad row,
+    or rows are bad when another one has the same values of ``keys`` (rows
+    without any of them are not judged).
+    """
+
+    bad: Callable[[Result], Column] | None = None
+    keys: list[Column] | None = None
+
+
 def q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
@@ -86,6 +99,7 @@ class Suite:
         self._values: dict[int, Any] = {}
         self._frame_rows: list[Any] = []
         self._counts: dict[str, list] = {}
+        self.verdicts: list[Verdict] = []  # of the checks that can tell bad rows, as they were registered
 
     # ---- registration
     def agg(self, expr: Column) -> int:
@@ -262,6 +276,7 @@ def row_check(suite: Suite, skip: Column, good: Column, opts: dict, value: Colum
     k_miss = suite.agg(F.count_if(skip))
     k_bad = suite.agg(F.count_if(bad))
     k_sample = suite.sample(bad, value) if value is not None and suite.samples else None
+    suite.verdicts.append(Verdict(bad=lambda _: bad))
 
     def finish() -> Result:
         n, m, u = suite.value(k_all), suite.value(k_miss), suite.value(k_bad)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import rules as RU
+from dqkit.plans import quarantine as Q
 from dqkit.plans import validate as V
-from dqkit.sources.sinks import location
+from dqkit.sources.sinks import location, read_runs, write_run
 from dqkit.sources.tables import DESCRIBE_SCHEMA, read_table, spread
 from dqkit.sources.tables import describe_columns as describe_table
 
@@ -79,6 +80,17 @@ def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, rules bigint, failed_rules bigint, outcome string")
 
 
+def quarantine_failed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split ``voucher_replica`` into a clean table and a quarantine; returns the quarantined rows with the rules they failed."""
+    table = spread(read_table(spark, tables_dir, "voucher_replica"))
+    clean, failing = Q.split(table, V.table_rules(rules(spark, tables_dir), "VOUCHER_REPLICA"))
+    run = {"run": f"{RUN_TIME:%Y%m%d-%H%M%S}"}
+    paths = [location(spark, f"voucher_replica_{part}", tables_dir) for part in ("clean", "quarantine")]
+    for rows, path in zip((clean, failing), paths):
+        write_run(rows.withColumn("run", F.lit(run["run"])), path, run, ["run"])
+    return read_runs(spark, paths[1], failing.schema, run)
+
+
 def normalize_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule row with its check name and bound positional arguments."""
     return RU.normalize_rules(rules(spark, tables_dir)).drop("options")
