@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqkit.sources.sinks import workspace
+
+BROADCAST_ROWS = 500_000
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join two aggregates on their grouping keys, a null key matching a null key."""
@@ -48,3 +52,10 @@ def distinct_counts(df: DataFrame, keys: list[str], counts: dict[str, list[str |
             sub = sub.dropna(subset=names)
         parts.append(sub.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
     return reduce(lambda a, b: join_on_keys(a, b, keys, "full_outer"), parts)
+
+
+def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A frame computed once, marked for broadcast when it has at most ``rows`` rows; for narrow rows."""
+    workspace(df.sparkSession)  # sets a checkpoint folder where the session has none
+    kept = df.checkpoint()
+    return F.broadcast(kept) if kept.count() <= rows else kept

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqkit.functions.text import is_null_like, normalized, wall_clock
-from dqkit.operators.aggregates import distinct_counts, join_on_keys
+from dqkit.operators.aggregates import distinct_counts, join_on_keys, small_side
 
 TS = "timestamp_checked"
 ALERT_SUBJECT = "DQ issues"
@@ -99,6 +99,35 @@ def evaluate_alerts(log: DataFrame, start: dt.datetime, end: dt.datetime, log_ta
     return alerts(alerting, log, log_table)
 
 
+def run_alerts(log: DataFrame, start: dt.datetime, end: dt.datetime, log_table: str) -> DataFrame:
+    """One alert per source with differences inside the window, telling how much of its latest run is new.
+
+    Besides the size of the source's latest run: ``objects`` that differ in it
+    and ``first_seen_cells``, those that the log has at no earlier time. The
+    log is read for the cells of the latest runs alone, and stays where it is
+    unless these runs are very large.
+    """
+    runs = log.filter(F.col("source").isNotNull()).groupBy("source").agg(F.max(TS).alias("latest_checked"), F.max(in_window(start, end)).alias("alerting"))
+    latest = small_side(runs.filter("alerting").select("source", "latest_checked"))
+    cell = ["source", "object_id", "column_difference"]
+    rows = log.select(*cell, TS).join(latest, "source")
+    newest = rows.filter(F.col(TS) == F.col("latest_checked"))
+    cells = small_side(newest.groupBy(*cell, "latest_checked").agg(F.count(F.lit(1)).alias("copies")))
+    earlier = join_on_keys(rows.filter(F.col(TS) < F.col("latest_checked")).select(*cell), cells.select(*cell), cell).distinct()
+    known = join_on_keys(cells, earlier.withColumn("known", F.lit(True)), cell, "left")
+    sizes = known.groupBy("source", "latest_checked").agg(F.sum("copies").alias("difference_count"), F.count_if(F.col("known").isNull()).alias("first_seen_cells"))
+    objects = cells.select("source", "object_id").distinct().groupBy("source").agg(F.count("object_id").alias("objects"))
+    return sizes.join(objects, "source").select(
+        "source",
+        "latest_checked",
+        "difference_count",
+        "objects",
+        "first_seen_cells",
+        F.lit(ALERT_SUBJECT).alias("subject"),
+        alert_message(F.col("source"), F.col("difference_count"), log_table).alias("message"),
+    )
+
+
 def backfill_daily_alerts(log: DataFrame, first_day: dt.date, last_day: dt.date, hour: int = 12, minute: int = 30) -> DataFrame:
     """Replay a daily schedule: the alerts each day's evaluation would have raised.
 

@@ -14,10 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqkit.operators import difflog as D
 from dqkit.operators import reconcile as R
 from dqkit.plans import reconcile as P
-from dqkit.sources.sinks import location
-from dqkit.sources.tables import read_table, spread
+from dqkit.sources.sinks import location, read_runs, write_run
+from dqkit.sources.tables import name_tables, read_table, spread
 
 # The daily check time of the reconciliation these jobs replay.
 CHECKED_AT = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -85,6 +86,36 @@ def reconcile_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+# The alerts raised after the reconciliation above.
+ALERT_START, ALERT_END = dt.datetime(2024, 12, 31, 12, 30), dt.datetime(2025, 1, 1, 12, 30)
+ALERT_SCHEMA = (
+    "source string, latest_checked timestamp_ntz, difference_count bigint, objects bigint, first_seen_cells bigint, "
+    "subject string, message string"
+)
+
+
+def daily_reconcile_and_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job: reconcile every collection, log the differences, then raise alerts from the grown log.
+
+    All of it works on named tables of one database: mappings, history and
+    documents are read from it, and ``difference_log``, ``reconciliation_runs``,
+    ``document_quarantine`` and ``alert_outbox`` are written to it. A repeated
+    run takes the place of its earlier rows in each.
+    """
+    tables = [name for pair in CATALOGUE.values() for name in pair] + ["column_mappings", "diff_log"]
+    # A session without a lasting catalog knows no tables of earlier ones, so each gets a folder of its own.
+    folder = location(spark, f"daily/{spark.sparkContext.applicationId}", tables_dir)
+    database = name_tables(spark, tables_dir, tables, "daily_" + folder.split("/")[-3], folder)
+    log, runs, bad_lines, outbox = (f"{database}.{name}" for name in ("difference_log", "reconciliation_runs", "document_quarantine", "alert_outbox"))
+    collections = {name: (documents(spark, database, name), replica(spark, database, name)) for name in CATALOGUE}
+    P.reconcile_catalogue(spark, mappings(spark, database), collections, CHECKED_AT, log, runs, bad_lines)
+    grown = R.union_differences(spark, read_table(spark, database, "diff_log", R.DIFF_COLUMNS), P.read_differences(spark, log))
+    run = {"evaluation": P.tag(ALERT_END)}
+    alerts = D.run_alerts(grown, ALERT_START, ALERT_END, log.removeprefix("catalog:"))
+    write_run(alerts.withColumn("evaluation", F.lit(run["evaluation"])), outbox, run, ["evaluation"])
+    return read_runs(spark, outbox, ALERT_SCHEMA, run)
+
+
 def extract_voucher_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voucher documents as flat text rows ready for comparison."""
     return R.extract_fields(documents(spark, tables_dir, "vouchers"), mappings(spark, tables_dir), "vouchers")

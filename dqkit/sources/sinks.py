@@ -81,26 +81,35 @@ def write_run(df: DataFrame, path: str, values: dict[str, str], partition_by: li
     """
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     rows = append(df.withColumn("attempt", F.lit(attempt)), path, [*partition_by, "attempt"])
-    df.sparkSession.createDataFrame([(_run_key(values), attempt, rows)], COMMITS).coalesce(1).write.mode("append").parquet(path.rstrip("/") + "_commits")
+    append(df.sparkSession.createDataFrame([(_run_key(values), attempt, rows)], COMMITS).coalesce(1), path.rstrip("/") + "_commits")
     return rows
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if path.startswith(CATALOG):
+        return spark.table(path[len(CATALOG) :]).select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_runs(spark: SparkSession, path: str, schema: str | T.StructType, values: dict[str, str] | None = None) -> DataFrame:
-    """The rows that each run wrote last, or those of the run ``values`` only; empty when nothing was written."""
+    """The rows that each run wrote last, or those of the run ``values`` only; empty when nothing was written.
+
+    ``path`` is a folder or a table (``catalog:<database>.<table>``), as for :func:`write_run`.
+    """
     schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     if not exists(spark, path.rstrip("/") + "_commits"):
         return spark.createDataFrame([], schema)
-    last = spark.read.schema(COMMITS).parquet(path.rstrip("/") + "_commits").groupBy("run_key").agg(F.max(F.struct("attempt", "rows")).alias("last"))
+    last = _read(spark, path.rstrip("/") + "_commits", T.StructType.fromDDL(COMMITS)).groupBy("run_key").agg(F.max(F.struct("attempt", "rows")).alias("last"))
     if values is None:
         last = last.where("last.rows > 0").select("last.attempt")
         if not exists(spark, path):
             return spark.createDataFrame([], schema)
-        rows = spark.read.schema(T.StructType([*schema, T.StructField("attempt", T.StringType())])).parquet(path)
+        rows = _read(spark, path, T.StructType([*schema, T.StructField("attempt", T.StringType())]))
         return rows.join(last, "attempt", "left_semi").select(*schema.names)
     found = last.where(F.col("run_key") == _run_key(values)).select("last.*").collect()
     if not found or not found[0]["rows"]:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(T.StructType([*schema, T.StructField("attempt", T.StringType())])).parquet(path)
+    rows = _read(spark, path, T.StructType([*schema, T.StructField("attempt", T.StringType())]))
     return rows.where(F.col("attempt") == found[0]["attempt"]).select(*schema.names)
 
 
@@ -124,6 +133,9 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder, or a table named ``catalog:<database>.<table>``, is there."""
+    if path.startswith(CATALOG):
+        return spark.catalog.tableExists(path[len(CATALOG) :])
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -27,6 +27,21 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def name_tables(spark: SparkSession, base: str, names: list[str], database: str, location: str) -> str:
+    """Make the tables of a folder readable by name, in a database of its own; returns the place ``catalog:<database>``.
+
+    The tables stay where they are. ``location`` is the folder for tables that
+    jobs create in the database. A place that is a database already is returned as it is.
+    """
+    if base.startswith(CATALOG):
+        return base
+    quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}")
+    for name in names:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION {quoted(table_path(base, name))}")
+    return CATALOG + database
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows over the number of partitions that ``spark.dqkit.partitions`` sets; without it they stay as read.
 
@@ -40,11 +55,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Read a table as a file stream.
+    """Read a table as a stream; with ``catalog:<database>`` as ``base``, the table of that name there.
 
     A folder streams its files as they appear. A single file is named through
     a one-match glob, since the file source needs a directory or a pattern.
     """
+    if base.startswith(CATALOG):
+        return spark.readStream.table(f"{base[len(CATALOG):]}.{name}")
     path = table_path(base, name)
     reader = spark.readStream.schema(schema)
     if max_files:
