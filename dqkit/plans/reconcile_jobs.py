@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from dqkit.operators import difflog as D
 from dqkit.operators import reconcile as R
+from dqkit.operators import repair, tree_paths
 from dqkit.plans import reconcile as P
+from dqkit.sources.documents import WRITTEN, with_fields
 from dqkit.sources.sinks import location, read_runs, write_run
 from dqkit.sources.tables import name_tables, read_table, spread
 
@@ -116,6 +118,25 @@ def daily_reconcile_and_alert(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_runs(spark, outbox, ALERT_SCHEMA, run)
 
 
+def replica_repair_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows to insert, update, merge or delete in ``voucher_replica`` so that it matches the documents; written to a table."""
+    plan = repair.repair_plan(documents(spark, tables_dir, "vouchers"), replica(spark, tables_dir, "vouchers"), mappings(spark, tables_dir), "vouchers")
+    path, run = location(spark, "voucher_repair_plan", tables_dir), {"run": P.tag(CHECKED_AT)}
+    write_run(plan.withColumn("run", F.lit(run["run"])), path, run, ["run"])
+    return read_runs(spark, path, repair.PLAN_SCHEMA, run)
+
+
+def taxonomy_path_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxonomy nodes whose parent path differs between the documents and the replica, with the node that moved."""
+    # Of a repeated id the first row counts; nulls come last.
+    first = lambda rows, order, parent: rows.groupBy("id").agg(F.min(F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))], parent)).alias("m"))
+    docs = with_fields(documents(spark, tables_dir, "taxonomies"), ["parent"]).where(F.col(WRITTEN).isNotNull())
+    source = first(docs.withColumnRenamed("doc_key", "id"), ["exported_at", "doc"], F.get(WRITTEN, F.lit(0)).alias("parent"))
+    rows = replica(spark, tables_dir, "taxonomies").withColumnRenamed("object_id", "id").where("id IS NOT NULL")
+    target = first(rows, ["updated_at", "name", "parent_id"], F.col("parent_id").alias("parent"))
+    return tree_paths.path_changes(source.select("id", "m.parent"), target.select("id", "m.parent"))
+
+
 def extract_voucher_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voucher documents as flat text rows ready for comparison."""
     return R.extract_fields(documents(spark, tables_dir, "vouchers"), mappings(spark, tables_dir), "vouchers")
