@@ -33,7 +33,25 @@ class Spec:
     params: tuple[str, ...]  # positional parameters after the column
     required: int  # how many of them must be given
     build: Builder
-    needs_order: bool = False
+    options: tuple[str, ...] = ()  # the keyword options it takes
+
+    @property
+    def needs_order(self) -> bool:
+        return "order_by" in self.options
+
+    def check_options(self, opts) -> None:
+        """Refuse options that the check does not take, and wrong values."""
+        if not isinstance(opts, dict):
+            raise RuleError("kwargs must be an object")
+        for name, value in opts.items():
+            if name not in self.options:
+                raise RuleError(f"{self.name} takes no option {name!r}")
+            if name == "mostly" and not (value_family(value) == "numeric" and 0 <= value <= 1):
+                raise RuleError(f"mostly must be a number from 0 to 1, not {value!r}")
+            if name == "order_by" and not isinstance(value, str):
+                raise RuleError("order_by must be the name of a column")
+            if name in ("strictly", "approx") and not isinstance(value, bool):
+                raise RuleError(f"{name} must be true or false")
 
     def check_arity(self, args: list) -> None:
         n = len(args)
@@ -45,10 +63,15 @@ class Spec:
 
 CATALOGUE: dict[str, Spec] = {}
 
+# Keyword options of checks that count rows, of those that also need an order, and of those with an approximate form.
+ROWS = ("mostly",)
+ORDERED = ("mostly", "order_by", "strictly")
+APPROXIMATE = ("approx",)
 
-def _register(name: str, column: bool, params: tuple[str, ...], required: int, needs_order: bool = False):
+
+def _register(name: str, column: bool, params: tuple[str, ...], required: int, options: tuple[str, ...] = ()):
     def deco(fn: Builder) -> Builder:
-        CATALOGUE[name] = Spec(name, column, params, required, fn, needs_order)
+        CATALOGUE[name] = Spec(name, column, params, required, fn, options)
         return fn
 
     return deco
@@ -125,31 +148,31 @@ def _exists(suite, col, args, opts):
 
 # ---------------------------------------------------------------- row checks
 
-@_register("expect_column_values_to_not_be_null", True, (), 0)
+@_register("expect_column_values_to_not_be_null", True, (), 0, options=ROWS)
 def _not_null(suite, col, args, opts):
     c = suite.col(col)
     return C.row_check(suite, F.lit(False), c.isNotNull(), opts)
 
 
-@_register("expect_column_values_to_be_null", True, (), 0)
+@_register("expect_column_values_to_be_null", True, (), 0, options=ROWS)
 def _is_null(suite, col, args, opts):
     c = suite.col(col)
     return C.row_check(suite, F.lit(False), c.isNull(), opts)
 
 
-@_register("expect_column_values_to_be_in_set", True, ("value_set",), 1)
+@_register("expect_column_values_to_be_in_set", True, ("value_set",), 1, options=ROWS)
 def _in_set(suite, col, args, opts):
     members = C._members(suite, col, args[0])
     return C.column_row_check(suite, col, lambda c: c.isin(members) if members else F.lit(False), opts)
 
 
-@_register("expect_column_values_to_not_be_in_set", True, ("value_set",), 1)
+@_register("expect_column_values_to_not_be_in_set", True, ("value_set",), 1, options=ROWS)
 def _not_in_set(suite, col, args, opts):
     members = C._members(suite, col, args[0])
     return C.column_row_check(suite, col, lambda c: ~c.isin(members) if members else F.lit(True), opts)
 
 
-@_register("expect_column_values_to_be_between", True, BETWEEN, 0)
+@_register("expect_column_values_to_be_between", True, BETWEEN, 0, options=ROWS)
 def _between(suite, col, args, opts):
     lo, hi, smin, smax = C._between_args(args)
     if lo is None and hi is None:
@@ -158,14 +181,14 @@ def _between(suite, col, args, opts):
     return C.column_row_check(suite, col, lambda c: C._range_pred(c, blo, bhi, smin, smax), opts)
 
 
-@_register("expect_column_value_lengths_to_be_between", True, ("min_value", "max_value"), 0)
+@_register("expect_column_value_lengths_to_be_between", True, ("min_value", "max_value"), 0, options=ROWS)
 def _len_between(suite, col, args, opts):
     C._need_text(suite, col)
     lo, hi, _, _ = C._between_args(args)
     return C.column_row_check(suite, col, lambda c: C._range_pred(F.length(c), F.lit(lo) if lo is not None else None, F.lit(hi) if hi is not None else None), opts)
 
 
-@_register("expect_column_value_lengths_to_equal", True, ("value",), 1)
+@_register("expect_column_value_lengths_to_equal", True, ("value",), 1, options=ROWS)
 def _len_equal(suite, col, args, opts):
     C._need_text(suite, col)
     if value_family(args[0]) != "numeric":
@@ -194,13 +217,13 @@ def _rlike(c: Column, pattern: str) -> Column:
     return c.rlike(java_regex(pattern))
 
 
-@_register("expect_column_values_to_match_regex", True, ("regex",), 1)
+@_register("expect_column_values_to_match_regex", True, ("regex",), 1, options=ROWS)
 def _match_regex(suite, col, args, opts):
     C._need_text(suite, col)
     return C.column_row_check(suite, col, lambda c: _rlike(c, args[0]), opts)
 
 
-@_register("expect_column_values_to_not_match_regex", True, ("regex",), 1)
+@_register("expect_column_values_to_not_match_regex", True, ("regex",), 1, options=ROWS)
 def _not_match_regex(suite, col, args, opts):
     C._need_text(suite, col)
     return C.column_row_check(suite, col, lambda c: ~_rlike(c, args[0]), opts)
@@ -212,7 +235,7 @@ def _regex_list(args) -> list[str]:
     return args[0]
 
 
-@_register("expect_column_values_to_match_regex_list", True, ("regex_list", "match_on"), 1)
+@_register("expect_column_values_to_match_regex_list", True, ("regex_list", "match_on"), 1, options=ROWS)
 def _match_regex_list(suite, col, args, opts):
     C._need_text(suite, col)
     pats = _regex_list(args)
@@ -230,7 +253,7 @@ def _match_regex_list(suite, col, args, opts):
     return C.column_row_check(suite, col, good, opts)
 
 
-@_register("expect_column_values_to_not_match_regex_list", True, ("regex_list",), 1)
+@_register("expect_column_values_to_not_match_regex_list", True, ("regex_list",), 1, options=ROWS)
 def _not_match_regex_list(suite, col, args, opts):
     C._need_text(suite, col)
     pats = _regex_list(args)
@@ -292,7 +315,7 @@ def matches_strftime(c: Column, fmt: str) -> Column:
     return c.rlike(rx) & F.try_to_timestamp(c, F.lit(pat)).isNotNull()
 
 
-@_register("expect_column_values_to_match_strftime_format", True, ("strftime_format",), 1)
+@_register("expect_column_values_to_match_strftime_format", True, ("strftime_format",), 1, options=ROWS)
 def _strftime(suite, col, args, opts):
     C._need_text(suite, col)
     strftime_parts(args[0])
@@ -309,13 +332,13 @@ def reads_as_date(c: Column) -> Column:
     return c.rlike(DATE_LIKE) & c.try_cast("timestamp").isNotNull()
 
 
-@_register("expect_column_values_to_be_dateutil_parseable", True, (), 0)
+@_register("expect_column_values_to_be_dateutil_parseable", True, (), 0, options=ROWS)
 def _dateutil(suite, col, args, opts):
     C._need_text(suite, col)
     return C.column_row_check(suite, col, reads_as_date, opts)
 
 
-@_register("expect_column_values_to_be_json_parseable", True, (), 0)
+@_register("expect_column_values_to_be_json_parseable", True, (), 0, options=ROWS)
 def _json_parseable(suite, col, args, opts):
     C._need_text(suite, col)
     return C.column_row_check(suite, col, lambda c: strict_json(c).isNotNull(), opts)
@@ -391,7 +414,7 @@ def _any(terms: list[Column]) -> Column:
     return out
 
 
-@_register("expect_column_values_to_match_json_schema", True, ("json_schema",), 1)
+@_register("expect_column_values_to_match_json_schema", True, ("json_schema",), 1, options=ROWS)
 def _json_schema(suite, col, args, opts):
     C._need_text(suite, col)
     schema = args[0]
@@ -422,7 +445,7 @@ def _in_type_list(suite, col, args, opts):
 
 # ---------------------------------------------------------------- grouped row checks
 
-@_register("expect_column_values_to_be_unique", True, (), 0)
+@_register("expect_column_values_to_be_unique", True, (), 0, options=ROWS)
 def _unique(suite, col, args, opts):
     c = suite.col(col)
     k_all = suite.agg(F.count(F.lit(1)))
@@ -444,26 +467,26 @@ def _order_finish(suite, col, args, opts, increasing):
     if not order_by:
         raise RuleError("an order check needs an ordering column (kwargs.order_by)")
     suite.require(order_by)
-    c = suite.col(col)
+    c, order = suite.col(col), suite.col(order_by)
     k_all = suite.agg(F.count(F.lit(1)))
-    k_miss = suite.agg(F.count_if(c.isNull()))
+    k_miss = suite.agg(F.count_if(c.isNull() | order.isNull()))
     holder: dict = {}
 
     def finish():
         if "u" not in holder:
-            holder["u"] = C.adjacent_breaks(suite.df, order_by, c, increasing, strictly=strictly)
+            holder["u"] = C.adjacent_breaks(suite.df.where(order.isNotNull()), order_by, c, increasing, strictly=strictly)
         n, m, u = suite.value(k_all), suite.value(k_miss), holder["u"]
         return Result(C.enough(opts, n - m, u), element_count=n, missing_count=m, unexpected_count=u)
 
     return finish
 
 
-@_register("expect_column_values_to_be_increasing", True, ("strictly",), 0, needs_order=True)
+@_register("expect_column_values_to_be_increasing", True, ("strictly",), 0, options=ORDERED)
 def _increasing(suite, col, args, opts):
     return _order_finish(suite, col, args, opts, True)
 
 
-@_register("expect_column_values_to_be_decreasing", True, ("strictly",), 0, needs_order=True)
+@_register("expect_column_values_to_be_decreasing", True, ("strictly",), 0, options=ORDERED)
 def _decreasing(suite, col, args, opts):
     return _order_finish(suite, col, args, opts, False)
 
@@ -476,7 +499,7 @@ def is_outlier(c: Column, threshold: float, double_sided: bool, mean, sd) -> Col
     return F.coalesce((F.abs(z) if double_sided else z) >= threshold, F.lit(False))
 
 
-@_register("expect_column_value_z_scores_to_be_less_than", True, ("threshold", "double_sided"), 1)
+@_register("expect_column_value_z_scores_to_be_less_than", True, ("threshold", "double_sided"), 1, options=ROWS)
 def _z_scores(suite, col, args, opts):
     C._need_numeric(suite, col)
     if value_family(args[0]) != "numeric":
@@ -548,7 +571,7 @@ def _stdev(suite, col, args, opts):
     return _agg_between(suite, col, args, lambda c: F.stddev_samp(c.cast("double")), True)
 
 
-@_register("expect_column_median_to_be_between", True, BETWEEN, 0)
+@_register("expect_column_median_to_be_between", True, BETWEEN, 0, options=APPROXIMATE)
 def _median(suite, col, args, opts):
     C._need_numeric(suite, col)
     test = C._numeric_between_test(args)
@@ -564,7 +587,7 @@ def _median(suite, col, args, opts):
     return finish
 
 
-@_register("expect_column_quantile_values_to_be_between", True, ("quantile_ranges",), 1)
+@_register("expect_column_quantile_values_to_be_between", True, ("quantile_ranges",), 1, options=APPROXIMATE)
 def _quantiles(suite, col, args, opts):
     C._need_numeric(suite, col)
     spec = args[0]
@@ -598,7 +621,7 @@ def distinct_values(suite: Suite, col: str):
     return suite.value_counts(col).select("v")
 
 
-@_register("expect_column_unique_value_count_to_be_between", True, ("min_value", "max_value"), 0)
+@_register("expect_column_unique_value_count_to_be_between", True, ("min_value", "max_value"), 0, options=APPROXIMATE)
 def _unique_count(suite, col, args, opts):
     test = C._numeric_between_test(args)
     suite.require(col)
@@ -778,7 +801,7 @@ def _pair_types(suite, a, b):
         raise RuleError(f"columns {a!r} and {b!r} cannot be compared")
 
 
-@_register("expect_column_pair_values_a_to_be_greater_than_b", True, ("column_B", "or_equal"), 1)
+@_register("expect_column_pair_values_a_to_be_greater_than_b", True, ("column_B", "or_equal"), 1, options=ROWS)
 def _a_gt_b(suite, col, args, opts):
     b = args[0]
     if not isinstance(b, str):
@@ -788,7 +811,7 @@ def _a_gt_b(suite, col, args, opts):
     return _pair_check(suite, col, b, lambda x, y: (x >= y) if or_equal else (x > y), opts)
 
 
-@_register("expect_column_pair_values_to_be_equal", True, ("column_B",), 1)
+@_register("expect_column_pair_values_to_be_equal", True, ("column_B",), 1, options=ROWS)
 def _a_eq_b(suite, col, args, opts):
     b = args[0]
     if not isinstance(b, str):
@@ -797,7 +820,7 @@ def _a_eq_b(suite, col, args, opts):
     return _pair_check(suite, col, b, lambda x, y: x.eqNullSafe(y), opts)
 
 
-@_register("expect_column_pair_values_to_be_in_set", True, ("column_B", "value_pairs_set"), 2)
+@_register("expect_column_pair_values_to_be_in_set", True, ("column_B", "value_pairs_set"), 2, options=ROWS)
 def _pair_in_set(suite, col, args, opts):
     b, pairs = args[0], args[1]
     if not isinstance(b, str) or not isinstance(pairs, list) or not all(isinstance(p, list) and len(p) == 2 for p in pairs):
@@ -818,7 +841,7 @@ def _column_list(suite, args) -> list[str]:
     return cols
 
 
-@_register("expect_compound_columns_to_be_unique", False, ("column_list",), 1)
+@_register("expect_compound_columns_to_be_unique", False, ("column_list",), 1, options=ROWS)
 def _compound_unique(suite, col, args, opts):
     cols = _column_list(suite, args)
     all_null = _all([suite.col(c).isNull() for c in cols])
@@ -850,7 +873,7 @@ def distinct_within_row(cols: list[Column]) -> Column:
     return F.size(F.array_distinct(arr)) == F.size(arr)
 
 
-@_register("expect_select_column_values_to_be_unique_within_record", False, ("column_list",), 1)
+@_register("expect_select_column_values_to_be_unique_within_record", False, ("column_list",), 1, options=ROWS)
 def _unique_within(suite, col, args, opts):
     cols = _column_list(suite, args)
     fams = {suite.fam(c) for c in cols}
@@ -860,7 +883,7 @@ def _unique_within(suite, col, args, opts):
     return C.row_check(suite, _all([c.isNull() for c in cs]), distinct_within_row(cs), opts)
 
 
-@_register("expect_multicolumn_sum_to_equal", False, ("column_list", "sum_total"), 2)
+@_register("expect_multicolumn_sum_to_equal", False, ("column_list", "sum_total"), 2, options=ROWS)
 def _multi_sum(suite, col, args, opts):
     cols = _column_list(suite, args)
     for c in cols:

@@ -68,8 +68,7 @@ def bind_rule(suite: Suite, rule) -> tuple[Any, dict]:
         raise RuleError(f"unknown check {rule['expectation']!r}")
     args = json.loads(rule["arguments"])
     opts = json.loads(rule["options"]) if rule["options"] else {}
-    if not isinstance(opts, dict):
-        raise RuleError("kwargs must be an object")
+    spec.check_options(opts)
     lo, hi = spec.required + spec.column, len(spec.params) + spec.column
     if not lo <= len(args) <= hi:
         raise RuleError(f"{spec.name} takes {lo} to {hi} positional arguments, got {len(args)}")

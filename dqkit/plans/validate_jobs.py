@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dqkit.operators import rules as RU
 from dqkit.plans import quarantine as Q
+from dqkit.plans import suggest as S
 from dqkit.plans import validate as V
-from dqkit.sources.sinks import location, read_runs, write_run
+from dqkit.sources.sinks import location, read_current, read_runs, replace_table, write_run
 from dqkit.sources.tables import DESCRIBE_SCHEMA, read_table, spread
 from dqkit.sources.tables import describe_columns as describe_table
 
@@ -80,6 +81,26 @@ def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, rules bigint, failed_rules bigint, outcome string")
 
 
+OPTION_SCHEMA = (
+    "table_name string, column_name string, expectation string, parameters string, success boolean, "
+    "considered_count bigint, unexpected_count bigint, error string"
+)
+
+
+def validate_with_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate all tables against the rules with keyword options; one row per distinct rule, bad ones included."""
+    stored = read_table(spark, tables_dir, "dq_option_rules").distinct()
+    rows = []
+    for name, table in TABLES.items():
+        base = location(spark, f"validation_with_options/{table}", tables_dir)
+        outcomes, _ = V.validate_table(spread(read_table(spark, tables_dir, table)), stored, name, RUN_TIME, base + "_raw", base + "_clean")
+        for o in outcomes:
+            r = o.result
+            considered = None if r.unexpected_count is None else r.element_count - r.missing_count
+            rows.append((name, o.column_name, o.expectation, o.parameters, r.success, considered, r.unexpected_count, r.error))
+    return spark.createDataFrame(rows, OPTION_SCHEMA)
+
+
 def quarantine_failed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split ``voucher_replica`` into a clean table and a quarantine; returns the quarantined rows with the rules they failed."""
     table = spread(read_table(spark, tables_dir, "voucher_replica"))
@@ -91,6 +112,14 @@ def quarantine_failed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_runs(spark, paths[1], failing.schema, run)
 
 
+def suggest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules proposed from the data of the tables under test, kept as a rule table that the validation job can read."""
+    found = [rule for name, table in TABLES.items() for rule in S.suggest_rules(spread(read_table(spark, tables_dir, table)), name)]
+    path = location(spark, "suggested_rules", tables_dir)
+    replace_table(spark.createDataFrame(found, "table_name string, column_name string, expectation string, parameters string"), path)
+    return read_current(spark, path)
+
+
 def normalize_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule row with its check name and bound positional arguments."""
     return RU.normalize_rules(rules(spark, tables_dir)).drop("options")
