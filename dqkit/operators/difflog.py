@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqkit.functions.text import is_null_like, normalized, wall_clock
-from dqkit.operators.aggregates import distinct_counts, join_on_keys, small_side
+from dqkit.operators.aggregates import distinct_counts, join_on_keys, small_side, values_at_ranks
+from dqkit.sources.sinks import workspace
 
 TS = "timestamp_checked"
 ALERT_SUBJECT = "DQ issues"
@@ -334,20 +335,17 @@ def resolution_time(log: DataFrame) -> DataFrame:
     A cell's duration runs from its first to its last logged run, gaps
     included; the figures are null where no cell is resolved.
     """
+    workspace(log.sparkSession)  # sets a checkpoint folder where the session has none
+    keys = ["source", "column_difference"]
     cells = log.groupBy("source", "object_id", "column_difference").agg(F.min(TS).alias("first"), F.max(TS).alias("last"))
     seconds = F.when(F.col("last") < F.col("latest_checked"), F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last")) / 1e6)
-    return (
-        cells.join(latest_check_time(log), "source")
-        .withColumn("seconds", seconds)
-        .groupBy("source", "column_difference")
-        .agg(
-            F.count(F.lit(1)).alias("cells"),
-            F.count("seconds").alias("resolved_cells"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.median("seconds").alias("median_seconds"),
-            F.max("seconds").alias("max_seconds"),
-        )
+    timed = cells.join(latest_check_time(log), "source").select(*keys, seconds.alias("seconds")).checkpoint()
+    figures = timed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("cells"), F.count("seconds").alias("resolved_cells"), F.avg("seconds").alias("mean_seconds"), F.max("seconds").alias("max_seconds")
     )
+    middle = values_at_ranks(timed, keys, "seconds", {"low": F.floor((F.col("n") - 1) / 2), "high": F.floor(F.col("n") / 2)})
+    medians = middle.select(*keys, ((F.col("low") + F.col("high")) / 2).alias("median_seconds"))
+    return join_on_keys(figures, medians, keys, "left").select(*keys, "cells", "resolved_cells", "mean_seconds", "median_seconds", "max_seconds")
 
 
 def run_history(runs: DataFrame, log: DataFrame) -> DataFrame:

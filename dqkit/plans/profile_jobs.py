@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dqkit.functions.text import normalized
 from dqkit.operators import profile as PR
-from dqkit.operators.aggregates import join_on_keys
+from dqkit.operators.aggregates import join_on_keys, values_at_ranks
 from dqkit.plans.reconcile_jobs import CATALOGUE as COLLECTIONS
 from dqkit.sources.sinks import exists, location, read_current, replace_table
 from dqkit.sources.tables import read_table, spread
@@ -295,18 +295,12 @@ FROM e LEFT JOIN ends USING (object_id)
 
 def replica_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load lag per merchant and issue day: the values at the ranks of three quantiles, without interpolation."""
-    day = Window.partitionBy("merchant_id", "issue_day")
     lag = F.timestamp_diff("MICROSECOND", F.col("issued_at"), F.col("loaded_at")) / 1e6
-    rows = (
-        read_table(spark, tables_dir, "voucher_replica", ["merchant_id", "issued_at", "loaded_at"])
-        .select("merchant_id", F.col("issued_at").cast("date").alias("issue_day"), lag.alias("lag"))
-        .withColumn("rank", F.row_number().over(day.orderBy("lag")) - 1)
-        .withColumn("n", F.count(F.lit(1)).over(day))
-    )
-    at = lambda q: F.max(F.when(F.col("rank") == F.rint(F.lit(q) * (F.col("n") - 1)), F.col("lag")))
-    return rows.groupBy("merchant_id", "issue_day").agg(
-        F.count(F.lit(1)).alias("vouchers"), at(0.5).alias("p50_seconds"), at(0.9).alias("p90_seconds"), at(0.99).alias("p99_seconds")
+    rows = read_table(spark, tables_dir, "voucher_replica", ["merchant_id", "issued_at", "loaded_at"]).select(
+        "merchant_id", F.col("issued_at").cast("date").alias("issue_day"), lag.alias("lag")
     )
+    ranks = {f"p{q}_seconds": F.rint(F.lit(q / 100) * (F.col("n") - 1)) for q in (50, 90, 99)}
+    return values_at_ranks(rows, ["merchant_id", "issue_day"], "lag", ranks).withColumnRenamed("n", "vouchers")
 
 
 REPLICA_LAG_PERCENTILES_SQL = """
