@@ -6,7 +6,6 @@ import string
 import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 # Separators between words: every ASCII character but digits and letters (of lower-cased text).
@@ -50,29 +49,6 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def running_total(df: DataFrame, groups: list[str], order: list[str], value: str) -> DataFrame:
-    """Add ``before``: the sum of ``value`` over the rows of the same group that come earlier in ``order``.
-
-    Rows are dealt over partitions by ranges of group and order, so a group of
-    any size is split. Each range is summed up by itself; what the ranges
-    before it hold of the same group is added from a table with at most one
-    row per partition. ``value`` must not be negative, and ``order`` should
-    tell the rows of a group apart: rows alike in it keep no order of their own.
-    """
-    dealt = stored(df.repartitionByRange(*[F.col(c) for c in (*groups, *order)]).withColumn("range", F.spark_partition_id()))
-    inside = W.partitionBy("range", *groups).orderBy(*order).rowsBetween(W.unboundedPreceding, W.currentRow)
-    totals = dealt.groupBy("range", *groups).agg(F.sum(value).alias("total"))
-    earlier = F.sum("total").over(W.partitionBy(*groups).orderBy("range")) - F.col("total")
-    # A range goes on with at most one group of an earlier one.
-    continued = totals.select("range", earlier.alias("earlier"), *groups).where("earlier > 0").alias("c")
-    same = F.col("d.range") == F.col("c.range")
-    for name in groups:
-        same = same & F.col(f"d.{name}").eqNullSafe(F.col(f"c.{name}"))
-    summed = dealt.withColumn("before", F.sum(value).over(inside) - F.col(value)).alias("d")
-    before = (F.col("d.before") + F.coalesce("c.earlier", F.lit(0))).cast("long")
-    return summed.join(F.broadcast(continued), same, "left").select(*[F.col(f"d.{c}") for c in df.columns], before.alias("before"))
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqkit.llm.common import broadcast_if_small, running_total, stored
+from dqkit.llm.common import broadcast_if_small, stored
+from dqkit.operators.aggregates import running_total
 
 REPEATS = 3
 

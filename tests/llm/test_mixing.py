@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dqkit.llm import jobs
-from dqkit.llm.common import running_total
 from dqkit.llm.mixing import cycled_weights, mix
 
 SCHEMA = "doc_id long, text string, source string"
@@ -64,13 +63,3 @@ def test_no_documents_and_no_words(spark):
     df = spark.createDataFrame([(1, None, None), (2, " ", "a"), (2, " ", "a")], SCHEMA)
     assert [(r["doc_id"], r["target"], r["taken"]) for r in mix(df, cycled_weights(df)).orderBy("doc_id").collect()] == [(1, 0.0, 0), (2, 0.0, 0), (2, 0.0, 0)]
     assert mix(df.limit(0), cycled_weights(df.limit(0))).collect() == []
-
-
-def test_running_total_over_split_groups(spark):
-    rows = [(None if k % 5 == 0 else "hot", k, k % 4) for k in range(5_000)]
-    want, before = [], {}
-    for group, k, value in rows:
-        want.append((k, before.get(group, 0)))
-        before[group] = before.get(group, 0) + value
-    got = running_total(spark.createDataFrame(rows, "g string, k long, v long"), ["g"], ["k"], "v")
-    assert sorted(tuple(r) for r in got.select("k", "before").collect()) == want
