@@ -66,10 +66,18 @@ def identity() -> list[Column]:
     return [F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("text", "doc_id").alias("check")]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, led by as many underscores as it takes to differ from every column."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = "_" + name
+    return name
+
+
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents that ``rows`` does not name by ``key`` and ``check``; all columns stay as they are."""
-    named = broadcast_if_small(rows.select(F.col("key").alias("_dropped_key"), F.col("check").alias("_dropped_check")).distinct(), 500_000)
-    same = (F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_dropped_key")) & (F.xxhash64(docs["text"], docs["doc_id"]) == F.col("_dropped_check"))
+    key, check = free_name(docs, "dropped_key"), free_name(docs, "dropped_check")
+    named = broadcast_if_small(rows.select(F.col("key").alias(key), F.col("check").alias(check)).distinct(), 500_000)
+    same = (F.xxhash64(docs["doc_id"], docs["text"]) == F.col(key)) & (F.xxhash64(docs["text"], docs["doc_id"]) == F.col(check))
     return docs.join(named, same, "left_anti")
 
 

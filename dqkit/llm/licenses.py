@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from dqkit.llm.common import broadcast_if_small, identity, stored, words
 
 DOCUMENT = ["key", "check"]
-# So many other identifiers can stand before one in an SPDX expression.
-EARLIER = 9
+# So many other identifiers can stand before one in an SPDX expression; far more than any project names.
+EARLIER = 99
 
 # Licenses by label: the names that texts give them, in words.
 LICENSES = """
@@ -132,17 +132,31 @@ zope: zpl
 PASSAGES = """
 apache: unless required by applicable law or agreed to in writing software <distributed> under the license
 apache: you may obtain a copy of the <license> at
+apache: each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free <irrevocable> copyright license
+apache: you must cause any modified files to carry <prominent> notices stating that you changed the files
+boost: permission is hereby granted free of charge to any person or <organization> obtaining a copy of the software and accompanying documentation
 bsd: <redistribution> and use in source and binary forms
 bsd: <redistributions> of source code must retain the above copyright notice
+bsd: <redistributions> in binary form must reproduce the above copyright notice
+bsd: may be used to <endorse> or promote products derived from this software without specific prior written permission
+eclipse: this program and the <accompanying> materials are made available under the terms of the eclipse
 gpl: this program is free software you can <redistribute> it and or modify it
+gpl: this program is distributed in the hope that it will be useful but without any <warranty>
 gpl: you should have received a copy of the gnu general public <license>
+isc: provided that the above copyright notice and this permission notice appear in all <copies>
 isc: permission to use copy modify and or <distribute> this software for any purpose
+lgpl: this library is free software you can <redistribute> it and or modify it
+lgpl: this library is distributed in the hope that it will be useful but without any <warranty>
+mozilla: this source code form is subject to the terms of the mozilla public <license>
+mozilla: if a copy of the mpl was not <distributed> with this file
 mit: permission is hereby <granted> free of charge to any person obtaining a copy
 mit: the above copyright notice and this permission notice shall be included in all <copies>
 public-domain: (dedicated to|released into|placed in|in) the public <domain>
-proprietary: all rights <reserved>
 proprietary: <proprietary> and confidential
+unlicense: anyone is free to copy modify publish use compile sell or <distribute> this software
 unlicense: this is free and unencumbered software released into the public <domain>
+zlib: the origin of this software must not be <misrepresented>
+zlib: altered source versions must be <plainly> marked as such
 zlib: this software is provided as is without any express or implied <warranty>
 """
 

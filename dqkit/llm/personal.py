@@ -25,7 +25,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"[\s:#.]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 _IDENTITY = re.compile(r"[\s:#.]{0,3}((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![0-9-])")
-_LOGIN = re.compile(r"[^\s/@:]{1,256}:[^\s/@]{1,256}@[A-Za-z0-9.-]+")
+# Possessive: a candidate is read once, however long its name and password are.
+_LOGIN = re.compile(r"[^\s/@:]++:[^\s/@]++@[A-Za-z0-9.-]+")
 
 
 def _automaton() -> ahocorasick.Automaton:

@@ -35,3 +35,16 @@ def test_spdx_rules_end_after_the_identifier(spark):
         "SPDX-License-Identifier: MIT Copyright Python and Ruby": {"mit"},
     }
     assert labels(spark, texts) == list(texts.values())
+
+
+def test_long_spdx_expressions(spark):
+    assert labels(spark, ["SPDX-License-Identifier: " + " OR ".join(["MIT"] * 60 + ["Apache-2.0"])]) == [{"mit", "apache"}]
+
+
+def test_rights_reserved_is_no_license(spark):
+    assert labels(spark, ["Copyright 2020 Someone. All rights reserved.", None, ""]) == [set(), set(), set()]
+
+
+def test_common_licenses_are_known_by_several_passages():
+    named = [label for label, _ in licenses.lines(licenses.PASSAGES)]
+    assert all(named.count(label) > 1 for label in ("apache", "bsd", "gpl", "isc", "lgpl", "mit", "mozilla", "unlicense", "zlib"))
