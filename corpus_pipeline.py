@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqkit.llm.common import shared_folder, table, without
+from dqkit.llm.common import free_name, shared_folder, table, without
 from dqkit.llm.decontamination import contamination
 from dqkit.llm.language import UNKNOWN, learn
 from dqkit.llm.packing import pack
@@ -24,31 +24,37 @@ from dqkit.llm.subwords import tokenizer_spec
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letters, which are in no language; when none has a language to learn from, all stay."""
+    """Name the language of documents whose ``lang`` is missing, and drop those in no language, which have no letter.
+
+    Languages are learned from the documents that name theirs; when none does, all documents stay as they are.
+    """
     profiles = learn(docs)
     if not profiles.languages:
         return docs
-    return docs.where(profiles.identify(F.col("text"))["lang"] != UNKNOWN)
+    name = free_name(docs, "found")
+    # A generator, so that the filter does not identify each language once more.
+    found = docs.select("*", F.explode(F.array(profiles.identify(F.col("text"))["lang"])).alias(name))
+    return found.where(F.col(name) != UNKNOWN).withColumn("lang", F.coalesce("lang", name)).drop(name)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; repeated rows are one, and texts without words form a group."""
     return keep_one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more also stands in the benchmark."""
+    """Drop documents of which a twentieth or more also stands in the benchmark; null and empty texts stay."""
     return without(docs, contamination(docs, table(spark, tables_dir, "benchmark")).where("contaminated"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count the characters anew."""
+    """Replace personal data by placeholders and count the characters anew; null texts stay null."""
     clean = docs.withColumn("text", redacted(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences; a null or empty text is its end token alone."""
     return pack(docs, tokenizer_spec())
 
 
