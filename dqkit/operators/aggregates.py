@@ -97,7 +97,8 @@ def values_at_ranks(df: DataFrame, groups: list[str], value: str, ranks: dict[st
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("copies"))
     placed = running_total(counts, groups, [value], "copies")
-    sizes = small_side(placed.groupBy(*groups).agg(F.sum("copies").alias("n")))
-    both = join_on_keys(placed, sizes, groups)
+    total = F.sum("copies").alias("n")
+    # Without groups there is one size, which enters the next pass as a number.
+    both = join_on_keys(placed, small_side(placed.groupBy(*groups).agg(total)), groups) if groups else placed.withColumn("n", F.lit(placed.agg(total).first()["n"]))
     holds = lambda rank: (F.col("before") <= rank) & (rank < F.col("before") + F.col("copies"))
     return both.groupBy(*groups, "n").agg(*[F.max(F.when(holds(rank), F.col(value))).alias(name) for name, rank in ranks.items()])

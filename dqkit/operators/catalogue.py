@@ -445,14 +445,18 @@ def _in_type_list(suite, col, args, opts):
 
 # ---------------------------------------------------------------- grouped row checks
 
+def repeated_rows(counts):
+    """The rows whose value is not the only one of its kind."""
+    return counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u"))
+
+
 @_register("expect_column_values_to_be_unique", True, (), 0, options=ROWS)
 def _unique(suite, col, args, opts):
     c = suite.col(col)
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(c.isNull()))
     suite.verdicts.append(C.Verdict(keys=[c]))
-    counts = suite.value_counts(col)
-    k = suite.frame(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u")))
+    k = suite.counted([col], repeated_rows)
 
     def finish():
         n, m, u = suite.value(k_all), suite.value(k_miss), suite.row(k)["u"]
@@ -508,16 +512,17 @@ def _z_scores(suite, col, args, opts):
     c = suite.col(col)
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(c.isNull()))
-    # Mean and deviation come from the shared scan; one more pass counts the outliers.
+    # Mean and deviation come from the shared scan; one more scan counts the outliers of all such checks.
     k_mean = suite.agg(F.avg(c.cast("double")))
     k_sd = suite.agg(F.stddev_samp(c.cast("double")))
 
     outlier = lambda mean, sd: is_outlier(c, float(args[0]), double, mean, sd)
+    k_bad = suite.later(lambda: F.count_if(outlier(suite.value(k_mean), suite.value(k_sd))))
     suite.verdicts.append(C.Verdict(bad=lambda r: outlier(r.details["mean"], r.details["stddev"])))
 
     def finish():
         mean, sd = suite.value(k_mean), suite.value(k_sd)
-        u = suite.df.agg(F.count_if(outlier(mean, sd))).first()[0]
+        u = suite.later_value(k_bad)
         n, m = suite.value(k_all), suite.value(k_miss)
         return Result(C.enough(opts, n - m, u), element_count=n, missing_count=m, unexpected_count=u,
                       details={"mean": mean, "stddev": sd})
@@ -578,10 +583,9 @@ def _median(suite, col, args, opts):
     if opts.get("approx"):
         # One pass in the shared scan; rank error about 1/10000 of the rows.
         return C.metric_check(suite, F.percentile_approx(suite.col(col).cast("double"), 0.5, 10000), test)
-    keys = C.rank_inputs(suite, col)
 
     def finish():
-        m = C.median_value(suite, col, keys)
+        m = C.median_of(C.ranked_values(suite, col, C.middle_ranks()))
         return Result(m is not None and test(m), observed=m, has_observed=True)
 
     return finish
@@ -606,19 +610,17 @@ def _quantiles(suite, col, args, opts):
             return Result(ok, observed={"quantiles": qs, "values": out}, has_observed=True)
 
         return finish_approx
-    keys = C.rank_inputs(suite, col)
 
     def finish():
-        vals = C.quantile_values(suite, col, qs, keys)
-        out = [vals[x] for x in qs]
+        out = list(C.ranked_values(suite, col, {f"q{i}": C.quantile_rank(x) for i, x in enumerate(qs)}).values())
         ok = all(v is not None and C._in_range(v, r[0], r[1]) for v, r in zip(out, ranges))
         return Result(ok, observed={"quantiles": qs, "values": out}, has_observed=True)
 
     return finish
 
 
-def distinct_values(suite: Suite, col: str):
-    return suite.value_counts(col).select("v")
+def distinct_count(counts):
+    return counts.agg(F.count(F.lit(1)).alias("n"))
 
 
 @_register("expect_column_unique_value_count_to_be_between", True, ("min_value", "max_value"), 0, options=APPROXIMATE)
@@ -628,7 +630,7 @@ def _unique_count(suite, col, args, opts):
     if opts.get("approx"):
         # HyperLogLog in the shared scan, about 1% relative error.
         return C.metric_check(suite, F.approx_count_distinct(suite.col(col), 0.01), test)
-    k = suite.frame(distinct_values(suite, col).agg(F.count(F.lit(1)).alias("n")))
+    k = suite.counted([col], distinct_count)
 
     def finish():
         n = suite.row(k)["n"]
@@ -641,7 +643,7 @@ def _unique_count(suite, col, args, opts):
 def _unique_share(suite, col, args, opts):
     test = C._numeric_between_test(args)
     k_nn = suite.agg(F.count(suite.col(col)))
-    k = suite.frame(distinct_values(suite, col).agg(F.count(F.lit(1)).alias("n")))
+    k = suite.counted([col], distinct_count)
 
     def finish():
         nn, n = suite.value(k_nn), suite.row(k)["n"]
@@ -653,14 +655,11 @@ def _unique_share(suite, col, args, opts):
 
 def modes_frames(suite: Suite, col: str, members: list) -> tuple[int, int]:
     """Two one-row frames: the number of modes and how many are in ``members``; the modes as sorted text."""
-    vc = suite.value_counts(col)
-    top = vc.agg(F.max("n").alias("top"))
-    modes = vc.join(F.broadcast(top), F.col("n") == F.col("top")).select("v")
-    counts = modes.agg(F.count(F.lit(1)).alias("n_modes"), F.count_if(F.col("v").isin(members) if members else F.lit(False)).alias("in_set"))
-    shown = modes.select(F.col("v").cast("string").alias("t")).agg(
-        F.sort_array(F.collect_list("t")).alias("modes")
-    )
-    return suite.frame(counts), suite.frame(shown)
+    modes = lambda vc: vc.join(F.broadcast(vc.agg(F.max("n").alias("top"))), F.col("n") == F.col("top")).select("v0")
+    known = F.col("v0").isin(members) if members else F.lit(False)
+    counts = lambda vc: modes(vc).agg(F.count(F.lit(1)).alias("n_modes"), F.count_if(known).alias("in_set"))
+    shown = lambda vc: modes(vc).agg(F.sort_array(F.collect_list(F.col("v0").cast("string"))).alias("modes"))
+    return suite.counted([col], counts), suite.counted([col], shown)
 
 
 @_register("expect_column_most_common_value_to_be_in_set", True, ("value_set", "ties_okay"), 1)
@@ -679,12 +678,12 @@ def _most_common(suite, col, args, opts):
 
 def set_frames(suite: Suite, col: str, members: list) -> tuple[int, int]:
     """One-row frames: the distinct values outside ``members``, and the members found and not found, as sorted text."""
-    dv = distinct_values(suite, col)
     exp = suite.df.sparkSession.createDataFrame([(m,) for m in C.typed_members(suite, col, members)], member_schema(suite, col)).distinct()
     texts = lambda value, which: F.sort_array(F.collect_list(F.when(which, value.cast("string"))))
-    extra = dv.join(F.broadcast(exp), dv["v"] == exp["m"], "left_anti").agg(texts(F.col("v"), F.lit(True)).alias("extra"))
-    held = exp.join(dv, dv["v"] == exp["m"], "left").agg(texts(F.col("m"), F.col("v").isNotNull()).alias("found"), texts(F.col("m"), F.col("v").isNull()).alias("missing"))
-    return suite.frame(extra), suite.frame(held)
+    known = F.col("v0") == F.col("m")
+    extra = lambda vc: vc.join(F.broadcast(exp), known, "left_anti").agg(texts(F.col("v0"), F.lit(True)).alias("extra"))
+    held = lambda vc: exp.join(vc, known, "left").agg(texts(F.col("m"), F.col("v0").isNotNull()).alias("found"), texts(F.col("m"), F.col("v0").isNull()).alias("missing"))
+    return suite.counted([col], extra), suite.counted([col], held)
 
 
 def member_schema(suite: Suite, col: str) -> str:
@@ -721,9 +720,9 @@ def _distinct_equal(suite, col, args, opts):
     return _set_check(suite, col, args, "equal")
 
 
-def kl_frame(suite: Suite, col: str, partition: dict):
-    """One row: the divergence terms of the column against a partition's weights."""
-    c = suite.col(col)
+def kl_terms(suite: Suite, col: str, partition: dict) -> int:
+    """Register one row: the divergence terms of the column against a partition's weights."""
+    c = F.col("v0")
     weights = partition.get("weights")
     if not isinstance(weights, list):
         raise RuleError("the partition needs weights")
@@ -751,18 +750,18 @@ def kl_frame(suite: Suite, col: str, partition: dict):
         q_df = suite.df.sparkSession.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "k int, q double")
     else:
         raise RuleError("the partition needs values or bins")
-    if "values" in partition:
-        vc = suite.value_counts(col).withColumnRenamed("v", "k")
-    else:
-        vc = suite.df.filter(c.isNotNull()).select(key.alias("k")).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    j = vc.join(F.broadcast(q_df), "k", "left")
     n = F.col("n").cast("double")
-    return j.agg(
-        F.sum("n").alias("total"),
-        F.sum(n * F.log(n)).alias("s1"),
-        F.sum(F.when(F.col("q") > 0, n * F.log(F.col("q")))).alias("s2"),
-        F.count_if(F.col("q").isNull() | (F.col("q") <= 0)).alias("bad"),
-    )
+
+    def terms(counts):
+        held = counts.groupBy(key.alias("k")).agg(F.sum("n").alias("n"))
+        return held.join(F.broadcast(q_df), "k", "left").agg(
+            F.sum("n").alias("total"),
+            F.sum(n * F.log(n)).alias("s1"),
+            F.sum(F.when(F.col("q") > 0, n * F.log(F.col("q")))).alias("s2"),
+            F.count_if(F.col("q").isNull() | (F.col("q") <= 0)).alias("bad"),
+        )
+
+    return suite.counted([col], terms)
 
 
 def kl_value(row) -> float | None:
@@ -776,7 +775,7 @@ def kl_value(row) -> float | None:
 def _kl(suite, col, args, opts):
     if not isinstance(args[0], dict) or value_family(args[1]) != "numeric":
         raise RuleError("needs a partition object and a numeric threshold")
-    k = suite.frame(kl_frame(suite, col, args[0]))
+    k = kl_terms(suite, col, args[0])
     threshold = float(args[1])
 
     def finish():
@@ -848,10 +847,7 @@ def _compound_unique(suite, col, args, opts):
     k_all = suite.agg(F.count(F.lit(1)))
     k_miss = suite.agg(F.count_if(all_null))
     suite.verdicts.append(C.Verdict(keys=[suite.col(c) for c in cols]))
-    counts = suite.df.filter(~all_null).groupBy(*[suite.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    k = suite.frame(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("u")))
+    k = suite.counted(list(dict.fromkeys(cols)), repeated_rows)
 
     def finish():
         n, m, u = suite.value(k_all), suite.value(k_miss), suite.row(k)["u"]

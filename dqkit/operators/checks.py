@@ -20,6 +20,7 @@ import math
 import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, Callable
 
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqkit.functions.types import family, value_family
+from dqkit.operators.aggregates import values_at_ranks
 
 
 class RuleError(ValueError):
@@ -95,10 +97,11 @@ class Suite:
         self.types = {f.name: f.dataType for f in df.schema.fields}
         self._aggs: list[Column] = []
         self._agg_keys: dict[str, int] = {}
-        self._frames: list[DataFrame] = []
+        self._frames: list[tuple[tuple[str, ...] | None, Callable[[DataFrame], DataFrame]]] = []
+        self._later: list[Callable[[], Column]] = []
+        self._later_values: list[Any] = []
         self._values: dict[int, Any] = {}
         self._frame_rows: list[Any] = []
-        self._counts: dict[str, list] = {}
         self.verdicts: list[Verdict] = []  # of the checks that can tell bad rows, as they were registered
 
     # ---- registration
@@ -109,23 +112,40 @@ class Suite:
             self._aggs.append(expr)
         return self._agg_keys[key]
 
+    def later(self, expr: Callable[[], Column]) -> int:
+        """An aggregate that needs results of the shared scan; all of these run together in one more scan."""
+        self._later.append(expr)
+        return len(self._later) - 1
+
     def frame(self, df: DataFrame) -> int:
-        self._frames.append(df)
+        """A one-row frame that has a job of its own."""
+        self._frames.append((None, lambda _: df))
         return len(self._frames) - 1
 
-    def value_counts(self, name: str) -> DataFrame:
-        """Distinct non-null values of a column with their counts ``(v, n)``, shared by grouped checks.
+    def counted(self, names: list[str], build: Callable[[DataFrame], DataFrame]) -> int:
+        """A one-row frame made from the distinct values of columns, ``v0, v1, ...``, with their counts ``n``.
 
-        Uniqueness, distinct counts, distinct sets, modes and divergence all
-        start from the same value counts; a column used by several of them is
-        scanned and shuffled once, and the counts are kept while the suite runs.
+        Values that are all null are left out. However many checks ask for
+        however many columns, the table is read once for all of these counts,
+        and they are kept while the suite runs.
         """
-        if name not in self._counts:
-            c = self.col(name)
-            vc = self.df.select(c.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-            self._counts[name] = [vc, 0]
-        self._counts[name][1] += 1
-        return self._counts[name][0]
+        self.require(*names)
+        self._frames.append((tuple(names), build))
+        return len(self._frames) - 1
+
+    def _value_counts(self) -> tuple[DataFrame, dict[tuple[str, ...], DataFrame]]:
+        """The counts of all registered column sets as one frame, and each set's share of it."""
+        sets = list(dict.fromkeys(names for names, _ in self._frames if names))
+        columns = list(dict.fromkeys(name for names in sets for name in names))
+        place = {name: f"c{i}" for i, name in enumerate(columns)}
+        cells = self.df.select(*[self.col(name).alias(place[name]) for name in columns])
+        whole = cells.groupingSets([[place[name] for name in names] for names in sets], *place.values()).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("absent"))
+        shares = {}
+        for names in sets:
+            absent = sum(2 ** (len(columns) - 1 - i) for i, name in enumerate(columns) if name not in names)
+            some = reduce(lambda a, b: a | b, [F.col(place[name]).isNotNull() for name in names])
+            shares[names] = whole.where((F.col("absent") == absent) & some).select(*[F.col(place[name]).alias(f"v{i}") for i, name in enumerate(names)], "n")
+        return whole, shares
 
     def sample(self, bad: Column, value: Column) -> int:
         """Register a row check's offending values for the run record; returns its sample key."""
@@ -162,6 +182,9 @@ class Suite:
     def value(self, key: int):
         return self._values[key]
 
+    def later_value(self, key: int):
+        return self._later_values[key]
+
     def row(self, key: int):
         return self._frame_rows[key]
 
@@ -189,16 +212,20 @@ class Suite:
             self._values = {i: row[f"m{i}"] for i in range(len(self._aggs))}
         if self.samples and self._bad:
             self._run_samples()
-        shared = [vc for vc, uses in self._counts.values() if uses > 1]
-        for vc in shared:
-            vc.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._later:
+            self._later_values = list(self.df.agg(*[expr().alias(f"m{i}") for i, expr in enumerate(self._later)]).first())
+        if not self._frames:
+            return
+        whole, shares = self._value_counts() if any(names for names, _ in self._frames) else (None, {})
+        frames = [build(shares.get(names)) for names, build in self._frames]
+        if whole is not None:
+            whole.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if self._frames:
-                with ThreadPoolExecutor(max_workers=min(parallelism, len(self._frames))) as pool:
-                    self._frame_rows = list(pool.map(lambda f: f.collect()[0], self._frames))
+            with ThreadPoolExecutor(max_workers=min(parallelism, len(frames))) as pool:
+                self._frame_rows = list(pool.map(lambda f: f.collect()[0], frames))
         finally:
-            for vc in shared:
-                vc.unpersist()
+            if whole is not None:
+                whole.unpersist()
 
 
 Finish = Callable[[], Result]
@@ -347,95 +374,25 @@ def _need_text(suite: Suite, name: str) -> None:
 
 # ---------------------------------------------------------------- exact ranks
 
-def _bucket(c: Column, splits: list[float], lo: int, hi: int) -> Column:
-    """Number of ``splits`` below ``c``, by a balanced tree of comparisons (all JVM-side)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(c > F.lit(splits[mid]), _bucket(c, splits, mid + 1, hi)).otherwise(_bucket(c, splits, lo, mid))
-
-
-BUCKETS = 256
-
-
-def bucket_cuts(c: Column, buckets: int = BUCKETS) -> Column:
-    """An aggregate giving approximate quantile cut points of ``c``, for :func:`exact_ranks`."""
-    return F.percentile_approx(c.cast("double"), [i / buckets for i in range(1, buckets)], 10000)
-
+def middle_ranks() -> dict[str, Column]:
+    """The ranks of the middle one of ``n`` values, or of the two middle ones."""
+    return {"low": F.floor((F.col("n") - 1) / 2), "high": F.floor(F.col("n") / 2)}
 
-def exact_ranks(values: DataFrame, ranks: list[int], buckets: int = BUCKETS, cuts: list | None = None) -> dict[int, Any]:
-    """Values at 0-based ranks of the sorted column ``v`` of ``values`` (no nulls), repeats kept.
-
-    No global sort: value counts are grouped into range buckets cut at
-    approximate quantiles (``cuts``, computed here unless a shared scan
-    already produced them with :func:`bucket_cuts`), the small table of bucket
-    sizes locates each rank, and only the buckets holding a wanted rank are
-    ordered, each within its own partition.
-    """
-    if not ranks:
-        return {}
-    vc = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    if cuts is None:
-        cuts = values.agg(bucket_cuts(F.col("v"), buckets).alias("s")).collect()[0]["s"]
-    splits = sorted(set(x for x in (cuts or []) if x is not None and not math.isnan(x)))
-    b = _bucket(F.col("v").cast("double"), splits, 0, len(splits)) if splits else F.lit(0)
-    vb = vc.withColumn("b", b)
-    sizes = sorted((r["b"], r["rows"]) for r in vb.groupBy("b").agg(F.sum("n").alias("rows")).collect())
-    starts, acc = {}, 0
-    for bi, rows in sizes:
-        starts[bi] = (acc, acc + rows)
-        acc += rows
-    want: dict[int, tuple[int, int]] = {}
-    for r in ranks:
-        for bi, (s, e) in starts.items():
-            if s <= r < e:
-                want[r] = (bi, r - s)
-    needed = sorted({bi for bi, _ in want.values()})
-    w = F.sum("n").over(Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = vb.filter(F.col("b").isin(needed)).withColumn("cum", w).withColumn("prev", F.col("cum") - F.col("n"))
-    local = F.array(*[F.struct(F.lit(bi).alias("b"), F.lit(lr).alias("lr"), F.lit(r).alias("r")) for r, (bi, lr) in want.items()])
-    picked = (
-        cum.withColumn("t", F.explode(local))
-        .filter((F.col("t.b") == F.col("b")) & (F.col("prev") <= F.col("t.lr")) & (F.col("t.lr") < F.col("cum")))
-        .select(F.col("t.r").alias("r"), "v")
-        .collect()
-    )
-    return {row["r"]: row["v"] for row in picked}
 
+def quantile_rank(q: float) -> Column:
+    """The rank of a quantile among ``n`` values: ``round-half-even(q * (n - 1))``."""
+    return F.rint(F.lit(float(q)) * (F.col("n") - 1))
 
-def _round_half_even(x: float) -> int:
-    return int(round(x))
 
-
-def rank_inputs(suite: Suite, name: str) -> tuple[int, int]:
-    """Register the non-null count and the bucket cuts of a column on the shared scan."""
-    c = suite.col(name)
-    return suite.agg(F.count(c)), suite.agg(bucket_cuts(c))
+def ranked_values(suite: Suite, name: str, ranks: dict[str, Column]) -> dict[str, Any]:
+    """A column's values at 0-based ranks, given as expressions of their number ``n``; all null when it has none."""
+    found = values_at_ranks(suite.df.select(suite.col(name).alias("v")), [], "v", ranks).first()
+    return {rank: found[rank] if found else None for rank in ranks}
 
 
-def quantile_values(suite: Suite, name: str, qs: list[float], keys: tuple[int, int]) -> dict[float, Any]:
-    """Exact values at the rank ``round-half-even(q * (n - 1))`` of each quantile ``q``."""
-    n, cuts = suite.value(keys[0]), suite.value(keys[1])
-    if not n:
-        return {x: None for x in qs}
-    vals = suite.df.select(suite.col(name).alias("v")).filter(F.col("v").isNotNull())
-    ranks = {x: _round_half_even(x * (n - 1)) for x in qs}
-    got = exact_ranks(vals, sorted(set(ranks.values())), cuts=cuts)
-    return {x: got.get(r) for x, r in ranks.items()}
-
-
-def median_value(suite: Suite, name: str, keys: tuple[int, int]):
-    """The middle value, or the mean of the two middle values."""
-    n, cuts = suite.value(keys[0]), suite.value(keys[1])
-    if not n:
-        return None
-    vals = suite.df.select(suite.col(name).alias("v")).filter(F.col("v").isNotNull())
-    lo, hi = (n - 1) // 2, n // 2
-    got = exact_ranks(vals, sorted({lo, hi}), cuts=cuts)
-    a, b = got.get(lo), got.get(hi)
-    if a is None or b is None:
-        return None
-    return (float(a) + float(b)) / 2.0
+def median_of(found: dict[str, Any]) -> float | None:
+    """The median from the values at :func:`middle_ranks`."""
+    return None if found["low"] is None else (float(found["low"]) + float(found["high"])) / 2.0
 
 
 # ---------------------------------------------------------------- order

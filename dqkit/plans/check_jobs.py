@@ -252,23 +252,9 @@ AMOUNT_QUANTILES = [(0.05, (0, 200)), (0.25, (100, 400)), (0.5, (150, 700)), (0.
 def check_median_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and quantiles of amounts, all located in one pass over value counts."""
     v = Suite(voucher(spark, tables_dir))
-    keys = C.rank_inputs(v, "amount")
-    v.run()
-    n, cuts = v.value(keys[0]), v.value(keys[1])
-    vals = v.df.select(v.col("amount").alias("v")).filter(F.col("v").isNotNull())
-    rows = []
-    if n:
-        ranks = {q: C._round_half_even(q * (n - 1)) for q, _ in AMOUNT_QUANTILES}
-        mid = sorted({(n - 1) // 2, n // 2})
-        got = C.exact_ranks(vals, sorted(set(ranks.values()) | set(mid)), cuts=cuts)
-        median = sum(float(got[r]) for r in ((n - 1) // 2, n // 2)) / 2.0
-        rows.append(("median", median, C._in_range(median, 100, 1000)))
-        for q, (lo, hi) in AMOUNT_QUANTILES:
-            x = float(got[ranks[q]])
-            rows.append((f"q{q}", x, C._in_range(x, lo, hi)))
-    else:
-        rows = [("median", None, False)] + [(f"q{q}", None, False) for q, _ in AMOUNT_QUANTILES]
-    return frame(spark, rows, "check_name string, observed double, success boolean")
+    found = C.ranked_values(v, "amount", C.middle_ranks() | {f"q{q}": C.quantile_rank(q) for q, _ in AMOUNT_QUANTILES})
+    values = [("median", C.median_of(found), (100, 1000)), *[(f"q{q}", found[f"q{q}"], ends) for q, ends in AMOUNT_QUANTILES]]
+    return frame(spark, [(name, x, C._in_range(x, *ends)) for name, x, ends in values], "check_name string, observed double, success boolean")
 
 
 def check_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def suggest_rules(df: DataFrame, table_name: str, set_size: int = SET_SIZE) -> l
     for name, (count, distinct, *ends) in known.items():
         if count == total:
             rules.append((name, "expect_column_values_to_not_be_null", _parameters()))
-        if distinct >= (1 - 10 * ERROR) * count and suite.value_counts(name).where("n > 1").isEmpty():
+        if distinct >= (1 - 10 * ERROR) * count and suite.df.groupBy(suite.col(name).alias("v")).count().where("v IS NOT NULL AND count > 1").isEmpty():
             rules.append((name, "expect_column_values_to_be_unique", _parameters()))
         if ends:
             bounds = [None if isinstance(x, float) and math.isinf(x) else x if isinstance(x, (int, float, str)) else float(x) for x in ends]

@@ -104,14 +104,30 @@ def test_a_broken_pattern_fails_only_its_rule(spark):
     assert outcomes[1].result.success and outcomes[1].result.error is None
 
 
-def test_exact_ranks_against_sorting(spark):
+def test_ranks_against_sorting(spark):
     rnd = random.Random(7)
     values = [round(rnd.lognormvariate(5, 1.5), 2) for _ in range(3000)] + [42.0] * 1000 + [1e6, -5.0]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    ordered = sorted(values)
-    ranks = [0, 1, 999, 1500, 2999, len(values) - 1]
-    got = C.exact_ranks(df, ranks, buckets=16)
-    assert got == {r: ordered[r] for r in ranks}
+    suite = C.Suite(spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "`x.y` double"))
+    ordered, ranks = sorted(values), [0, 1, 999, 1500, 2999, len(values) - 1]
+    assert C.ranked_values(suite, "x.y", {str(r): F.lit(r) for r in ranks}) == {str(r): ordered[r] for r in ranks}
+    assert C.median_of(C.ranked_values(suite, "x.y", C.middle_ranks())) == (ordered[2000] + ordered[2001]) / 2
+
+
+def test_scans_do_not_grow_with_the_checks(spark, tmp_path):
+    # However many checks of however many columns: one shared scan, one for what needs its results, one for all value counts.
+    spark.range(200).selectExpr("id as a", "id % 7 as b", "id % 3 as c").write.parquet(f"{tmp_path}/t")
+    checks = {
+        "expect_column_values_to_be_unique": [], "expect_column_unique_value_count_to_be_between": [1, 9], "expect_column_value_z_scores_to_be_less_than": [3],
+        "expect_column_most_common_value_to_be_in_set": [[1]], "expect_column_distinct_values_to_be_in_set": [[*range(7)]],
+    }
+    suite = C.Suite(spark.read.parquet(f"{tmp_path}/t"))
+    finish = [CATALOGUE[check].build(suite, name, args, {}) for name in "abc" for check, args in checks.items()]
+    compound = CATALOGUE["expect_compound_columns_to_be_unique"].build(suite, None, [["b", "c"]], {})
+    whole, shares = suite._value_counts()
+    assert whole._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1 and len(shares) == 4
+    suite.run()
+    assert [f().success for f in finish] == [True, False, True, False, False] + [False, True, True, False, True] * 2
+    assert compound().unexpected_count == 200
 
 
 @pytest.mark.parametrize("increasing", [True, False])
