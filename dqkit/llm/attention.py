@@ -148,22 +148,36 @@ def train(sample: np.ndarray, classes: np.ndarray, counts: np.ndarray, epochs: i
     mass = np.bincount(classes, counts.sum(axis=0), CLASSES)
     weights["prior"] = np.log((mass + 1) / (mass + 1).sum()).astype(np.float32)
     model = Model(classes, shares, weights)
-    moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in weights.items()}
-    step, steps = 0, epochs * -(-len(sample) // batch)
+    improve = Descent(model)
+    steps = epochs * -(-len(sample) // batch)
     for _ in range(epochs):
         order = rng.permutation(len(sample))
         for begin in range(0, len(order), batch):
-            some = sample[order[begin : begin + batch]]
-            known = np.where(some >= 0, classes[some], PAD)
-            step += 1
-            pace = rate * (1 - step / (steps + 1))
-            for name, slope in _slopes(model, known).items():
-                first, second = moments[name]
-                first += 0.1 * (slope - first)
-                second += 0.01 * (slope**2 - second)
-                weights[name] -= pace * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    # The hidden values lie between -1 and 1, so this keeps the exponential of every output within a float.
-    weights["out"] *= min(1.0, 60 / np.abs(weights["out"]).sum(axis=0).max())
+            improve(sample[order[begin : begin + batch]], rate * (1 - (improve.steps + 1) / (steps + 1)))
+    return bounded(model)
+
+
+class Descent:
+    """Steps that lower the loss of a model, each scaled by the slopes seen so far."""
+
+    def __init__(self, model: Model):
+        self.model, self.steps = model, 0
+        self.moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in model.weights.items()}
+
+    def __call__(self, sample: np.ndarray, pace: float) -> None:
+        self.steps += 1
+        known = np.where(sample >= 0, self.model.classes[sample], PAD)
+        for name, slope in _slopes(self.model, known).items():
+            first, second = self.moments[name]
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope**2 - second)
+            self.model.weights[name] -= pace * (first / (1 - 0.9**self.steps)) / (np.sqrt(second / (1 - 0.99**self.steps)) + 1e-8)
+
+
+def bounded(model: Model) -> Model:
+    """Keep the exponential of every output within a float."""
+    out = model.weights["out"]  # the hidden values it meets lie between -1 and 1
+    out *= min(1.0, 60 / np.abs(out).sum(axis=0).max())
     return model
 
 

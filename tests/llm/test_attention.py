@@ -51,6 +51,31 @@ def test_probabilities_add_up_to_one(texts):
     assert total == pytest.approx(1, abs=0.02)
 
 
+def test_scores_equal_the_network_and_a_plain_loop(texts):
+    sample = np.concatenate([attention.windows(ids) for ids in texts])
+    classes = attention.group_subwords(sample, np.bincount(np.concatenate(texts), minlength=60))
+    model = attention.train(sample, classes, counted(texts, classes), epochs=2)
+    ids = max(texts, key=len)
+    rows = attention.windows(ids)
+    known = np.where(rows >= 0, classes[rows], attention.PAD)
+    log = model.forward(known[:, :-1])["log"]
+    w, expected, network = model.weights, [], []
+    for row, seen, found in zip(rows, known, log):
+        x = [w["classes"][c] + w["places"][k] for k, c in enumerate(seen[:-1])]
+        for k in range(attention.SCORED):
+            at = attention.CONTEXT + k
+            if row[at + 1] < 0:
+                continue
+            fits = {j: np.exp((x[at] @ w["query"]) @ (x[j] @ w["key"]) / attention.WIDTH**0.5) for j in range(at + 1) if j == at or seen[j] != attention.PAD}
+            mixed = sum(fit * (x[j] @ w["value"]) for j, fit in fits.items()) / sum(fits.values())
+            out = np.tanh(x[at] @ w["own"] + mixed @ w["mixed"] + w["bias"]) @ w["out"] + w["prior"]
+            share = model.shares[seen[at], row[at + 1]]
+            expected.append((out[seen[at + 1]] - np.log(np.exp(out).sum())) / np.log(10) + share)
+            network.append(found[k, seen[at + 1]] / np.log(10) + share)
+    assert model.score([ids]) == pytest.approx(expected, abs=1e-3)
+    assert network == pytest.approx(expected, abs=1e-3)
+
+
 def test_slopes_match_differences(texts):
     sample = np.concatenate([attention.windows(ids) for ids in texts])[:20]
     classes = np.arange(60) % attention.CLASSES
