@@ -54,11 +54,12 @@ def postings(docs: DataFrame, terms: DataFrame, span: int) -> DataFrame:
     read = docs.select("doc_id", *identity(), words(F.col("text")).alias("words"))
     placed = read.select("*", F.posexplode_outer("words").alias("position", "word")).withColumn("term", _term("words", "position", span))
     last = F.coalesce(F.col("position") == F.size("words") - 1, F.lit(True))
+    # Only these narrow rows meet the terms, not the documents' words.
+    narrow = placed.select("doc_id", *DOCUMENT, "position", "term", F.xxhash64("term").alias("term_hash"), F.when(last, F.size("words")).alias("n_words"))
     return (
-        placed.withColumn("term_hash", F.xxhash64("term"))
-        .join(broadcast_if_small(known), "term_hash", "left")
-        .where(F.col("known") | last)
-        .select("doc_id", *DOCUMENT, "position", F.when(F.col("known"), F.col("term")).alias("term"), F.when(last, F.size("words")).alias("n_words"))
+        narrow.join(broadcast_if_small(known), "term_hash", "left")
+        .where(F.col("known") | F.col("n_words").isNotNull())
+        .select("doc_id", *DOCUMENT, "position", F.when(F.col("known"), F.col("term")).alias("term"), "n_words")
     )
 
 

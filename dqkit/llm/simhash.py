@@ -15,7 +15,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqkit.llm.common import broadcast_if_small, identity, stored, without
@@ -23,7 +23,7 @@ from dqkit.llm.common import broadcast_if_small, identity, stored, without
 WORDS = 3
 MAX_BITS = 3
 SEED = 42
-# Rows of one table entry that a task compares; larger entries are split.
+# Rows of one table entry, and lookups into it, that are compared at once; larger entries are split into blocks.
 ENTRY_ROWS = 8192
 PAIRS_AT_ONCE = 1 << 21
 
@@ -117,14 +117,22 @@ def _verify(frames: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFr
         yield from links(waiting.reset_index(drop=True))
 
 
-def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links ``a, b`` between distinct fingerprints that connect all those within ``max_bits`` of each other.
+def block_counts(table: DataFrame, neighbours: Column) -> DataFrame:
+    """Into how many blocks the large entries' rows and lookups are split: ``segment, value, tables, lookups``.
 
-    With one segment more than half of ``max_bits``, two near fingerprints
-    differ by at most one bit in some segment. Of two values one bit apart,
-    the one with the bit unset does the lookup. Table entries with more than
-    ``ENTRY_ROWS`` fingerprints have their lookups dealt over several tasks.
+    A lookup comes from an entry one bit away or from the entry itself. Small
+    entries together bring fewer than ``ENTRY_ROWS`` of them, so only those of
+    larger ones are added up.
     """
+    sizes = table.groupBy("segment", "bits", "value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") * 65 > ENTRY_ROWS)
+    own = F.when(F.col("asked") == F.col("value"), F.col("rows")).otherwise(0)
+    asked = sizes.withColumn("asked", F.explode(neighbours)).groupBy("segment", F.col("asked").alias("value")).agg(F.sum("rows").alias("from_large"), F.sum(own).alias("rows"))
+    blocks = lambda rows: (F.floor(rows / ENTRY_ROWS) + 1).cast("int")
+    return asked.select("segment", "value", blocks(F.col("rows")).alias("tables"), blocks(F.col("from_large")).alias("lookups")).where("tables > 1 OR lookups > 1")
+
+
+def dealt_rows(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Table rows and lookups by the block in which they meet: ``segment, value, part, lookup, fingerprint``."""
     segments = max_bits // 2 + 1
     bounds = [64 * k // segments for k in range(segments + 1)]
     values = F.array(*[
@@ -136,19 +144,31 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         for k, (low, high) in enumerate(zip(bounds, bounds[1:]))
     ])
     table = prints.select("fingerprint", F.inline(values))
-    large = table.groupBy("segment", "value").count().where(F.col("count") > ENTRY_ROWS).select("segment", "value", F.ceil(F.col("count") / ENTRY_ROWS).cast("int").alias("parts"))
-    flipped = F.expr("filter(transform(sequence(0, bits - 1), bit -> value | shiftleft(1L, bit)), other -> other != value)")
-    asks = table.select("fingerprint", "segment", F.explode(F.array_append(flipped, F.col("value"))).alias("value"), F.lit(True).alias("lookup"))
+    neighbours = F.array_append(F.expr("filter(transform(sequence(0, bits - 1), bit -> value | shiftleft(1L, bit)), other -> other != value)"), F.col("value"))
+    asks = table.select("fingerprint", "segment", F.explode(neighbours).alias("value"), F.lit(True).alias("lookup"))
     rows = table.select("fingerprint", "segment", "value", F.lit(False).alias("lookup")).unionByName(asks)
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = rows.join(broadcast_if_small(large), ["segment", "value"], "left").select(
-        "segment",
-        "value",
-        F.explode(F.when(F.col("lookup"), F.array(F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))).otherwise(F.sequence(F.lit(0), parts - 1))).alias("part"),
-        "lookup",
-        "fingerprint",
+    parts = block_counts(table, neighbours)
+    count = {side: F.coalesce(side, F.lit(1)) for side in ("tables", "lookups")}
+    own = lambda side: F.array(F.pmod(F.xxhash64("fingerprint"), count[side]).cast("int"))
+    every = lambda side: F.sequence(F.lit(0), count[side] - 1)
+    return (
+        rows.join(broadcast_if_small(parts), ["segment", "value"], "left")
+        # Each block of table rows meets each block of lookups.
+        .withColumn("table_block", F.explode(F.when(F.col("lookup"), every("tables")).otherwise(own("tables"))))
+        .withColumn("part", F.explode(F.when(F.col("lookup"), own("lookups")).otherwise(every("lookups"))))
+        .select("segment", "value", (F.col("part") * count["tables"] + F.col("table_block")).cast("long").alias("part"), "lookup", "fingerprint")
     )
-    grouped = dealt.repartition("segment", "value", "part").sortWithinPartitions("segment", "value", "part", "lookup")
+
+
+def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links ``a, b`` between distinct fingerprints that connect all those within ``max_bits`` of each other.
+
+    With one segment more than half of ``max_bits``, two near fingerprints
+    differ by at most one bit in some segment. Of two values one bit apart,
+    the one with the bit unset does the lookup. Entries with more than
+    ``ENTRY_ROWS`` fingerprints or lookups are compared block by block.
+    """
+    grouped = dealt_rows(prints, max_bits).repartition("segment", "value", "part").sortWithinPartitions("segment", "value", "part", "lookup")
     return grouped.mapInPandas(partial(_verify, max_bits=max_bits), "a long, b long")
 
 
