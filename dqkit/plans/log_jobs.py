@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqkit.operators import difflog as D
+from dqkit.operators import log_history
 from dqkit.sources.sinks import location, read_current, read_runs, replace_table, write_run
 from dqkit.sources.tables import read_table
 
@@ -289,3 +290,26 @@ SELECT b.source, b.timestamp_checked, slices, outcome, difference_count, coalesc
   greatest(date_diff('day', CAST(previous_checked AS DATE), CAST(b.timestamp_checked AS DATE)) - 1, CASE WHEN previous_checked IS NOT NULL THEN 0 END) AS missed_days
 FROM before b LEFT JOIN logged l ON b.source = l.source AND b.timestamp_checked = l.timestamp_checked
 """
+
+
+def compact_difference_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with one row per difference and unbroken series of runs that logged it.
+
+    Written to ``compact_log``, with the run times in ``compact_log_runs``, from
+    which :func:`dqkit.operators.log_history.restored` gives the log back.
+    """
+    path, times = location(spark, "compact_log", tables_dir), location(spark, "compact_log_runs", tables_dir)
+    rows = log(spark, tables_dir)
+    replace_table(log_history.run_times(rows), times)
+    replace_table(log_history.compacted(rows, read_current(spark, times)), path)
+    return read_current(spark, path)
+
+
+COMPACT_DIFFERENCE_LOG_SQL = """
+WITH runs AS (SELECT source, timestamp_checked, row_number() OVER (PARTITION BY source ORDER BY timestamp_checked) AS run
+  FROM (SELECT DISTINCT source, timestamp_checked FROM diff_log)),
+seen AS (SELECT d.*, run - row_number() OVER (PARTITION BY d.source, object_id, column_difference, value_source, value_target ORDER BY run) AS series
+  FROM (SELECT DISTINCT * FROM diff_log) d JOIN runs r ON d.source = r.source AND d.timestamp_checked = r.timestamp_checked)
+SELECT source, object_id, column_difference, value_source, value_target, min(timestamp_checked) AS first_checked, max(timestamp_checked) AS last_checked, count(*) AS runs
+FROM seen GROUP BY source, object_id, column_difference, value_source, value_target, series
+"""

@@ -13,13 +13,15 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dqkit.functions.text import NULL_LIKE, normalized, wall_clock
 from dqkit.operators import difflog as D
 from dqkit.operators import reconcile as R
-from dqkit.operators import repair, tree_paths
+from dqkit.operators import log_history, rebuild, repair, tree_paths
 from dqkit.plans import reconcile as P
 from dqkit.sources.documents import WRITTEN, with_fields
-from dqkit.sources.sinks import location, read_runs, write_run
+from dqkit.sources.sinks import location, read_current, read_runs, replace_table, write_run
 from dqkit.sources.tables import name_tables, read_table, spread
 
 # The daily check time of the reconciliation these jobs replay.
@@ -126,6 +128,61 @@ def replica_repair_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_runs(spark, path, repair.PLAN_SCHEMA, run)
 
 
+# The replica's typed columns, and the document fields of those that no mapping names.
+VOUCHER_COLUMNS = (
+    T.StructType()
+    .add("code", "string").add("status", "string").add("amount", "double").add("currency", "string").add("merchant_id", "long")
+    .add("issued_at", "timestamp_ntz").add("expires_at", "timestamp_ntz").add("redeemed", "boolean")
+    .add("tags", "string").add("owner_email", "string").add("note", "string")
+)
+VOUCHER_TIMES = {"issued_at": "issuedAt", "expires_at": "expiresAt"}
+
+
+def _voucher_fields(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """The document path of each replica column; of several mappings the first counts."""
+    mapped = {target: path for path, target in reversed(R.mapped_pairs(mappings(spark, tables_dir), "vouchers"))}
+    return {name: path for name, path in (mapped | VOUCHER_TIMES).items() if name in VOUCHER_COLUMNS.names}
+
+
+def rebuild_voucher_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The voucher replica built anew from the documents, as a table that is replaced whole.
+
+    Lines that do not parse go to ``rebuild_quarantine``, and values that do not
+    read as their column's type to ``unreadable_values``.
+    """
+    fields, run = _voucher_fields(spark, tables_dir), {"run": P.tag(CHECKED_AT)}
+    stamped = lambda rows: rows.withColumn("run", F.lit(run["run"]))
+    lines = rebuild.parsed_lines(documents(spark, tables_dir, "vouchers"), fields).persist(StorageLevel.MEMORY_AND_DISK)
+    path = location(spark, "rebuilt_vouchers", tables_dir)
+    try:
+        bad = lines.where(F.col(WRITTEN).isNull()).select("doc_key", "exported_at", F.length("doc").alias("doc_length"))
+        write_run(stamped(bad), location(spark, "rebuild_quarantine", tables_dir), run, ["run"])
+        rows = rebuild.rebuilt(lines, fields, VOUCHER_COLUMNS).withColumn("loaded_at", wall_clock(CHECKED_AT))
+        replace_table(rows, path)
+    finally:
+        lines.unpersist()
+    table = read_current(spark, path)
+    lost = table.select(F.col("object_id").alias("doc_key"), F.inline(F.arrays_zip(F.col(rebuild.UNREADABLE).alias("column_name"), F.col(rebuild.UNREADABLE_VALUES).alias("value"))))
+    write_run(stamped(lost), location(spark, "unreadable_values", tables_dir), run, ["run"])
+    return table.select("object_id", *VOUCHER_COLUMNS.names, "loaded_at", rebuild.UNREADABLE)
+
+
+def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers and amounts of vouchers in documents and replica, per merchant, currency and month of issue."""
+    fields = _voucher_fields(spark, tables_dir)
+    source = rebuild.rebuilt(rebuild.parsed_lines(documents(spark, tables_dir, "vouchers"), fields), fields, VOUCHER_COLUMNS)
+    currency = normalized(F.col("currency"))
+    groups = {"merchant_id": F.col("merchant_id"), "currency": F.when(~currency.isin(*NULL_LIKE), currency), "issue_month": F.trunc("issued_at", "month")}
+    sums = rebuild.totals(source, replica(spark, tables_dir, "vouchers"), groups, "amount", 0.005)
+    return sums.withColumnsRenamed({"source_rows": "source_vouchers", "target_rows": "target_vouchers"})
+
+
+def recheck_logged_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every voucher cell ever logged as different, with its state in today's data."""
+    log = read_table(spark, tables_dir, "diff_log")
+    return log_history.rechecked(log, documents(spark, tables_dir, "vouchers"), replica(spark, tables_dir, "vouchers"), mappings(spark, tables_dir), "vouchers")
+
+
 def taxonomy_path_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxonomy nodes whose parent path differs between the documents and the replica, with the node that moved."""
     # Of a repeated id the first row counts; nulls come last.
