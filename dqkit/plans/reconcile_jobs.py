@@ -167,13 +167,18 @@ def rebuild_voucher_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select("object_id", *VOUCHER_COLUMNS.names, "loaded_at", rebuild.UNREADABLE)
 
 
+def voucher_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents as typed replica rows, one per key, without writing them."""
+    fields = _voucher_fields(spark, tables_dir)
+    rows = rebuild.rebuilt(rebuild.parsed_lines(documents(spark, tables_dir, "vouchers"), fields), fields, VOUCHER_COLUMNS)
+    return rows.withColumn("loaded_at", wall_clock(CHECKED_AT))
+
+
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbers and amounts of vouchers in documents and replica, per merchant, currency and month of issue."""
-    fields = _voucher_fields(spark, tables_dir)
-    source = rebuild.rebuilt(rebuild.parsed_lines(documents(spark, tables_dir, "vouchers"), fields), fields, VOUCHER_COLUMNS)
     currency = normalized(F.col("currency"))
     groups = {"merchant_id": F.col("merchant_id"), "currency": F.when(~currency.isin(*NULL_LIKE), currency), "issue_month": F.trunc("issued_at", "month")}
-    sums = rebuild.totals(source, replica(spark, tables_dir, "vouchers"), groups, "amount", 0.005)
+    sums = rebuild.totals(voucher_rows(spark, tables_dir), replica(spark, tables_dir, "vouchers"), groups, "amount", 0.005)
     return sums.withColumnsRenamed({"source_rows": "source_vouchers", "target_rows": "target_vouchers"})
 
 

@@ -169,6 +169,39 @@ def table_rules(rules: DataFrame, table: str) -> list:
     return normalize_rules(rules.filter(F.col("table_name") == table)).collect()
 
 
+# Per-row checks on one column that judge every row on its own.
+ROW_CHECKS = {
+    "expect_column_values_to_not_be_null",
+    "expect_column_values_to_be_null",
+    "expect_column_values_to_be_in_set",
+    "expect_column_values_to_not_be_in_set",
+    "expect_column_values_to_be_between",
+    "expect_column_value_lengths_to_be_between",
+    "expect_column_value_lengths_to_equal",
+    "expect_column_values_to_match_regex",
+    "expect_column_values_to_not_match_regex",
+    "expect_column_values_to_match_regex_list",
+    "expect_column_values_to_not_match_regex_list",
+    "expect_column_values_to_be_json_parseable",
+}
+
+
+def row_rules(rules: DataFrame, table: str, sample: DataFrame) -> tuple[list, list]:
+    """The table's distinct per-row single-column rules: those that bind, and those whose column or arguments do not fit."""
+    out, unfit = [], []
+    probe = Suite(normalize_temporal(sample))
+    for rule in table_rules(rules.distinct(), table):
+        if rule["expectation"] not in ROW_CHECKS or not rule["parameters_ok"]:
+            continue
+        try:
+            bind_rule(probe, rule)
+        except ValueError:
+            unfit.append(rule)
+            continue
+        out.append(rule)
+    return out, unfit
+
+
 def validate_table(
     df: DataFrame,
     rules: DataFrame,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from dqkit.operators import rules as RU
 from dqkit.plans import quarantine as Q
+from dqkit.plans import reconcile_jobs
 from dqkit.plans import suggest as S
+from dqkit.plans import trace
 from dqkit.plans import validate as V
 from dqkit.sources.sinks import location, read_current, read_runs, replace_table, write_run
 from dqkit.sources.tables import DESCRIBE_SCHEMA, read_table, spread
@@ -112,6 +114,19 @@ def quarantine_failed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_runs(spark, paths[1], failing.schema, run)
 
 
+def trace_rule_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per row rule of ``voucher_replica``, how many failing rows were wrong in their document already and how many went wrong on the way.
+
+    ``rule_failure_origins`` keeps the keys behind the counts.
+    """
+    table = spread(read_table(spark, tables_dir, "voucher_replica"))
+    bound = list({tuple(rule[k] for k in trace.RULE): rule for rule in V.row_rules(rules(spark, tables_dir), "VOUCHER_REPLICA", table)[0]}.values())
+    origins = trace.failure_origins(table, reconcile_jobs.voucher_rows(spark, tables_dir), bound)
+    path, run = location(spark, "rule_failure_origins", tables_dir), {"run": f"{RUN_TIME:%Y%m%d-%H%M%S}"}
+    write_run(origins.withColumn("run", F.lit(run["run"])), path, run, ["run"])
+    return trace.failures_by_rule(read_runs(spark, path, origins.schema, run), bound)
+
+
 def suggest_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules proposed from the data of the tables under test, kept as a rule table that the validation job can read."""
     found = [rule for name, table in TABLES.items() for rule in S.suggest_rules(spread(read_table(spark, tables_dir, table)), name)]

@@ -20,7 +20,7 @@ from dqkit.operators import results as RS
 from dqkit.operators.aggregates import join_on_keys
 from dqkit.operators.checks import Suite
 from dqkit.plans.reconcile_jobs import CHECKED_AT
-from dqkit.plans.validate import bind_rule, normalize_temporal, table_rules
+from dqkit.plans.validate import bind_rule, normalize_temporal, row_rules
 from dqkit.sources.documents import parse_documents
 from dqkit.sources.sinks import location
 from dqkit.sources.tables import read_table, stream_table
@@ -151,21 +151,6 @@ def stream_flatten_runs(spark: SparkSession, tables_dir: str, max_files: int | N
 
 # ---------------------------------------------------------------- validation
 
-# Per-row checks on one column that a batch can evaluate on its own.
-ROW_CHECKS = {
-    "expect_column_values_to_not_be_null",
-    "expect_column_values_to_be_null",
-    "expect_column_values_to_be_in_set",
-    "expect_column_values_to_not_be_in_set",
-    "expect_column_values_to_be_between",
-    "expect_column_value_lengths_to_be_between",
-    "expect_column_value_lengths_to_equal",
-    "expect_column_values_to_match_regex",
-    "expect_column_values_to_not_match_regex",
-    "expect_column_values_to_match_regex_list",
-    "expect_column_values_to_not_match_regex_list",
-    "expect_column_values_to_be_json_parseable",
-}
 BATCH_REPORT_SCHEMA = "expectation string, column_name string, parameters string, element_count bigint, unexpected_count bigint"
 
 
@@ -189,27 +174,11 @@ def validation_batches(stream: DataFrame, rules: list, home: str) -> None:
     run_available(stream, f"{home}/checkpoint", process)
 
 
-def streamable_rules(rules: DataFrame, table: str, sample: DataFrame) -> tuple[list, list]:
-    """The table's distinct per-row single-column rules: those that bind, and those whose column or arguments do not fit."""
-    out, unfit = [], []
-    probe = Suite(normalize_temporal(sample))
-    for rule in table_rules(rules.distinct(), table):
-        if rule["expectation"] not in ROW_CHECKS or not rule["parameters_ok"]:
-            continue
-        try:
-            bind_rule(probe, rule)
-        except ValueError:
-            unfit.append(rule)
-            continue
-        out.append(rule)
-    return out, unfit
-
-
 def stream_validation_replica(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Row-check counts of the voucher replica, accumulated batch by batch."""
     home = stream_home(spark, "stream_validation_replica", tables_dir)
     table = read_table(spark, tables_dir, "voucher_replica")
-    rules, unfit = streamable_rules(read_table(spark, tables_dir, "dq_rules"), "VOUCHER_REPLICA", table)
+    rules, unfit = row_rules(read_table(spark, tables_dir, "dq_rules"), "VOUCHER_REPLICA", table)
     validation_batches(stream_table(spark, tables_dir, "voucher_replica", table.schema, max_files), rules, home)
     reports = BatchSink(f"{home}/reports").read(spark, BATCH_REPORT_SCHEMA)
     keys = ["expectation", "column_name", "parameters"]
