@@ -30,7 +30,7 @@ def _refuse(name: str) -> None:
 _VALUES = json.JSONDecoder(object_pairs_hook=_unique_keys, parse_constant=_refuse, parse_float=str, parse_int=str)
 
 
-def _read_object(text: str, at: int, path: tuple[str, ...], entered: set[tuple[str, ...]], found: dict[tuple[str, ...], str | None]) -> int:
+def _read_object(text: str, at: int, path: tuple[str, ...], entered: set[tuple[str, ...]] | _Everywhere, found: dict[tuple[str, ...], str | None]) -> int:
     """Put the members of the object at ``at`` into ``found`` by path, those of ``entered`` objects too; returns its end."""
 
     def expect(mark: str, at: int) -> int:
@@ -70,18 +70,43 @@ def written_values(text: str | None, paths: list[str]) -> list[str | None] | Non
     and nesting too deep to read make the document invalid.
     """
     steps = [tuple(path.split(".")) for path in paths]
+    found = _members(text, {step[:k] for step in steps for k in range(1, len(step))})
+    return None if found is None else [_storable(value) for value in map(found.get, steps)]
+
+
+class _Everywhere:
+    """Holds every path, so that all objects are entered."""
+
+    def __contains__(self, path: tuple[str, ...]) -> bool:
+        return True
+
+
+def all_written_values(text: str | None) -> dict[str, str] | None:
+    """Every field of a document that has a value, by dotted path, and as :func:`written_values` gives it.
+
+    Fields inside objects come beside the objects; arrays are not entered.
+    Names that hold a dot are left out with all they contain.
+    """
+    found = _members(text, _Everywhere())
+    return None if found is None else {_storable(".".join(path)): _storable(value) for path, value in found.items() if value is not None and not any("." in name for name in path)}
+
+
+def _storable(value: str | None) -> str | None:
+    """Half of a surrogate pair has no UTF-8 form and becomes a question mark."""
+    return None if value is None else value.encode("utf-8", "replace").decode()
+
+
+def _members(text: str | None, entered: set[tuple[str, ...]] | _Everywhere) -> dict[tuple[str, ...], str | None] | None:
+    """The members of a document by path, those of ``entered`` objects too; None when it is not one complete JSON object."""
     start = _GAP.match(text or "").end()
     if not text or not text.startswith("{", start):
         return None
     found: dict[tuple[str, ...], str | None] = {}
     try:
-        end = _read_object(text, start, (), {step[:k] for step in steps for k in range(1, len(step))}, found)
+        end = _read_object(text, start, (), entered, found)
     except (ValueError, RecursionError):
         return None
-    if _GAP.match(text, end).end() < len(text):
-        return None
-    # Half of a surrogate pair has no UTF-8 form and becomes a question mark.
-    return [None if value is None else value.encode("utf-8", "replace").decode() for value in map(found.get, steps)]
+    return found if _GAP.match(text, end).end() == len(text) else None
 
 
 def written_fields(doc: Column, paths: list[str]) -> Column:
@@ -92,3 +117,13 @@ def written_fields(doc: Column, paths: list[str]) -> Column:
         return pd.Series([written_values(text, paths) for text in docs], dtype=object)
 
     return fields(doc)
+
+
+def all_fields(doc: Column) -> Column:
+    """:func:`all_written_values` of every document, as a map from path to text."""
+
+    @F.pandas_udf("map<string,string>")
+    def fields(docs: pd.Series) -> pd.Series:
+        return pd.Series([all_written_values(text) for text in docs], dtype=object)
+
+    return fields(doc)

@@ -9,6 +9,7 @@ workspace (see :func:`dqkit.sources.sinks.workspace`).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from dqkit.functions.text import NULL_LIKE, normalized, wall_clock
 from dqkit.operators import difflog as D
 from dqkit.operators import reconcile as R
-from dqkit.operators import log_history, rebuild, repair, tree_paths
+from dqkit.operators import field_matching, log_history, rebuild, repair, tree_paths
 from dqkit.plans import reconcile as P
 from dqkit.sources.documents import WRITTEN, with_fields
 from dqkit.sources.sinks import location, read_current, read_runs, replace_table, write_run
@@ -182,6 +183,19 @@ def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sums.withColumnsRenamed({"source_rows": "source_vouchers", "target_rows": "target_vouchers"})
 
 
+def suggest_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each replica column the document field whose values agree with it most; kept in the mapping table's form."""
+    found = [
+        field_matching.best_fields(documents(spark, tables_dir, name), replica(spark, tables_dir, name)).select(F.lit(name).alias("collection_name"), "*")
+        for name in CATALOGUE
+    ]
+    path = location(spark, "suggested_mappings", tables_dir)
+    replace_table(reduce(DataFrame.unionByName, found), path + "_counts")
+    counts = read_current(spark, path + "_counts")
+    replace_table(counts.select("collection_name", "source_column", "target_column"), path)
+    return counts
+
+
 def recheck_logged_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every voucher cell ever logged as different, with its state in today's data."""
     log = read_table(spark, tables_dir, "diff_log")
