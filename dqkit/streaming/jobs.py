@@ -200,15 +200,18 @@ QUARANTINE_SCHEMA = "doc_key string, collection string, exported_at timestamp_nt
 
 
 def quarantine_batches(doc_stream: DataFrame, home: str) -> None:
-    """Split arriving export lines: parsed documents to one sink, bad lines to the quarantine."""
+    """Split arriving export lines: parsed documents to one sink, bad lines to the quarantine.
+
+    Each sink reads the batch by itself. Lines take many times the room in
+    memory that they take in their files, so none are kept between the two.
+    """
     good = BatchSink(f"{home}/documents")
     bad = BatchSink(f"{home}/quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(batch).cache()
+        parsed = parse_documents(batch)
         good.write(parsed.filter("is_document").select("doc_key", "collection", "exported_at", "doc"), batch_id)
         bad.write(parsed.filter(~F.col("is_document")).select("doc_key", "collection", "exported_at", F.length("doc").alias("doc_length")), batch_id)
-        parsed.unpersist()
 
     run_available(doc_stream, f"{home}/checkpoint", process)
 

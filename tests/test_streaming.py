@@ -105,3 +105,16 @@ def test_quarantine_and_incremental_reconcile(spark, small, streamed):
     full = reconcile_jobs.reconcile_vouchers(spark, small).select("object_id", "value_source", "value_target", "column_difference")
     ok, msg = same_rows(rows_of(inc), rows_of(full))
     assert ok, msg
+
+
+def test_quarantine_keeps_no_lines_in_memory(spark, streamed, monkeypatch):
+    plans, write = [], S.BatchSink.write
+
+    def noted(sink, df, batch_id):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        return write(sink, df, batch_id)
+
+    monkeypatch.setattr(S.BatchSink, "write", noted)
+    docs = S.stream_table(spark, streamed, "source_docs", S.schema_of(spark, streamed, "source_docs"))
+    S.quarantine_batches(docs, tempfile.mkdtemp(prefix="dqkit-quarantine-"))
+    assert len(plans) == 2 and not any("InMemoryRelation" in plan for plan in plans)
