@@ -1,6 +1,7 @@
 """Column mappings proposed from the data."""
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 from dqkit.functions.written import all_written_values
@@ -70,6 +71,17 @@ def test_repeated_keys_and_ties(spark):
     assert found(docs.limit(0), replica) == found(docs, replica.limit(0)) == {}
 
 
+def test_each_side_is_shuffled_once_by_key(spark):
+    # Documents and rows made up for the test.
+    docs = spark.createDataFrame([("k", '{"a": "x", "b": "2024-05-01T08:00:00Z"}'), ("l", "{}"), ("m", '{"a": "y"}')], "doc_key string, doc string")
+    rows = spark.createDataFrame([("k", "x", dt.datetime(2024, 5, 1, 8)), ("l", "x", None), ("m", "z", None)], "object_id string, name string, at timestamp_ntz")
+    found = best_fields(docs, rows)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(object_id", plan)) == 2
+    assert plan.count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in found.collect()} == {("a", "name", 1, 2), ("b", "at", 1, 1)}
+
+
 def test_all_fields_of_a_document():
     assert all_written_values('{"a": {"b": 1.50, "x.y": {"c": 1}}, "l": [{"d": 1}], "n": null, "x.z": 2}') == {"a": '{"b": 1.50, "x.y": {"c": 1}}', "a.b": "1.50", "l": '[{"d": 1}]'}
     assert all_written_values('{"a": 1, "a": 2}') is all_written_values("[1]") is all_written_values(None) is None
