@@ -29,24 +29,41 @@ def windows(ids: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, LENGTH + 1)[::SCORED]
 
 
+def frequent_places(counts: np.ndarray) -> np.ndarray:
+    """The rank of the most frequent subwords, by id; -1 for all others."""
+    single = np.full(len(counts), -1)
+    order = np.argsort(-counts, kind="stable")[:SINGLE]
+    single[order] = np.arange(len(order))
+    return single
+
+
+def neighbours(rows: np.ndarray, single: np.ndarray, near: np.ndarray | None = None) -> np.ndarray:
+    """Count how often each frequent subword stands near each id; -1 in ``rows`` is no subword. Adds to ``near`` if given."""
+    near = np.zeros((len(single), 3 * SINGLE), np.int64) if near is None else near
+    places = np.where(rows >= 0, single[rows], -1)
+    for distance in range(1, LENGTH):
+        before, after = np.s_[:, :-distance], np.s_[:, distance:]
+        # The direct neighbours on either side count apart from those farther away.
+        for here, there, block in ((after, before, 0), (before, after, 1)):
+            ids, place = rows[here], places[there]
+            known = (ids >= 0) & (place >= 0)
+            np.add.at(near.reshape(-1), ids[known] * (3 * SINGLE) + place[known] + SINGLE * (block if distance == 1 else 2), 1)
+    return near
+
+
 def group_subwords(sample: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
+    """The class of every subword id, from its neighbours in rows of ids; see :func:`grouped`."""
+    return grouped(neighbours(sample, frequent_places(counts)), counts, seed)
+
+
+def grouped(near: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
     """The class of every subword id.
 
     The most frequent subwords have a class of their own. The others are
     grouped by k-means over how often each frequent subword stands near them.
     """
-    order = np.argsort(-counts, kind="stable")
-    single = np.full(len(counts), -1)
-    single[order[:SINGLE]] = np.arange(SINGLE)
-    near = np.zeros((len(counts), 3 * SINGLE), np.float32)
-    for distance in range(1, LENGTH):
-        before, after = sample[:, :-distance], sample[:, distance:]
-        # The direct neighbours on either side count apart from those farther away.
-        for here, there, block in ((after, before, 0), (before, after, 1)):
-            place = single[there]
-            known = (here >= 0) & (there >= 0) & (place >= 0)
-            np.add.at(near, (here[known], place[known] + SINGLE * (block if distance == 1 else 2)), 1)
-    near = np.sqrt(near)
+    single = frequent_places(counts)
+    near = np.sqrt(near).astype(np.float32)
     near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
     rest = np.flatnonzero((single < 0) & (near.any(axis=1)))
     groups = CLASSES - SINGLE

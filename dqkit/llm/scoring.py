@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,10 +16,10 @@ from dqkit.llm import attention
 from dqkit.llm.common import identity, stored
 from dqkit.llm.subwords import encoder
 
-# The attention weights start from so many windows of so many texts at most. Then one text in LEARNED of the whole
-# corpus improves them, with steps of this size. All counts cover the whole corpus.
+# The attention weights start from so many windows of so many texts at most. Then every text of the corpus trains
+# them, with steps of this size. All counts and the classes of subwords cover the whole corpus.
 SAMPLE_TEXTS, WINDOWS_PER_TEXT = 2_000, 16
-LEARNED, PACE = 64, 0.001
+PACE = 0.001
 # Words whose counts are broadcast; those of the others are joined.
 FREQUENT = 100_000
 COUNTED_AT_ONCE = 300_000
@@ -77,8 +77,42 @@ def sample_windows(docs: DataFrame, spec: str) -> np.ndarray:
     return np.frombuffer(b"".join(found), "<i4").reshape(-1, attention.LENGTH + 1).astype(np.int64)
 
 
-def improved(model: attention.Model, docs: DataFrame, spec: str, one_in: int = LEARNED) -> attention.Model:
-    """Go on training with an even share of all texts, so that what is learned grows with the corpus.
+def _summed(docs: DataFrame, size: int, add: Callable[[np.ndarray, list[str | None]], None]) -> np.ndarray:
+    """Counts in ``size`` places over all texts: ``add`` counts some texts, each task sums up its own."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(size, np.int64)
+        for frame in frames:
+            for start in range(0, len(frame), 200):
+                add(counts, frame["text"].iloc[start : start + 200].tolist())
+        there = np.flatnonzero(counts)
+        yield pd.DataFrame({"place": there, "n": counts[there]})
+
+    found = docs.select("text").mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def subword_classes(docs: DataFrame, spec: str) -> np.ndarray:
+    """The class of every subword id, from the subwords' frequencies and neighbours in all texts."""
+    size = encoder(spec).tokenizer.get_vocab_size()
+
+    def frequencies(counts: np.ndarray, texts: list[str | None]) -> None:
+        counts += np.bincount(np.concatenate([subwords(spec, text) for text in texts]), minlength=size)
+
+    counts = _summed(docs, size, frequencies)
+    single, gap = attention.frequent_places(counts), np.full(attention.LENGTH, -1)
+
+    def near(counts: np.ndarray, texts: list[str | None]) -> None:
+        row = np.concatenate([part for text in texts for part in (subwords(spec, text), gap)])
+        attention.neighbours(row[None], single, counts.reshape(size, -1))
+
+    return attention.grouped(_summed(docs, size * 3 * attention.SINGLE, near).reshape(size, -1), counts)
+
+
+def improved(model: attention.Model, docs: DataFrame, spec: str, one_in: int = 1) -> attention.Model:
+    """Go on training with all texts, or an even share of them, so that what is learned grows with the corpus.
 
     Every task starts from the same weights and learns from its own texts; the
     tasks' weights are then averaged by the windows they have seen.
@@ -161,7 +195,7 @@ def score_texts(docs: DataFrame, training: DataFrame, spec: str) -> DataFrame:
     spark = docs.sparkSession
     sample = sample_windows(training, spec)
     size = encoder(spec).tokenizer.get_vocab_size()
-    classes = attention.group_subwords(sample, np.bincount(sample[sample >= 0], minlength=size))
+    classes = subword_classes(training, spec)
     counts = stored(corpus_counts(training, spec, classes))
     pairs = counts.where(F.col("word").isNull()).select("before", "subword", "n").toArrow()  # no more than classes times vocabulary
     table = np.zeros((attention.CLASSES + 1, size))

@@ -27,3 +27,23 @@ def test_more_training_texts_change_the_weights(spark, small):
     assert any((some.weights[name] != more.weights[name]).any() for name in model.weights)
     assert loss(more) < loss(model)
     assert scoring.improved(model, docs.limit(0), spec) is model
+
+
+def test_all_texts_give_the_classes_and_train_the_weights(spark, small, monkeypatch):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("text").limit(150).checkpoint()
+    spec = tokenizer_spec()
+    size = scoring.encoder(spec).tokenizer.get_vocab_size()
+    texts = [scoring.subwords(spec, r["text"]) for r in docs.collect()]
+    rows = np.full((len(texts), max(map(len, texts))), -1)
+    for row, ids in zip(rows, texts):
+        row[: len(ids)] = ids
+    classes = attention.group_subwords(rows, np.bincount(np.concatenate(texts), minlength=size))
+    seen, train, improved = [], attention.train, scoring.improved
+    monkeypatch.setattr(attention, "train", lambda sample, classes, counts: seen.append(classes) or train(sample, classes, counts, epochs=1))
+    monkeypatch.setattr(scoring, "improved", lambda model, *rest: seen.extend([model, improved(model, *rest)]) or seen[-1])
+    monkeypatch.setattr(scoring, "SAMPLE_TEXTS", 5)
+    scoring.score_texts(docs.selectExpr("1 AS doc_id", "text").limit(1), docs, spec)
+    assert (seen[0] == classes).all()
+    whole = improved(seen[1], docs, spec, one_in=1)
+    for name, value in whole.weights.items():
+        assert seen[2].weights[name] == pytest.approx(value, abs=1e-5)
