@@ -38,16 +38,24 @@ def frequent_places(counts: np.ndarray) -> np.ndarray:
 
 
 def neighbours(rows: np.ndarray, single: np.ndarray, near: np.ndarray | None = None) -> np.ndarray:
-    """Count how often each frequent subword stands near each id; -1 in ``rows`` is no subword. Adds to ``near`` if given."""
-    near = np.zeros((len(single), 3 * SINGLE), np.int64) if near is None else near
-    places = np.where(rows >= 0, single[rows], -1)
-    for distance in range(1, LENGTH):
-        before, after = np.s_[:, :-distance], np.s_[:, distance:]
+    """Count how often each frequent subword stands near each id; -1 in ``rows`` is no subword. Adds to ``near`` if given.
+
+    A row for each frequent subword and side, a column for each id.
+    """
+    near = np.zeros((3 * SINGLE, len(single)), np.int64) if near is None else near
+    ids = np.pad(rows, ((0, 0), (LENGTH, LENGTH)), constant_values=-1).ravel()
+    places = np.where(ids >= 0, single[ids], -1).astype(np.int8)
+    ids, inner = ids[LENGTH:-LENGTH] + 1, len(ids) - 2 * LENGTH
+    for place in range(SINGLE):
+        here = (places == place).astype(np.int32)
+        sums = np.cumsum(here, dtype=np.int32)
+        direct = here[LENGTH - 1 :][:inner] + here[LENGTH:][:inner] + here[LENGTH + 1 :][:inner]
+        around = sums[2 * LENGTH - 1 :][:inner] - sums[:inner] - direct
+        at = np.flatnonzero(here) - LENGTH
         # The direct neighbours on either side count apart from those farther away.
-        for here, there, block in ((after, before, 0), (before, after, 1)):
-            ids, place = rows[here], places[there]
-            known = (ids >= 0) & (place >= 0)
-            np.add.at(near.reshape(-1), ids[known] * (3 * SINGLE) + place[known] + SINGLE * (block if distance == 1 else 2), 1)
+        for block, there in enumerate((at + 1, at - 1)):
+            near[SINGLE * block + place] += np.bincount(ids[there[(there >= 0) & (there < inner)]], minlength=len(single) + 1)[1:]
+        near[2 * SINGLE + place] += np.bincount(ids, around, len(single) + 1)[1:].astype(np.int64)
     return near
 
 
@@ -63,7 +71,7 @@ def grouped(near: np.ndarray, counts: np.ndarray, seed: int = 3) -> np.ndarray:
     grouped by k-means over how often each frequent subword stands near them.
     """
     single = frequent_places(counts)
-    near = np.sqrt(near).astype(np.float32)
+    near = np.sqrt(near.T).astype(np.float32, order="C")
     near /= np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9)
     rest = np.flatnonzero((single < 0) & (near.any(axis=1)))
     groups = CLASSES - SINGLE
@@ -86,19 +94,36 @@ class Model:
     shares: np.ndarray  # log10 of every id's share of its class, by the class before it
     weights: dict[str, np.ndarray]
 
-    def forward(self, known: np.ndarray) -> dict[str, np.ndarray]:
-        """Attention over windows of classes (without the last one); log probabilities for the scored places."""
+    def attend(self, known: np.ndarray) -> dict[str, np.ndarray]:
+        """Attention over windows of classes (without the last one); an output for every class at the scored places."""
         w = self.weights
-        x = w["classes"][known] + w["places"]
-        q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
-        fit = q @ k.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + _MASK + np.where(known == PAD, np.float32(-1e4), np.float32(0))[:, None, :] * _OTHERS
-        fit = np.exp(fit - fit.max(axis=2, keepdims=True))
-        fit /= fit.sum(axis=2, keepdims=True)
+        x = w["classes"].take(known, axis=0)
+        x += w["places"]
+        own = np.ascontiguousarray(x[:, CONTEXT:])
+        q, k, v = _times(own, w["query"]), _times(x, w["key"]), _times(x, w["value"])
+        fit = q @ k.transpose(0, 2, 1)
+        fit *= np.float32(WIDTH**-0.5)
+        np.exp(np.clip(fit, -60, 60, out=fit), out=fit)
+        fit *= _SEEN
+        pads = known == PAD
+        padded = np.flatnonzero(pads.any(axis=1))
+        fit[padded] *= 1 - pads[padded, None] * _OTHERS
+        fit /= (fit @ np.ones(LENGTH, fit.dtype))[:, :, None]
         mixed = fit @ v
-        hidden = np.tanh(x[:, CONTEXT:] @ w["own"] + mixed @ w["mixed"] + w["bias"])
-        logits = hidden @ w["out"] + w["prior"]
-        logits -= logits.max(axis=2, keepdims=True)
-        return {"x": x, "q": q, "k": k, "v": v, "fit": fit, "mixed": mixed, "hidden": hidden, "log": logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))}
+        hidden = _times(own, w["own"])
+        hidden += _times(mixed, w["mixed"])
+        hidden += w["bias"]
+        np.tanh(hidden, out=hidden)
+        logits = _times(hidden, w["out"])
+        logits += w["prior"]
+        if np.abs(w["out"]).sum(axis=0).max() + np.abs(w["prior"]).max() > 70:  # else every exponential is within a float
+            logits -= logits.max(axis=2, keepdims=True)
+        return {"x": x, "own": own, "q": q, "k": k, "v": v, "fit": fit, "mixed": mixed, "hidden": hidden, "logits": logits}
+
+    def forward(self, known: np.ndarray) -> dict[str, np.ndarray]:
+        """The same with log probabilities, as ``log``."""
+        found = self.attend(known)
+        return found | {"log": found["logits"] - np.log(np.exp(found["logits"]).sum(axis=2, keepdims=True))}
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of every subword of the texts, given as ids, one text after the other.
@@ -120,7 +145,7 @@ class Model:
             at = known[:, :-1] + first
             fit = queries.take(at[:, CONTEXT:], axis=0) @ keys.take(at, axis=0).transpose(0, 2, 1)
             np.exp(np.clip(fit, -60, 60, out=fit), out=fit)
-            fit *= _MASK == 0
+            fit *= _SEEN
             pads = known[:, :-1] == PAD
             padded = np.flatnonzero(pads.any(axis=1))
             fit[padded] *= 1 - pads[padded, None] * _OTHERS
@@ -135,9 +160,18 @@ class Model:
         return np.concatenate(found).astype(float)
 
 
+def _flat(a: np.ndarray) -> np.ndarray:
+    return a.reshape(-1, a.shape[-1])
+
+
+def _times(a: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """All windows times a matrix, as one product instead of one for each window."""
+    return (_flat(a) @ weights).reshape(*a.shape[:-1], weights.shape[1])
+
+
 # A place sees itself and those before it; a pad is never seen but by itself.
 _AT = np.arange(CONTEXT, LENGTH)[:, None]
-_MASK = np.where(np.arange(LENGTH) <= _AT, 0, -1e4).astype(np.float32)
+_SEEN = (np.arange(LENGTH) <= _AT).astype(np.float32)
 _OTHERS = (np.arange(LENGTH) != _AT).astype(np.float32)
 
 
@@ -179,16 +213,19 @@ class Descent:
 
     def __init__(self, model: Model):
         self.model, self.steps = model, 0
-        self.moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in model.weights.items()}
+        # All weights lie in one array, of which the model's are parts, so that a step takes few operations.
+        self.all = np.concatenate([v.ravel() for v in model.weights.values()])
+        parts = np.split(self.all, np.cumsum([v.size for v in model.weights.values()])[:-1])
+        model.weights = {name: part.reshape(v.shape) for part, (name, v) in zip(parts, model.weights.items())}
+        self.first, self.second = np.zeros_like(self.all), np.zeros_like(self.all)
 
     def __call__(self, sample: np.ndarray, pace: float) -> None:
         self.steps += 1
-        known = np.where(sample >= 0, self.model.classes[sample], PAD)
-        for name, slope in _slopes(self.model, known).items():
-            first, second = self.moments[name]
-            first += 0.1 * (slope - first)
-            second += 0.01 * (slope**2 - second)
-            self.model.weights[name] -= pace * (first / (1 - 0.9**self.steps)) / (np.sqrt(second / (1 - 0.99**self.steps)) + 1e-8)
+        slopes = _slopes(self.model, np.where(sample >= 0, self.model.classes[sample], PAD))
+        slope = np.concatenate([slopes[name].ravel() for name in self.model.weights])
+        self.first += 0.1 * (slope - self.first)
+        self.second += 0.01 * (slope**2 - self.second)
+        self.all -= pace * (self.first / (1 - 0.9**self.steps)) / (np.sqrt(self.second / (1 - 0.99**self.steps)) + 1e-8)
 
 
 def bounded(model: Model) -> Model:
@@ -200,26 +237,31 @@ def bounded(model: Model) -> Model:
 
 def _slopes(model: Model, known: np.ndarray) -> dict[str, np.ndarray]:
     """How the mean loss over the scored places changes with every weight."""
-    w, seen, target = model.weights, known[:, :-1], known[:, CONTEXT + 1 :]
-    f = model.forward(seen)
-    there = target < CLASSES
-    error = np.exp(f["log"])
-    np.put_along_axis(error, np.minimum(target, CLASSES - 1)[:, :, None], np.take_along_axis(error, np.minimum(target, CLASSES - 1)[:, :, None], axis=2) - 1, axis=2)
-    error *= (there / max(1, there.sum())).astype(np.float32)[:, :, None]
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    own = f["x"][:, CONTEXT:]
-    hidden = (error @ w["out"].T) * (1 - f["hidden"] ** 2)
-    mixed = hidden @ w["mixed"].T
+    w, seen, target = model.weights, known[:, :-1], known[:, CONTEXT + 1 :].ravel()
+    f = model.attend(seen)
+    there = (target < CLASSES) / np.float32(max(1, (target < CLASSES).sum()))
+    error = _flat(np.exp(f["logits"], out=f["logits"]))
+    error *= (there / (error @ np.ones(CLASSES, error.dtype)))[:, None]
+    error.reshape(-1)[np.arange(0, error.size, CLASSES) + np.minimum(target, CLASSES - 1)] -= there
+    hidden = error @ w["out"].T
+    bend = np.square(_flat(f["hidden"]))
+    hidden *= np.subtract(1, bend, out=bend)
+    mixed = (hidden @ w["mixed"].T).reshape(f["mixed"].shape)
     fit = mixed @ f["v"].transpose(0, 2, 1)
-    fit = f["fit"] * (fit - (fit * f["fit"]).sum(axis=2, keepdims=True)) / np.float32(WIDTH**0.5)
+    fit -= np.einsum("wij,wij->wi", fit, f["fit"])[:, :, None]
+    fit *= f["fit"]
+    fit *= np.float32(WIDTH**-0.5)
     q, k, v = fit @ f["k"], fit.transpose(0, 2, 1) @ f["q"], f["fit"].transpose(0, 2, 1) @ mixed
-    x = k @ w["key"].T + v @ w["value"].T
-    x[:, CONTEXT:] += q @ w["query"].T + hidden @ w["own"].T
+    x = _times(k, w["key"].T) + _times(v, w["value"].T)
+    x[:, CONTEXT:] += _times(q, w["query"].T) + (hidden @ w["own"].T).reshape(q.shape)
+    order = np.argsort(seen.astype(np.uint8).ravel(), kind="stable")
+    found, starts = np.unique(seen.ravel()[order], return_index=True)
     classes = np.zeros_like(w["classes"])
-    np.add.at(classes, seen, x)
+    classes[found] = np.add.reduceat(_flat(x).take(order, axis=0), starts, axis=0)
+    own, before = _flat(f["own"]).T, _flat(f["x"]).T
     return {
-        "out": flat(f["hidden"]).T @ flat(error), "prior": error.sum(axis=(0, 1)),
-        "own": flat(own).T @ flat(hidden), "mixed": flat(f["mixed"]).T @ flat(hidden), "bias": hidden.sum(axis=(0, 1)),
-        "query": flat(own).T @ flat(q), "key": flat(f["x"]).T @ flat(k), "value": flat(f["x"]).T @ flat(v),
+        "out": _flat(f["hidden"]).T @ error, "prior": error.sum(axis=0),
+        "own": own @ hidden, "mixed": _flat(f["mixed"]).T @ hidden, "bias": hidden.sum(axis=0),
+        "query": own @ _flat(q), "key": before @ _flat(k), "value": before @ _flat(v),
         "places": x.sum(axis=0), "classes": classes,
     }

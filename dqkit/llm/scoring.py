@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,43 +78,71 @@ def sample_windows(docs: DataFrame, spec: str) -> np.ndarray:
     return np.frombuffer(b"".join(found), "<i4").reshape(-1, attention.LENGTH + 1).astype(np.int64)
 
 
-def _summed(docs: DataFrame, size: int, add: Callable[[np.ndarray, list[str | None]], None]) -> np.ndarray:
-    """Counts in ``size`` places over all texts: ``add`` counts some texts, each task sums up its own."""
+def coded(docs: DataFrame, spec: str) -> DataFrame:
+    """The subword ids of every text, as ``ids``."""
+
+    def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"ids": [subwords(spec, text).astype("<u2").tobytes() for text in frame["text"]]})
+
+    return docs.select("text").mapInPandas(code, "ids binary")
+
+
+def _some_texts(frames: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
+    """The ids of coded texts, some hundred texts at a time."""
+    for frame in frames:
+        for start in range(0, len(frame), 500):
+            yield [np.frombuffer(ids, "<u2").astype(np.int64) for ids in frame["ids"].iloc[start : start + 500]]
+
+
+def _summed(texts: DataFrame, size: int, add: Callable[[np.ndarray, list[np.ndarray]], None]) -> np.ndarray:
+    """Counts in ``size`` places over all coded texts: ``add`` counts some texts, each task sums up its own."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(size, np.int64)
-        for frame in frames:
-            for start in range(0, len(frame), 200):
-                add(counts, frame["text"].iloc[start : start + 200].tolist())
+        for some in _some_texts(frames):
+            add(counts, some)
         there = np.flatnonzero(counts)
         yield pd.DataFrame({"place": there, "n": counts[there]})
 
-    found = docs.select("text").mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[found["place"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
-def subword_classes(docs: DataFrame, spec: str) -> np.ndarray:
-    """The class of every subword id, from the subwords' frequencies and neighbours in all texts."""
-    size = encoder(spec).tokenizer.get_vocab_size()
+def subword_classes(texts: DataFrame, size: int) -> np.ndarray:
+    """The class of each of ``size`` subword ids, from the subwords' frequencies and neighbours in all coded texts."""
 
-    def frequencies(counts: np.ndarray, texts: list[str | None]) -> None:
-        counts += np.bincount(np.concatenate([subwords(spec, text) for text in texts]), minlength=size)
+    def frequencies(counts: np.ndarray, some: list[np.ndarray]) -> None:
+        counts += np.bincount(np.concatenate(some), minlength=size)
 
-    counts = _summed(docs, size, frequencies)
+    counts = _summed(texts, size, frequencies)
     single, gap = attention.frequent_places(counts), np.full(attention.LENGTH, -1)
 
-    def near(counts: np.ndarray, texts: list[str | None]) -> None:
-        row = np.concatenate([part for text in texts for part in (subwords(spec, text), gap)])
-        attention.neighbours(row[None], single, counts.reshape(size, -1))
+    def near(counts: np.ndarray, some: list[np.ndarray]) -> None:
+        row = np.concatenate([part for ids in some for part in (ids, gap)])
+        attention.neighbours(row[None], single, counts.reshape(-1, size))
 
-    return attention.grouped(_summed(docs, size * 3 * attention.SINGLE, near).reshape(size, -1), counts)
+    return attention.grouped(_summed(texts, 3 * attention.SINGLE * size, near).reshape(-1, size), counts)
+
+
+def followers(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """How often each subword id follows each class, and the start of a text, in all coded texts."""
+    size = len(classes)
+
+    def pairs(counts: np.ndarray, some: list[np.ndarray]) -> None:
+        for ids in some:
+            np.add.at(counts, np.concatenate([[attention.PAD], classes[ids[:-1]]]) * size + ids, 1)
+
+    return _summed(texts, (attention.CLASSES + 1) * size, pairs).reshape(-1, size)
 
 
 def improved(model: attention.Model, docs: DataFrame, spec: str, one_in: int = 1) -> attention.Model:
     """Go on training with all texts, or an even share of them, so that what is learned grows with the corpus.
 
+    ``docs`` has the texts as ``text``, or is what :func:`coded` made of them.
+
     Every task starts from the same weights and learns from its own texts; the
     tasks' weights are then averaged by the windows they have seen.
     """
@@ -124,9 +153,8 @@ def improved(model: attention.Model, docs: DataFrame, spec: str, one_in: int = 1
         start = shared.value
         own = attention.Model(start.classes, start.shares, {name: w.copy() for name, w in start.weights.items()})
         step, waiting, seen = attention.Descent(own), [], 0
-        for frame in frames:
-            waiting += [attention.windows(subwords(spec, text)) for text in frame["text"]]
-            rows = np.concatenate(waiting) if waiting else np.empty((0, attention.LENGTH + 1), np.int64)
+        for some in _some_texts(frames):
+            rows = np.concatenate(waiting + [attention.windows(ids) for ids in some])
             whole = len(rows) - len(rows) % attention.WINDOWS_AT_ONCE
             for begin in range(0, whole, attention.WINDOWS_AT_ONCE):
                 step(rows[begin : begin + attention.WINDOWS_AT_ONCE], PACE)
@@ -138,7 +166,8 @@ def improved(model: attention.Model, docs: DataFrame, spec: str, one_in: int = 1
             flat = np.concatenate([own.weights[name].ravel() for name in names]).astype(float)
             yield pd.DataFrame({"place": np.arange(len(flat)), "total": flat * seen, "seen": seen})
 
-    chosen = docs.select("text").where(F.pmod(F.xxhash64("text", F.lit("learn")), F.lit(one_in)) == 0)
+    texts = docs if docs.columns == ["ids"] else coded(docs, spec)
+    chosen = texts.where(F.pmod(F.xxhash64("ids", F.lit("learn")), F.lit(one_in)) == 0) if one_in > 1 else texts
     summed = chosen.mapInPandas(learn, "place int, total double, seen long").groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("mean"))
     found = summed.orderBy("place").toArrow()["mean"].to_numpy()
     if not len(found):
@@ -148,37 +177,25 @@ def improved(model: attention.Model, docs: DataFrame, spec: str, one_in: int = 1
     return attention.bounded(attention.Model(model.classes, model.shares, weights))
 
 
-def corpus_counts(docs: DataFrame, spec: str, classes: np.ndarray) -> DataFrame:
-    """``word, before, subword, n``: how often each word occurs, and each subword after each class.
-
-    Rows are either of the one kind or the other. They are summed up within
-    each task before they are shuffled.
-    """
-    size = len(classes)
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, n``: how often each word occurs, summed up within each task before the rows are shuffled."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, pairs = Counter(), np.zeros((attention.CLASSES + 1) * size, np.int64)
+        seen = Counter()
 
         def flush() -> pd.DataFrame:
-            rows = pd.DataFrame({"word": list(seen), "before": None, "subword": None, "n": list(seen.values())})
+            rows = pd.DataFrame({"word": list(seen), "n": list(seen.values())})
             seen.clear()
             return rows
 
-        coder = encoder(spec)
         for frame in frames:
             for text in frame["text"]:
-                spelled = words(text)
-                seen.update(spelled)
-                ids = np.append(np.frombuffer(b"".join(map(coder.__getitem__, spelled[:-1])), "<u2").astype(np.int64), size - 1)
-                before = np.concatenate([[attention.PAD], classes[ids[:-1]]])
-                np.add.at(pairs, before * size + ids, 1)
+                seen.update(words(text))
                 if len(seen) > COUNTED_AT_ONCE:
                     yield flush()
         yield flush()
-        there = np.flatnonzero(pairs)
-        yield pd.DataFrame({"word": None, "before": there // size, "subword": there % size, "n": pairs[there]})
 
-    return docs.select("text").mapInPandas(count, "word binary, before int, subword int, n long").groupBy("word", "before", "subword").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, spec: str) -> DataFrame:
@@ -195,14 +212,13 @@ def score_texts(docs: DataFrame, training: DataFrame, spec: str) -> DataFrame:
     spark = docs.sparkSession
     sample = sample_windows(training, spec)
     size = encoder(spec).tokenizer.get_vocab_size()
-    classes = subword_classes(training, spec)
-    counts = stored(corpus_counts(training, spec, classes))
-    pairs = counts.where(F.col("word").isNull()).select("before", "subword", "n").toArrow()  # no more than classes times vocabulary
-    table = np.zeros((attention.CLASSES + 1, size))
-    table[pairs["before"].to_numpy(), pairs["subword"].to_numpy()] = pairs["n"].to_numpy()
-    model = improved(attention.train(sample, classes, table), training, spec)
-
-    known = counts.where(F.col("word").isNotNull()).select("word", "n")
+    # Each text is encoded once for all that is learned from it.
+    texts = coded(training, spec).persist(StorageLevel.DISK_ONLY)
+    classes = subword_classes(texts, size)
+    model = improved(attention.train(sample, classes, followers(texts, classes)), texts, spec)
+    texts.unpersist()
+
+    known = stored(word_counts(training))
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = known.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist()))

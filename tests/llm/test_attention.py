@@ -31,6 +31,19 @@ def test_every_subword_is_scored_once():
         assert scored[scored >= 0].tolist() == list(range(size))
 
 
+def test_neighbours_equal_a_plain_count(texts):
+    rows = attention.windows(max(texts, key=len))
+    single = attention.frequent_places(np.bincount(np.concatenate(texts), minlength=60))
+    expected = np.zeros((3 * attention.SINGLE, 60), int)
+    for row in rows:
+        for i, here in enumerate(row):
+            for j, there in enumerate(row):
+                if i != j and abs(i - j) < attention.LENGTH and here >= 0 and there >= 0 and single[there] >= 0:
+                    side = {1: 0, -1: 1}.get(i - j, 2)
+                    expected[attention.SINGLE * side + single[there], here] += 1
+    assert (attention.neighbours(rows, single) == expected).all()
+
+
 def test_learns_what_follows(texts):
     sample = np.concatenate([attention.windows(ids) for ids in texts[:250]])
     frequency = np.bincount(np.concatenate(texts[:250]), minlength=60)

@@ -47,3 +47,19 @@ def test_all_texts_give_the_classes_and_train_the_weights(spark, small, monkeypa
     whole = improved(seen[1], docs, spec, one_in=1)
     for name, value in whole.weights.items():
         assert seen[2].weights[name] == pytest.approx(value, abs=1e-5)
+
+
+def test_texts_are_encoded_once_for_all_that_is_learned(spark, small, monkeypatch):
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(30).checkpoint()
+    seen, coded = [], scoring.coded
+    monkeypatch.setattr(scoring, "coded", lambda *given: seen.append("coded") or coded(*given))
+    monkeypatch.setattr(scoring, "improved", lambda model, texts, spec: seen.append((texts.columns, texts.storageLevel.useDisk)) or model)
+    assert scoring.score_texts(docs, docs, tokenizer_spec()).count() == 30
+    assert seen == ["coded", (["ids"], True)]
+
+
+def test_nothing_to_learn_from(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(5).checkpoint()
+    rows = scoring.score_texts(docs, docs.limit(0), tokenizer_spec()).collect()
+    assert [(r["n_known"], r["train_tokens"]) for r in rows] == [(0, 0)] * 5
+    assert all(np.isfinite(r["score"]) for r in rows)
