@@ -19,6 +19,7 @@ LENGTH = CONTEXT + SCORED
 WIDTH, HIDDEN = 24, 64
 PAD = CLASSES  # stands before a text
 WINDOWS_AT_ONCE = 128
+COUNTED_AT_ONCE = 300_000
 
 
 def windows(ids: np.ndarray) -> np.ndarray:
@@ -37,6 +38,10 @@ def frequent_places(counts: np.ndarray) -> np.ndarray:
     return single
 
 
+# A counter of one byte for each frequent subword, eight to a number; the last row is for all other subwords.
+_COUNTERS = np.eye(SINGLE + 1, SINGLE, dtype=np.uint8).view(np.uint64)
+
+
 def neighbours(rows: np.ndarray, single: np.ndarray, near: np.ndarray | None = None) -> np.ndarray:
     """Count how often each frequent subword stands near each id; -1 in ``rows`` is no subword. Adds to ``near`` if given.
 
@@ -44,18 +49,22 @@ def neighbours(rows: np.ndarray, single: np.ndarray, near: np.ndarray | None = N
     """
     near = np.zeros((3 * SINGLE, len(single)), np.int64) if near is None else near
     ids = np.pad(rows, ((0, 0), (LENGTH, LENGTH)), constant_values=-1).ravel()
-    places = np.where(ids >= 0, single[ids], -1).astype(np.int8)
-    ids, inner = ids[LENGTH:-LENGTH] + 1, len(ids) - 2 * LENGTH
-    for place in range(SINGLE):
-        here = (places == place).astype(np.int32)
-        sums = np.cumsum(here, dtype=np.int32)
-        direct = here[LENGTH - 1 :][:inner] + here[LENGTH:][:inner] + here[LENGTH + 1 :][:inner]
-        around = sums[2 * LENGTH - 1 :][:inner] - sums[:inner] - direct
-        at = np.flatnonzero(here) - LENGTH
+    for start in range(LENGTH, len(ids) - LENGTH, COUNTED_AT_ONCE):
+        some = ids[start - LENGTH : start + COUNTED_AT_ONCE + LENGTH]
+        here = some[LENGTH:-LENGTH]
+        places = np.where(some >= 0, single[some], -1)  # -1 takes the last row of the counters
+        frequent = _COUNTERS.take(places, axis=0)
         # The direct neighbours on either side count apart from those farther away.
-        for block, there in enumerate((at + 1, at - 1)):
-            near[SINGLE * block + place] += np.bincount(ids[there[(there >= 0) & (there < inner)]], minlength=len(single) + 1)[1:]
-        near[2 * SINGLE + place] += np.bincount(ids, around, len(single) + 1)[1:].astype(np.int64)
+        for block, there in enumerate((places[LENGTH - 1 : -LENGTH - 1], places[LENGTH + 1 :][: len(here)])):
+            both = (there >= 0) & (here >= 0)
+            np.add.at(near.reshape(-1), (SINGLE * block + there[both]) * len(single) + here[both], 1)
+        # Running totals may wrap around; their differences are right, since no counter passes 255.
+        sums = np.cumsum(frequent, axis=0)
+        around = sums[2 * LENGTH - 1 : -1] - sums[: len(here)]
+        for shift in (-1, 0, 1):
+            around -= frequent[LENGTH + shift :][: len(here)]
+        for place, times in enumerate(np.ascontiguousarray(around.view(np.uint8).T)):
+            near[2 * SINGLE + place] += np.bincount(here + 1, times, len(single) + 1)[1:].astype(np.int64)
     return near
 
 

@@ -44,6 +44,15 @@ def test_neighbours_equal_a_plain_count(texts):
     assert (attention.neighbours(rows, single) == expected).all()
 
 
+def test_neighbours_do_not_depend_on_how_many_are_counted_at_once(texts, monkeypatch):
+    rows = np.concatenate([attention.windows(ids) for ids in texts])
+    single = attention.frequent_places(np.bincount(np.concatenate(texts), minlength=60))
+    whole = attention.neighbours(rows, single)
+    for size in (7, 100):
+        monkeypatch.setattr(attention, "COUNTED_AT_ONCE", size)
+        assert (attention.neighbours(rows[:40], single) + attention.neighbours(rows[40:], single) == whole).all()
+
+
 def test_learns_what_follows(texts):
     sample = np.concatenate([attention.windows(ids) for ids in texts[:250]])
     frequency = np.bincount(np.concatenate(texts[:250]), minlength=60)
